@@ -18,7 +18,7 @@ from tidepool.operators.nested import explode_values
 from tidepool.operators.quality import constraint_violations as key_and_length_violations
 from tidepool.operators.quality import observe
 from tidepool.operators.relational import exclude_keys, filter_equals, filter_threshold, top_rows
-from tidepool.session import logger
+from tidepool.session import logger, run_dir
 from tidepool.sources import jdbc
 from tidepool.sources.files import write_parquet
 from tidepool.sources.tables import read_table, table_path
@@ -123,7 +123,8 @@ def batch_job(spark: SparkSession, series: DataFrame, out_dir: str) -> DataFrame
     return spark.createDataFrame([(row_count, column_count)], "row_count bigint, column_count int")
 
 
-def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "catalog-batch-job")
     return batch_job(spark, read_series(spark, folder), out_dir)
 
 
@@ -267,8 +268,9 @@ def clean_load(
     return metrics
 
 
-def clean_load_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def clean_load_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Runs the clean load into a Parquet table under ``out_dir`` and returns that table."""
+    out_dir = out_dir or run_dir(spark, "catalog-clean-load")
     target = f"{out_dir}/{SHOWS}"
     clean_load(spark, read_series(spark, folder), target, quarantine_dir=f"{out_dir}/violations")
     return spark.read.parquet(target)
@@ -277,8 +279,9 @@ def clean_load_from_tables(spark: SparkSession, folder: str, out_dir: str) -> Da
 METRIC_COLUMNS = ["input_rows", "excluded_id_rows", "unnamed_rows", "output_rows", "null_first_air_dates"]
 
 
-def load_metrics_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def load_metrics_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Runs the clean load and returns its metrics as one row."""
+    out_dir = out_dir or run_dir(spark, "catalog-load-metrics")
     metrics = clean_load(spark, read_series(spark, folder), f"{out_dir}/{SHOWS}")
     return spark.createDataFrame(
         [tuple(metrics[c] for c in METRIC_COLUMNS)], ", ".join(f"{c} bigint" for c in METRIC_COLUMNS)

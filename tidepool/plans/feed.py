@@ -15,7 +15,7 @@ from tidepool import schemas
 from tidepool.functions import messages as msg
 from tidepool.operators.quality import observe, split_rows
 from tidepool.operators.relational import latest_copy, top_per_group
-from tidepool.session import logger
+from tidepool.session import logger, run_dir
 from tidepool.sources import topics
 from tidepool.sources.files import write_parquet
 from tidepool.sources.tables import read_table
@@ -205,19 +205,22 @@ def fanout_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return feed_fanout(read_posts(spark, folder))
 
 
-def quarantine_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def quarantine_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Splits the recorded messages into good and quarantined folders; returns the quarantine."""
+    out_dir = out_dir or run_dir(spark, "feed-quarantine")
     quarantine(read_messages(spark, folder), f"{out_dir}/good", f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
-def consumer_job_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def consumer_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Consumes the recorded topic as a stream from the earliest message; returns the lines."""
+    out_dir = out_dir or run_dir(spark, "feed-consumer-job")
     return consume(spark, recorded_topic(folder), f"{out_dir}/lines", f"{out_dir}/checkpoint")
 
 
-def producer_job_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def producer_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the newest ten ``programming`` posts to a topic folder under ``out_dir``."""
+    out_dir = out_dir or run_dir(spark, "feed-producer-job")
     topic = topics.Topic(name="post-feed", folder=f"{out_dir}/topic")
     return publish_latest(read_posts(spark, folder), topic)
 
@@ -234,7 +237,8 @@ def round_trip(spark: SparkSession, posts: DataFrame, topic: topics.Topic, out_d
     return back.select("id", "kind", "title", "upvote", "comment")
 
 
-def round_trip_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def round_trip_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "feed-round-trip")
     topic = topics.Topic(name="post-feed", folder=f"{out_dir}/topic")
     return round_trip(spark, read_posts(spark, folder), topic, out_dir)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.functions.dates import today_utc
 from tidepool.operators.relational import broadcast_if_small
+from tidepool.session import run_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming import joins, runner
 from tidepool.streaming.windows import window_counts
@@ -154,42 +155,52 @@ def _drain_changelog(spark: SparkSession, stream: DataFrame, out_dir: str, keys:
 
 
 def status_today_from_tables(
-    spark: SparkSession, folder: str, out_dir: str, as_of: datetime.date | str | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, as_of: datetime.date | str | None = None
 ) -> DataFrame:
+    """Status of flights departing on ``as_of`` (default: today in UTC), drained from the stream."""
+    out_dir = out_dir or run_dir(spark, "flights-status-today")
     return _drain_append(spark, status_on(event_stream(spark, folder), as_of), out_dir)
 
 
-def canceled_from_tables(spark: SparkSession, folder: str, out_dir: str, status: str = "canceled") -> DataFrame:
+def canceled_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None, status: str = "canceled") -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-canceled")
     return _drain_append(spark, with_status(event_stream(spark, folder), status), out_dir)
 
 
-def airport_enrich_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def airport_enrich_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-airport-enrich")
     stream = airport_enrich(event_stream(spark, folder), read_airports(spark, folder))
     return _drain_append(spark, stream, out_dir)
 
 
-def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-scheduled-active-pairs")
     return _drain_append(spark, scheduled_active_pairs(event_stream(spark, folder)), out_dir)
 
 
-def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-sliding-counts")
     return _drain_changelog(spark, sliding_counts(event_stream(spark, folder)), out_dir, ["window_start"])
 
 
-def sliding_distinct_approx_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def sliding_distinct_approx_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-sliding-distinct-approx")
     return _drain_changelog(spark, sliding_distinct_approx(event_stream(spark, folder)), out_dir, ["window_start"])
 
 
-def landed_per_minute_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def landed_per_minute_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-landed-per-minute")
     return _drain_changelog(spark, landed_per_minute(event_stream(spark, folder)), out_dir, ["window_start"])
 
 
-def canceled_by_airport_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def canceled_by_airport_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-canceled-by-airport")
     stream = canceled_by_airport(event_stream(spark, folder), read_airports(spark, folder))
     return _drain_changelog(spark, stream, out_dir, ["departure_date", "airport_id"])
 
 
-def current_status_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def current_status_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "flights-current-status")
     return _drain_changelog(spark, current_status(event_stream(spark, folder)), out_dir, ["flight_id"])
 
 
@@ -202,8 +213,9 @@ def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool
     return runner.run_append(stream, out_dir, checkpoint, partition_by=["departure_date"], available_now=available_now)
 
 
-def ingest_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def ingest_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Lands the events table under ``out_dir`` and returns the landed folder's content."""
+    out_dir = out_dir or run_dir(spark, "flights-ingest")
     ingest(event_stream(spark, folder), f"{out_dir}/landed", f"{out_dir}/checkpoint")
     return spark.read.schema(schemas.FLIGHT_EVENTS).parquet(f"{out_dir}/landed").select(*EVENT_COLUMNS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.dates import clock_time_ok, iso_date, utc_timestamp
 from tidepool.operators.quality import one_row_per_reason, split_rows
 from tidepool.operators.relational import broadcast_if_small, first_in_order, top_per_group
-from tidepool.session import logger
+from tidepool.session import logger, run_dir
 from tidepool.sources.files import read_csv_bundle, write_parquet
 from tidepool.sources.tables import read_table
 
@@ -264,8 +264,9 @@ def batch_job(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -
     return spark.read.parquet(out_dir)
 
 
-def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Runs the sales job over the Parquet tables in ``folder``, every column read as text."""
+    out_dir = out_dir or run_dir(spark, "sales-batch-job")
     try:
         tables = read_sales_as_text(spark, folder)
     except Exception as exc:
@@ -306,8 +307,9 @@ def orphan_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_lines(read_sales(spark, folder))
 
 
-def orders_typed_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def orders_typed_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stages the order headers under ``out_dir`` and returns the typed folder read back."""
+    out_dir = out_dir or run_dir(spark, "sales-orders-typed")
     orders = read_table(spark, folder, "pizza_orders")
     stage_orders(orders, f"{out_dir}/orders", f"{out_dir}/quarantine")
     staged = spark.read.schema(TYPED_ORDERS_SCHEMA).parquet(f"{out_dir}/orders")

@@ -14,7 +14,7 @@ from tidepool.functions.text import char_at_ci, rewrite_if_suffix, starts_with_c
 from tidepool.operators.quality import observe
 from tidepool.operators.relational import count_where, top_rows
 from tidepool.operators.text import tokenize, word_frequencies
-from tidepool.session import logger
+from tidepool.session import logger, run_dir
 from tidepool.sources.files import read_text_lines, write_parquet
 from tidepool.sources.tables import read_table
 
@@ -171,5 +171,6 @@ def top_k_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(words(read_lines(spark, folder)))
 
 
-def cluster_job_from_tables(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def cluster_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or run_dir(spark, "words-cluster-job")
     return cluster_job(spark, read_lines(spark, folder), out_dir)

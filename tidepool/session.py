@@ -8,13 +8,19 @@ shared storage, so outputs and streaming checkpoints survive the loss of any exe
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    In local mode, where every executor runs inside one process, a session naming no folder
+    gets a fresh temporary one. On a cluster a missing setting is an error: a machine-local
+    folder would not be seen by the other executors.
+    """
     folder = None
     try:
         folder = spark.sparkContext.getCheckpointDir()
@@ -22,6 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
         folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tidepool-")
+        spark.sparkContext.setCheckpointDir(folder)
+        logger("session").info("local mode: using %s as the shared folder", folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -48,13 +48,17 @@ def read_csv_bundle(
     return {name: read_csv_text(spark, f"{base}/{name}", encoding) for name in names}
 
 
-def read_json_documents(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+def read_json_documents(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, recursive: bool = False
+) -> DataFrame:
     """Whole-file JSON: each file is one document whose top-level array elements become rows.
 
     A file that is not valid JSON stops the read with an error naming that file. Each file is
-    read by one task, so parallelism comes from the number of files.
+    read by one task, so parallelism comes from the number of files. With ``recursive`` every
+    file below ``path`` is read and folder names are not taken as partition values.
     """
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    return reader.json(path, schema=schema, multiLine=True, mode="FAILFAST", encoding="UTF-8")
 
 
 def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
@@ -62,9 +66,10 @@ def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.Struct
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
     """Plain text, one row per line in a ``value`` column; only a line feed ends a line."""
-    return spark.read.text(path, lineSep="\n")
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    return reader.text(path, lineSep="\n")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
