@@ -12,6 +12,7 @@ def spark():
         .appName("tidepool-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
@@ -26,3 +27,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def scratch():
+    """A fresh folder for one test's files; never reused."""
+    return tempfile.mkdtemp(prefix="tidepool-test-")
