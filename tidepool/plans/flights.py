@@ -76,16 +76,20 @@ def sliding_counts(events: DataFrame, size: str = "5 minutes", slide: str = "1 m
 
 
 def sliding_distinct_approx(
-    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", rsd: float = 0.02, watermark: str = WATERMARK
+    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", lg_k: int = 12, watermark: str = WATERMARK
 ) -> DataFrame:
-    """Sliding windows with an exact event count and a fixed-size sketch of distinct flights."""
+    """Sliding windows with an exact event count and a bounded sketch of distinct flights.
+
+    With ``lg_k`` 12 a window's state is a few kilobytes and the estimate's relative standard
+    error about 1.6% once the window is large; small windows are counted exactly.
+    """
     return window_counts(
         events,
         "event_time",
         size,
         slide,
         distinct_of="flight_id",
-        approx_rsd=rsd,
+        sketch_lg_k=lg_k,
         watermark=watermark,
         distinct_name="flight_estimate",
     )

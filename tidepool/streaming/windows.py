@@ -20,7 +20,7 @@ def window_counts(
     size: str,
     slide: str | None = None,
     distinct_of: str | None = None,
-    approx_rsd: float | None = None,
+    sketch_lg_k: int | None = None,
     watermark: str | None = "10 minutes",
     distinct_name: str = "flight_count",
 ) -> DataFrame:
@@ -29,14 +29,16 @@ def window_counts(
     With ``slide`` the windows overlap (each event falls in size/slide windows). Only windows
     holding at least one event give a row. ``event_count`` counts every row; with
     ``distinct_of``, ``distinct_name`` counts distinct values of that column, exactly (a set
-    per open window) or, with ``approx_rsd``, by a HyperLogLog++ sketch of fixed size.
+    per open window) or, with ``sketch_lg_k``, by an HLL sketch of at most 2^lg_k registers.
+    The sketch keeps exact hash lists while a window holds few values, so small windows are
+    counted exactly, and its size never grows past the bound however many values arrive.
     """
     df = watermarked(events, time_column, watermark)
     window = F.window(F.col(time_column), size, slide) if slide else F.window(F.col(time_column), size)
     aggs: list[Column] = [F.count(F.lit(1)).alias("event_count")]
     if distinct_of:
-        if approx_rsd:
-            distinct = F.approx_count_distinct(F.col(distinct_of), approx_rsd)
+        if sketch_lg_k:
+            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(distinct_of), sketch_lg_k))
         else:
             distinct = F.size(F.collect_set(F.col(distinct_of)))
         aggs.append(distinct.cast("bigint").alias(distinct_name))
