@@ -35,15 +35,28 @@ def window_counts(
     """
     df = watermarked(events, time_column, watermark)
     window = F.window(F.col(time_column), size, slide) if slide else F.window(F.col(time_column), size)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("event_count")]
-    if distinct_of:
-        if sketch_lg_k:
-            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(distinct_of), sketch_lg_k))
-        else:
-            distinct = F.size(F.collect_set(F.col(distinct_of)))
-        aggs.append(distinct.cast("bigint").alias(distinct_name))
-    counted = df.groupBy(window.alias("window")).agg(*aggs)
     names = ["event_count"] + ([distinct_name] if distinct_of else [])
+    if distinct_of and not sketch_lg_k and not df.isStreaming:
+        # Exact distinct counts on a batch: count (window, value) pairs first, then windows.
+        # Both stages aggregate partially, so a window holding a large share of the rows never
+        # gathers its values in one task.
+        pairs = df.groupBy(window.alias("window"), F.col(distinct_of).alias("_value")).agg(
+            F.count(F.lit(1)).alias("_rows")
+        )
+        counted = pairs.groupBy("window").agg(
+            F.sum("_rows").cast("bigint").alias("event_count"),
+            F.count("_value").cast("bigint").alias(distinct_name),
+        )
+    else:
+        aggs: list[Column] = [F.count(F.lit(1)).alias("event_count")]
+        if distinct_of:
+            if sketch_lg_k:
+                distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(distinct_of), sketch_lg_k))
+            else:
+                # A stream allows one aggregation in update mode: keep each open window's set.
+                distinct = F.size(F.collect_set(F.col(distinct_of)))
+            aggs.append(distinct.cast("bigint").alias(distinct_name))
+        counted = df.groupBy(window.alias("window")).agg(*aggs)
     return counted.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *names
     )
