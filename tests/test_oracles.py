@@ -45,6 +45,9 @@ CASES = {
     "orphan_lines": (sales.orphan_lines_from_tables, sales.ORPHAN_LINES_SQL),
     "orders_typed": (writing(sales.orders_typed_from_tables, "t-orders"), sales.ORDERS_TYPED_SQL),
     "sales_batch_job": (writing(sales.batch_job_from_tables, "t-sales"), sales.BATCH_JOB_SQL),
+    "hourly_lines": (sales.hourly_lines_from_tables, sales.HOURLY_LINES_SQL),
+    "category_revenue": (sales.category_revenue_from_tables, sales.CATEGORY_REVENUE_SQL),
+    "community_activity": (feed.community_activity_from_tables, feed.COMMUNITY_ACTIVITY_SQL),
     "tokenize": (words.tokenize_from_tables, words.TOKENS_SQL),
     "prefix_count": (words.prefix_count_from_tables, words.PREFIX_COUNT_SQL),
     "letter_count": (words.letter_count_from_tables, words.LETTER_COUNT_SQL),

@@ -111,6 +111,23 @@ def publish_latest(posts: DataFrame, topic: topics.Topic, community: str = "prog
     return messages
 
 
+def community_activity(posts: DataFrame) -> DataFrame:
+    """Per community, over the latest copy of each post: posts, mean score and total comments."""
+    return current_posts(posts).groupBy("community").agg(
+        F.count(F.lit(1)).alias("post_count"),
+        F.round(F.avg("score"), 4).alias("mean_score"),
+        F.sum("num_comments").cast("bigint").alias("comment_count"),
+    )
+
+
+COMMUNITY_ACTIVITY_SQL = """
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT community, count(*) AS post_count, round(avg(score), 4) AS mean_score,
+       CAST(sum(num_comments) AS BIGINT) AS comment_count
+FROM p GROUP BY community
+"""
+
+
 # --- consumer -----------------------------------------------------------------------------
 
 
@@ -201,6 +218,10 @@ def latest_posts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return latest_posts(read_posts(spark, folder))
 
 
+def community_activity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return community_activity(read_posts(spark, folder))
+
+
 def fanout_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return feed_fanout(read_posts(spark, folder))
 

@@ -47,7 +47,7 @@ def read_sales_csv(spark: SparkSession, folder: str, encoding: str = "iso-8859-1
 def menu(tables: dict[str, DataFrame]) -> DataFrame:
     """Menu items with their recipe and category, size-checked for broadcasting."""
     items = tables["pizzas"].select("pizza_id", "pizza_type_id")
-    recipes = tables["pizza_types"].select("pizza_type_id", "category", "ingredients")
+    recipes = broadcast_if_small(tables["pizza_types"].select("pizza_type_id", "category", "ingredients"), MENU_BROADCAST_ROWS)
     return broadcast_if_small(items.join(recipes, "pizza_type_id", "inner"), MENU_BROADCAST_ROWS)
 
 
@@ -319,3 +319,63 @@ def orders_typed_from_tables(spark: SparkSession, folder: str, out_dir: str | No
     stage_orders(orders, f"{out_dir}/orders", f"{out_dir}/quarantine")
     staged = spark.read.schema(TYPED_ORDERS_SCHEMA).parquet(f"{out_dir}/orders")
     return staged.select("order_id", "order_date", "order_ts", "order_hour")
+
+
+# --- wider sales reports -------------------------------------------------------------------
+
+
+def hourly_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """Order lines and pizzas per hour of the day, over orders whose date and time parse.
+
+    Shows the lunch and dinner peaks; lines of unparseable or missing orders drop out.
+    """
+    typed, _ = orders_typed(tables["pizza_orders"])
+    details = tables["order_details"].select("order_id", "quantity")
+    joined = details.join(typed.select("order_id", "order_hour"), "order_id", "inner")
+    return joined.groupBy("order_hour").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("pizza_count"),
+    )
+
+
+HOURLY_LINES_SQL = """
+WITH o AS (SELECT order_id, CAST(substr(time, 1, 2) AS INTEGER) AS order_hour FROM pizza_orders
+           WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+             AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
+SELECT o.order_hour, count(*) AS line_count, CAST(coalesce(sum(d.quantity), 0) AS BIGINT) AS pizza_count
+FROM order_details d JOIN o ON d.order_id = o.order_id GROUP BY o.order_hour
+"""
+
+
+def category_revenue(tables: dict[str, DataFrame]) -> DataFrame:
+    """Lines, pizzas and revenue (quantity times menu price, rounded to cents) per category."""
+    items = tables["pizzas"].select("pizza_id", "pizza_type_id", "price")
+    recipes = broadcast_if_small(tables["pizza_types"].select("pizza_type_id", "category"), MENU_BROADCAST_ROWS)
+    priced = broadcast_if_small(items.join(recipes, "pizza_type_id", "inner"), MENU_BROADCAST_ROWS)
+    details = tables["order_details"].select("order_id", "pizza_id", "quantity")
+    dated = details.join(tables["pizza_orders"].select("order_id"), "order_id", "inner")
+    joined = dated.join(priced, "pizza_id", "inner")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("pizza_count"),
+        F.round(F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0.0)), 2).alias("revenue"),
+    )
+
+
+CATEGORY_REVENUE_SQL = """
+SELECT t.category, count(*) AS line_count, CAST(coalesce(sum(d.quantity), 0) AS BIGINT) AS pizza_count,
+       round(coalesce(sum(d.quantity * p.price), 0.0), 2) AS revenue
+FROM order_details d
+JOIN pizza_orders o ON d.order_id = o.order_id
+JOIN pizzas p ON d.pizza_id = p.pizza_id
+JOIN pizza_types t ON p.pizza_type_id = t.pizza_type_id
+GROUP BY t.category
+"""
+
+
+def hourly_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_lines(read_sales(spark, folder))
+
+
+def category_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return category_revenue(read_sales(spark, folder))
