@@ -49,3 +49,30 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def logger(name: str) -> logging.Logger:
     """A module logger under the ``tidepool`` namespace; handlers are left to the application."""
     return logging.getLogger(f"tidepool.{name}")
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for running the jobs over large inputs on a cluster.
+
+    Shuffles get about one partition per ``partition_bytes`` of input (adaptive execution then
+    merges small ones and splits skewed ones), file splits are ``partition_bytes``, automatic
+    broadcasts stay small, and stream state lives in RocksDB so a large state spills to disk
+    instead of filling executor memory. Apply them before the session starts, or with
+    ``spark.conf.set`` for the SQL ones; state-store settings only take effect for new
+    checkpoints.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
