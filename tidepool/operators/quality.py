@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CORRUPT_RECORD = "_corrupt_record"
 
 
 def split_rows(df: DataFrame, valid: Column) -> tuple[DataFrame, DataFrame]:
@@ -57,3 +60,20 @@ def observe(df: DataFrame, name: str, metrics: Mapping[str, Column]) -> tuple[Da
     """
     observation = Observation(name)
     return df.observe(observation, *[expr.alias(metric) for metric, expr in metrics.items()]), observation
+
+
+def parse_json_column(df: DataFrame, column: str, schema: T.StructType, name: str = "record") -> tuple[DataFrame, DataFrame]:
+    """Parses a text column of JSON objects with ``schema``; returns (parsed, rejected).
+
+    Parsing is permissive: a malformed record never stops the job. Parsed rows carry the
+    struct ``name``; rejected rows keep their original columns unchanged, so they can be
+    written to a quarantine and inspected. A null text is rejected too.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
+    parsed = df.withColumn(
+        name, F.from_json(F.col(column), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD})
+    )
+    ok = F.col(column).isNotNull() & F.col(name).isNotNull() & F.col(f"{name}.{CORRUPT_RECORD}").isNull()
+    good, bad = split_rows(parsed, ok)
+    fields = [F.col(f"{name}.{f.name}").alias(f.name) for f in schema.fields]
+    return good.withColumn(name, F.struct(*fields)), bad.drop(name)

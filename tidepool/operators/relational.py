@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def select_as(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Selects columns under new names (``{new_name: existing_column}``), in that order."""
+    return df.select(*[F.col(old).alias(new) for new, old in columns.items()])
+
+
 def filter_equals(df: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     """Rows where every column equals its value exactly; a null never matches."""
     cond = F.lit(True)
@@ -36,6 +41,37 @@ def exclude_keys(df: DataFrame, column: str, keys: Iterable[Any]) -> DataFrame:
     return df.filter(F.col(column).isNull() | ~F.col(column).isin(keys))
 
 
+def exclude_key_table(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Drops rows whose key appears in the ``keys`` table (an anti join on distinct keys).
+
+    Rows with a null key stay, as a null never matches.
+    """
+    distinct_keys = keys.select(F.col(column)).filter(F.col(column).isNotNull()).distinct()
+    return df.join(distinct_keys, column, "left_anti")
+
+
+def derive_when(df: DataFrame, name: str, condition: Column, value: Column, otherwise: Column | None = None) -> DataFrame:
+    """Adds (or replaces) ``name``: ``value`` where ``condition`` holds, else ``otherwise``.
+
+    ``otherwise`` defaults to the existing column ``name``, so rows not meeting the condition
+    keep their value.
+    """
+    fallback = otherwise if otherwise is not None else (F.col(name) if name in df.columns else F.lit(None))
+    return df.withColumn(name, F.when(condition, value).otherwise(fallback))
+
+
+def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drops rows where any of ``columns`` is null."""
+    return df.na.drop(how="any", subset=columns)
+
+
+def dataset_stats(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and the number of top-level columns (nested fields not counted)."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        "row_count", F.lit(len(df.columns)).cast("int").alias("column_count")
+    )
+
+
 def count_where(df: DataFrame, predicate: Column, name: str) -> DataFrame:
     """One row with the number of rows meeting ``predicate`` (0 when none do)."""
     return df.agg(F.count_if(predicate).cast("bigint").alias(name))
@@ -83,7 +119,7 @@ def first_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Marks ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
 
     Above the bound the frame is returned unmarked, and Spark plans a shuffle join (or its own

@@ -25,7 +25,7 @@ log = logger("sales")
 TABLES = ["order_details", "pizza_orders", "pizzas", "pizza_types"]
 
 # Menu tables are joined by broadcast when they have at most this many rows.
-MENU_BROADCAST_ROWS = 1_000_000
+MENU_BROADCAST_ROWS = 100_000
 
 
 def read_sales(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -70,6 +70,42 @@ def publish(messages: DataFrame, topic: Topic, seq: Column | None = None) -> Non
     envelope.write.mode("append").parquet(topic.folder)
 
 
+def publish_stream(
+    messages: DataFrame, topic: Topic, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"
+):
+    """Publishes a stream of rows holding ``msg_value`` (and optionally ``msg_key``) continuously.
+
+    The checkpoint records which input has been published; Kafka delivery is at least once, a
+    folder topic receives each micro-batch exactly once.
+    """
+    key = messages["msg_key"] if "msg_key" in messages.columns else F.lit(None).cast("binary")
+    if topic.is_kafka:
+        writer = (
+            messages.select(key.alias("key"), F.col("msg_value").alias("value"))
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", topic.servers)
+            .option("topic", topic.name)
+            .option("checkpointLocation", checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        query = writer.start()
+    else:
+        envelope = messages.select(
+            F.lit(topic.name).alias("topic"),
+            F.lit(0).alias("part_no"),
+            F.lit(None).cast("bigint").alias("msg_offset"),
+            F.current_timestamp().alias("publish_time"),
+            key.alias("msg_key"),
+            F.col("msg_value").cast("binary").alias("msg_value"),
+        )
+        writer = envelope.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        query = writer.start(topic.folder)
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream of envelopes, starting from the earliest message.
 

@@ -9,7 +9,7 @@ from tidepool.operators.relational import broadcast_if_small
 from tidepool.streaming.windows import watermarked
 
 
-def enrich(events: DataFrame, dimension: DataFrame, key: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def enrich(events: DataFrame, dimension: DataFrame, key: str, max_broadcast_rows: int = 100_000) -> DataFrame:
     """Left join of events to a static table on ``key``; unmatched events get nulls.
 
     The static side is broadcast when its size is checked small; this join keeps no state.

@@ -120,3 +120,18 @@ def latest_rows(spark: SparkSession, log_dir: str, keys: list[str], schema: T.St
     values = [f.name for f in schema.fields if f.name not in keys and f.name != BATCH_COLUMN]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+
+
+def run_console(
+    stream: DataFrame, checkpoint: str, mode: str = "append", available_now: bool = True, interval: str = "5 seconds", rows: int = 20
+) -> StreamingQuery:
+    """Prints every micro-batch's rows on the console as they arrive (``rows`` per batch)."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .option("truncate", "false")
+        .option("numRows", rows)
+    )
+    query = _trigger(writer, available_now, interval).start()
+    return _finish(query, available_now)
