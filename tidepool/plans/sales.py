@@ -235,12 +235,13 @@ TYPED_ORDERS_SCHEMA = "order_id bigint, order_date date, order_ts timestamp, ord
 def stage_orders(orders: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     """Writes typed headers partitioned by ``order_date`` and the rest, raw, to a quarantine.
 
-    Rows are range-partitioned on (date, time) first, so each task writes a contiguous run of
-    dates: a date gets files from one or a few tasks instead of one from every task, and a date
-    holding a large share of the orders is split over several tasks.
+    Rows are rebalanced on ``order_date`` first: adaptive execution keeps a date's rows
+    together, so a date gets files from one or a few tasks instead of one from every task, and
+    it splits a date holding a large share of the orders over several tasks and merges small
+    partitions, without a sampling pass.
     """
     typed, bad = orders_typed(orders)
-    write_parquet(typed.repartitionByRange("order_date", "order_ts"), out_dir, partition_by=["order_date"])
+    write_parquet(typed.hint("rebalance", "order_date"), out_dir, partition_by=["order_date"])
     write_parquet(bad, quarantine_dir)
 
 
