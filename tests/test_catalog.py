@@ -228,3 +228,16 @@ def test_batch_job_stops_on_unreadable_input(spark, scratch):
     with pytest.raises(Exception):
         catalog.batch_job_from_tables(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out"))
     assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+def test_batch_job_from_json_documents(spark, scratch):
+    # Made-up records for the test.
+    docs = os.path.join(scratch, "docs")
+    os.makedirs(docs)
+    records = [{"id": 1, "name": "A", "status": "Canceled", "created_by": [{"id": 3, "name": "Ann"}],
+                "popularity": 7.5, "origin_country": ["NO"], "number_of_episodes": 8}]
+    with open(os.path.join(docs, "one.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(records, indent=2))
+    row = catalog.batch_job_from_json(spark, docs, os.path.join(scratch, "out")).first()
+    assert tuple(row) == (1, 17)
+    assert [r[0] for r in spark.read.parquet(os.path.join(scratch, "out", "popular_countries")).collect()] == ["NO"]

@@ -87,3 +87,12 @@ def test_header_csv_with_inferred_types(spark, scratch):
     assert types["age"] == "int" and types["fever"] == "string"
     assert cohort.asthma_count(df).first()["patient_count"] == 1
     assert df.filter("fever is null").count() == 1
+
+
+def test_job_from_csv(spark, scratch):
+    path = os.path.join(scratch, "p.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Disease,Fever,Cough,Fatigue,Difficulty Breathing,Age,Gender,Blood Pressure,Cholesterol Level,Outcome Variable\n")
+        fh.write("Sinusitis,No,Yes,Yes,No,40,Female,Low,Low,Positive\n")
+        fh.write("Asthma,No,No,No,No,30,Male,Low,Low,Negative\n")
+    assert tuple(cohort.cohort_job_from_csv(spark, path).first()) == (1, 0, "Female", 1)

@@ -118,3 +118,11 @@ def test_consumer_resumes_without_repeating_lines(spark, scratch):
     assert again.select("msg_offset").distinct().count() == len(MESSAGES)
     replay = feed.consume(spark, topic, os.path.join(scratch, "lines2"), os.path.join(scratch, "checkpoint2"))
     assert replay.count() == len(MESSAGES)
+
+
+def test_consumer_can_show_lines_as_they_arrive(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    envelopes(spark, MESSAGES).write.parquet(folder)
+    topic = topics.Topic(name="post-feed", folder=folder)
+    lines = feed.consume(spark, topic, os.path.join(scratch, "lines"), os.path.join(scratch, "checkpoint"), show=True)
+    assert lines.count() == len(MESSAGES)

@@ -62,3 +62,13 @@ def test_text_round_trip_keeps_lines_whole(spark, scratch):
         fh.write("".join(v + "\n" for v in values))
     got = sorted(r["value"] for r in read_text_lines(spark, path).collect())
     assert got == sorted(values)
+
+
+def test_job_from_text_files(spark, scratch):
+    path = os.path.join(scratch, "words.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Absurd clouds\nabsent\n\n")
+    row = words.cluster_job_from_text(spark, path, os.path.join(scratch, "out")).first()
+    assert tuple(row) == (2, 1)
+    numbered = words.read_text_source(spark, path)
+    assert numbered.select("line_no").distinct().count() == 3

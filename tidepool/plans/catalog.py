@@ -20,7 +20,7 @@ from tidepool.operators.quality import observe
 from tidepool.operators.relational import exclude_keys, filter_equals, filter_threshold, top_rows
 from tidepool.session import logger, run_dir
 from tidepool.sources import jdbc
-from tidepool.sources.files import write_parquet
+from tidepool.sources.files import read_json_documents, write_parquet
 from tidepool.sources.tables import read_table, table_path
 
 log = logger("catalog")
@@ -124,8 +124,24 @@ def batch_job(spark: SparkSession, series: DataFrame, out_dir: str) -> DataFrame
 
 
 def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the catalogue job over the series table in ``folder``."""
     out_dir = out_dir or run_dir(spark, "catalog-batch-job")
-    return batch_job(spark, read_series(spark, folder), out_dir)
+    try:
+        series = read_series(spark, folder)
+    except Exception as exc:
+        log.error("catalogue job cannot read its input: %s", exc)
+        raise
+    return batch_job(spark, series, out_dir)
+
+
+def batch_job_from_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Runs the catalogue job over whole-file JSON documents of series records."""
+    try:
+        series = read_json_documents(spark, path, schemas.SERIES, recursive=True)
+    except Exception as exc:
+        log.error("catalogue job cannot read its input: %s", exc)
+        raise
+    return batch_job(spark, series, out_dir)
 
 
 BATCH_JOB_SQL = """

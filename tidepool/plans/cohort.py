@@ -207,3 +207,8 @@ def symptom_profile_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_job_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_job(spark, read_patients(spark, folder))
+
+
+def cohort_job_from_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Runs the cohort job over a header CSV of patient records, types inferred."""
+    return cohort_job(spark, read_patients_csv(spark, path))

@@ -174,3 +174,8 @@ def top_k_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "words-cluster-job")
     return cluster_job(spark, read_lines(spark, folder), out_dir)
+
+
+def cluster_job_from_text(spark: SparkSession, path: str | list[str], out_dir: str) -> DataFrame:
+    """Runs the word job over plain text files, reading them once."""
+    return cluster_job(spark, read_text_source(spark, path), out_dir)
