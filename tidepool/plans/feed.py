@@ -131,10 +131,22 @@ FROM p GROUP BY community
 # --- consumer -----------------------------------------------------------------------------
 
 
+def classified(envelopes: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus each message's parsed document (``_doc``) and ``kind``.
+
+    Both are produced by a one-row generator, so every message is decoded exactly once: a
+    later filter on ``kind`` stays above the generator instead of being pushed down with the
+    decoding inlined into it (which would parse every message again).
+    """
+    doc = msg.parse_object(F.col("msg_value"))
+    parsed = envelopes.select(*keep, doc.alias("_doc"))
+    kind = msg.message_kind(F.col("_doc"))
+    return parsed.select(*keep, F.inline(F.array(F.struct(F.col("_doc").alias("_doc"), kind.alias("kind")))))
+
+
 def route(envelopes: DataFrame) -> DataFrame:
     """Decodes and classifies every message: ``msg_offset, kind, id, title, upvote, comment``."""
-    parsed = envelopes.select("msg_offset", msg.parse_object(F.col("msg_value")).alias("_doc"))
-    kinds = parsed.withColumn("kind", msg.message_kind(F.col("_doc")))
+    kinds = classified(envelopes, ["msg_offset"])
     fields = msg.decoded_fields(F.col("_doc"), F.col("kind"))
     return kinds.select("msg_offset", "kind", *[col.alias(name) for name, col in fields.items()])
 
@@ -149,8 +161,8 @@ def comments(envelopes: DataFrame) -> DataFrame:
 
 def invalid_messages(envelopes: DataFrame) -> DataFrame:
     """Messages that cannot be decoded or classified, with their raw bytes unchanged."""
-    kinds = envelopes.withColumn("_kind", msg.message_kind(msg.parse_object(F.col("msg_value"))))
-    return kinds.filter(F.col("_kind") == F.lit(msg.INVALID)).select("msg_offset", "part_no", "msg_value")
+    kinds = classified(envelopes, ["msg_offset", "part_no", "msg_value"])
+    return kinds.filter(F.col("kind") == F.lit(msg.INVALID)).select("msg_offset", "part_no", "msg_value")
 
 
 def display_lines(envelopes: DataFrame) -> DataFrame:
@@ -187,8 +199,7 @@ def quarantine(envelopes: DataFrame, good_dir: str, quarantine_dir: str) -> dict
 
     Returns both counts, observed during the writes.
     """
-    parsed = envelopes.withColumn("_doc", msg.parse_object(F.col("msg_value")))
-    kinds = parsed.withColumn("kind", msg.message_kind(F.col("_doc")))
+    kinds = classified(envelopes, ["msg_offset", "part_no", "msg_value"])
     good, bad = split_rows(kinds, F.col("kind") != F.lit(msg.INVALID))
     fields = msg.decoded_fields(F.col("_doc"), F.col("kind"))
     good = good.select("msg_offset", "kind", *[col.alias(name) for name, col in fields.items()])
