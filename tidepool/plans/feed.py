@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool import schemas
 from tidepool.functions import messages as msg
 from tidepool.operators.quality import observe, split_rows
 from tidepool.operators.relational import latest_copy, top_per_group

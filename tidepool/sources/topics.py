@@ -106,21 +106,30 @@ def publish_stream(
     return query
 
 
-def subscribe(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
+def subscribe(
+    spark: SparkSession,
+    topic: Topic,
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """The topic as a stream of envelopes, starting from the earliest message.
 
     Offsets are tracked by the streaming query's checkpoint: a new checkpoint replays the whole
-    topic, a reused one resumes where it stopped. No order is promised across partitions.
+    topic, a reused one resumes where it stopped. No order is promised across partitions. The
+    two limits bound the size of one micro-batch (Kafka offsets, or files of a folder topic),
+    so replaying a long topic does not build one huge first batch.
     """
     if topic.is_kafka:
-        raw = (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
-            .load()
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        raw = reader.load()
         return raw.select(
             F.col("topic"),
             F.col("partition").alias("part_no"),
