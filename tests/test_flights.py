@@ -111,3 +111,48 @@ def test_approximate_distinct_flights_stay_within_bounds(spark, scratch, scale):
     errors = [abs(r["flight_estimate"] - r["flight_count"]) / r["flight_count"] for r in joined]
     assert max(errors) <= 0.10
     assert sum(errors) / len(errors) <= 0.03
+
+
+def arriving(spark, rows):
+    """Rows of (flight_id, event "HH:MM:SS", arrival "HH:MM:SS", status), made up for the tests."""
+    full = []
+    for i, (flight, clock, arrived, status) in enumerate(rows):
+        at = datetime.datetime.combine(DAY, datetime.time.fromisoformat(clock))
+        came = datetime.datetime.combine(DAY, datetime.time.fromisoformat(arrived))
+        full.append((abs(hash((flight, clock, arrived))) % 10**9, flight, f"XY{flight}", at, DAY, status, 1, came))
+    return spark.createDataFrame(full, schemas.FLIGHT_EVENTS)
+
+
+def test_late_rows_are_counted_and_old_buckets_leave_the_state(spark, scratch):
+    source, log, checkpoint = (os.path.join(scratch, n) for n in ("source", "log", "checkpoint"))
+    files = [
+        [(1, "10:00:00", "10:01:00", "landed"), (1, "10:00:30", "10:01:00", "landed"),
+         (2, "10:00:59", "10:01:00", "landed"), (3, "10:01:00", "10:01:00", "landed")],
+        [(4, "10:30:00", "10:30:00", "landed")],
+        [(5, "10:00:10", "10:31:00", "landed"), (6, "10:25:00", "10:31:00", "landed")],
+        [(7, "11:00:00", "11:00:00", "landed")],
+    ]
+    for rows in files:
+        arriving(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        partials = flights.landed_partials(runner.folder_stream(spark, source, schemas.FLIGHT_EVENTS))
+        query = runner.run_changelog(partials, log, checkpoint)
+    keys = [c for c in partials.columns if c != "rows"]
+    final = flights.merge_flight_windows(runner.latest_rows(spark, log, keys, partials.schema), "1 minute")
+    got = sorted((r["window_start"].strftime("%H:%M"), r["event_count"], r["flight_count"]) for r in final.collect())
+    assert got == [("10:00", 4, 3), ("10:01", 1, 1), ("10:25", 1, 1), ("10:30", 1, 1), ("11:00", 1, 1)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
+
+
+def test_partials_merge_to_the_single_pass_result(spark):
+    events = flights.read_events(spark, tables_dir("sf0.001"))
+    airports = flights.read_airports(spark, tables_dir("sf0.001"))
+    pairs = [
+        (flights.merge_flight_windows(flights.sliding_count_partials(events), "5 minutes"), flights.sliding_counts(events)),
+        (flights.merge_flight_windows(flights.landed_partials(events), "1 minute"), flights.landed_per_minute(events)),
+        (flights.merge_canceled_by_airport(flights.canceled_by_airport_partials(events, airports)),
+         flights.canceled_by_airport(events, airports)),
+        (flights.merge_current_status(flights.current_status_partials(events)), flights.current_status(events)),
+    ]
+    for merged, single in pairs:
+        assert merged.columns == single.columns
+        assert merged.exceptAll(single).count() == 0 and single.exceptAll(merged).count() == 0

@@ -5,10 +5,17 @@ operator here takes a batch or a streaming DataFrame. The ``*_from_tables`` entr
 the table as a stream, run the query until the stream is drained (``availableNow``) into an
 exactly-once sink under a run folder, and return the sink's final result.
 
-Windowed and keyed aggregations run in update mode into a changelog, so windows still open when
-the stream stops are reported too, while the 10-minute event-time watermark bounds the state of
-windows and stream joins. A row arriving more than the watermark delay behind the latest event
-time of an earlier micro-batch is dropped by Spark's stateful operators.
+The aggregating queries count every row however late it arrives while keeping state bounded:
+the stream aggregates per bucket of arrival time (``ingest_time``, which only grows) with a
+10-minute watermark on it, so no row is ever dropped as late and each bucket's state is evicted
+once arrivals have moved on; a batch merge of the partials gives the final result (see
+``tidepool.streaming.arrival``). Partials run in update mode into a changelog, so buckets still
+open when the stream stops are included. The scheduled/active pairing is a stream-stream join
+whose state is bounded by event-time watermarks on both sides.
+
+The plain operators (``sliding_counts``, ``landed_per_minute``, ...) compute the same results in
+one aggregation with an event-time watermark, for batch input or for streams where dropping rows
+later than the watermark is acceptable.
 """
 
 from __future__ import annotations
@@ -23,12 +30,15 @@ from tidepool.functions.dates import today_utc
 from tidepool.operators.relational import broadcast_if_small
 from tidepool.session import run_dir
 from tidepool.sources.tables import read_table
-from tidepool.streaming import joins, runner
+from tidepool.streaming import arrival, joins, runner
 from tidepool.streaming.windows import window_counts
 
 EVENTS = "flight_events"
 AIRPORTS = "airports"
 WATERMARK = "10 minutes"
+# Arrival-time column of the events, and the width of the arrival buckets that key stream state.
+ARRIVAL = "ingest_time"
+ARRIVAL_BUCKET = "10 minutes"
 EVENT_COLUMNS = [f.name for f in schemas.FLIGHT_EVENTS.fields]
 
 
@@ -145,6 +155,71 @@ def current_status(events: DataFrame) -> DataFrame:
     )
 
 
+# --- late-tolerant partial aggregates (arrival buckets) and their merges -------------------
+
+
+def sliding_count_partials(
+    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", watermark: str = WATERMARK
+) -> DataFrame:
+    """Rows per (arrival bucket, sliding window, flight); merge with ``merge_flight_windows``."""
+    return arrival.window_key_partials(events, "event_time", ARRIVAL, "flight_id", size, slide, ARRIVAL_BUCKET, watermark)
+
+
+def landed_partials(
+    events: DataFrame, status: str = "landed", size: str = "1 minute", watermark: str = WATERMARK
+) -> DataFrame:
+    """Rows with ``status`` per (arrival bucket, tumbling window, flight)."""
+    return arrival.window_key_partials(
+        with_status(events, status), "event_time", ARRIVAL, "flight_id", size, None, ARRIVAL_BUCKET, watermark
+    )
+
+
+def merge_flight_windows(partials: DataFrame, size: str) -> DataFrame:
+    """Final ``window_start, window_end, event_count, flight_count`` from window partials."""
+    return arrival.merge_window_keys(partials, size, "flight_count")
+
+
+def sliding_sketch_partials(
+    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", lg_k: int = 12, watermark: str = WATERMARK
+) -> DataFrame:
+    """Rows and an HLL sketch of flights per (arrival bucket, sliding window)."""
+    return arrival.window_sketch_partials(events, "event_time", ARRIVAL, "flight_id", size, slide, lg_k, ARRIVAL_BUCKET, watermark)
+
+
+def canceled_by_airport_partials(
+    events: DataFrame, airports: DataFrame, status: str = "canceled", watermark: str = WATERMARK
+) -> DataFrame:
+    """Canceled rows per (arrival bucket, departure day, airport, code, flight)."""
+    codes = broadcast_if_small(airports.select("airport_id", "iata_code"))
+    rows = with_status(events, status).join(codes, "airport_id", "left")
+    keys = ["departure_date", "airport_id", "iata_code", "flight_id"]
+    return arrival.group_partials(rows, ARRIVAL, keys, [F.count(F.lit(1)).alias("rows")], ARRIVAL_BUCKET, watermark)
+
+
+def merge_canceled_by_airport(partials: DataFrame) -> DataFrame:
+    flights_seen = partials.select("departure_date", "airport_id", "iata_code", "flight_id").distinct()
+    counted = flights_seen.groupBy("departure_date", "airport_id", "iata_code").agg(
+        F.count("flight_id").cast("bigint").alias("canceled_flights")
+    )
+    return counted.select("departure_date", "airport_id", "iata_code", "canceled_flights")
+
+
+def current_status_partials(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """The latest event of every flight per arrival bucket."""
+    latest = [F.max(F.struct("event_time", "event_id", "status")).alias("latest")]
+    return arrival.group_partials(events, ARRIVAL, ["flight_id"], latest, ARRIVAL_BUCKET, watermark)
+
+
+def merge_current_status(partials: DataFrame) -> DataFrame:
+    latest = partials.groupBy("flight_id").agg(F.max("latest").alias("latest"))
+    return latest.select(
+        "flight_id",
+        F.col("latest.status").alias("status"),
+        F.col("latest.event_time").alias("event_time"),
+        F.col("latest.event_id").alias("event_id"),
+    )
+
+
 # --- running the stream to its final result ----------------------------------------------
 
 
@@ -158,6 +233,12 @@ def _drain_changelog(spark: SparkSession, stream: DataFrame, out_dir: str, keys:
     return runner.latest_rows(spark, f"{out_dir}/changelog", keys, stream.schema).select(*stream.columns)
 
 
+def _drain_partials(spark: SparkSession, partials: DataFrame, out_dir: str) -> DataFrame:
+    """Runs a partial-aggregate stream into a changelog; returns every group's latest partial."""
+    keys = [c for c in partials.columns if c not in ("rows", "sketch", "latest")]
+    return _drain_changelog(spark, partials, out_dir, keys)
+
+
 def status_today_from_tables(
     spark: SparkSession, folder: str, out_dir: str | None = None, as_of: datetime.date | str | None = None
 ) -> DataFrame:
@@ -184,28 +265,31 @@ def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir
 
 def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-counts")
-    return _drain_changelog(spark, sliding_counts(event_stream(spark, folder)), out_dir, ["window_start"])
+    partials = _drain_partials(spark, sliding_count_partials(event_stream(spark, folder)), out_dir)
+    return merge_flight_windows(partials, "5 minutes")
 
 
 def sliding_distinct_approx_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-distinct-approx")
-    return _drain_changelog(spark, sliding_distinct_approx(event_stream(spark, folder)), out_dir, ["window_start"])
+    partials = _drain_partials(spark, sliding_sketch_partials(event_stream(spark, folder)), out_dir)
+    return arrival.merge_window_sketches(partials, "5 minutes", "flight_estimate")
 
 
 def landed_per_minute_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-landed-per-minute")
-    return _drain_changelog(spark, landed_per_minute(event_stream(spark, folder)), out_dir, ["window_start"])
+    partials = _drain_partials(spark, landed_partials(event_stream(spark, folder)), out_dir)
+    return merge_flight_windows(partials, "1 minute")
 
 
 def canceled_by_airport_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-canceled-by-airport")
-    stream = canceled_by_airport(event_stream(spark, folder), read_airports(spark, folder))
-    return _drain_changelog(spark, stream, out_dir, ["departure_date", "airport_id"])
+    stream = canceled_by_airport_partials(event_stream(spark, folder), read_airports(spark, folder))
+    return merge_canceled_by_airport(_drain_partials(spark, stream, out_dir))
 
 
 def current_status_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-current-status")
-    return _drain_changelog(spark, current_status(event_stream(spark, folder)), out_dir, ["flight_id"])
+    return merge_current_status(_drain_partials(spark, current_status_partials(event_stream(spark, folder)), out_dir))
 
 
 def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):

@@ -1,0 +1,130 @@
+"""Exact stream aggregates however late rows arrive, with bounded state.
+
+Streaming state is keyed by the event-time group (an event window, a flight, a day) *and* a
+bucket of arrival time, and the watermark is on the arrival time. Arrival time only grows, so a
+row whose event time is hours old is still counted, while each arrival bucket's state is
+evicted once arrivals have moved past it (plus the watermark delay). The stream emits partial
+aggregates; the final result merges them with a batch aggregation, which is exact because every
+partial used here is mergeable: counts add, maxima take the maximum, distinct keys are counted
+after grouping, and HLL sketches union.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.streaming.windows import watermarked
+
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def seconds(interval: str) -> int:
+    """Seconds in an interval written like ``5 minutes`` or ``1 hour``."""
+    match = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day)s?\s*", interval)
+    if not match:
+        raise ValueError(f"unsupported interval: {interval!r}")
+    return int(match.group(1)) * _UNITS[match.group(2)]
+
+
+def event_window_starts(time: Column, size: str, slide: str | None = None) -> Column:
+    """Starts of every epoch-aligned window ``[start, start + size)`` containing ``time``.
+
+    Windows start at every multiple of ``slide`` (``size`` when tumbling), so a time falls in
+    size/slide windows. Computed arithmetically, which leaves ``F.window`` free for the arrival
+    bucket (Spark allows one time window per aggregation).
+    """
+    size_us = seconds(size) * 1_000_000
+    slide_us = seconds(slide or size) * 1_000_000
+    if size_us % slide_us:
+        raise ValueError("window size must be a multiple of the slide")
+    micros = F.unix_micros(time)
+    base = micros - F.pmod(micros, F.lit(slide_us))
+    return F.array(*[F.timestamp_micros(base - F.lit(k * slide_us)) for k in range(size_us // slide_us)])
+
+
+def by_arrival(events: DataFrame, arrival: str, bucket: str, delay: str) -> tuple[DataFrame, Column]:
+    """The events with an arrival-time watermark, and the arrival bucket to group by."""
+    return watermarked(events, arrival, delay), F.window(F.col(arrival), bucket).alias("arrival")
+
+
+def window_key_partials(
+    events: DataFrame,
+    time: str,
+    arrival: str,
+    key: str,
+    size: str,
+    slide: str | None = None,
+    bucket: str = "10 minutes",
+    delay: str = "10 minutes",
+) -> DataFrame:
+    """Rows per (arrival bucket, event window, key): ``arrival_start, window_start, key, rows``."""
+    df, bucket_col = by_arrival(events, arrival, bucket, delay)
+    exploded = df.select(
+        F.col(arrival), F.explode(event_window_starts(F.col(time), size, slide)).alias("window_start"), F.col(key).alias("key")
+    )
+    partials = exploded.groupBy(bucket_col, "window_start", "key").agg(F.count(F.lit(1)).alias("rows"))
+    return partials.select(F.col("arrival.start").alias("arrival_start"), "window_start", "key", "rows")
+
+
+def merge_window_keys(partials: DataFrame, size: str, distinct_name: str) -> DataFrame:
+    """Final windows from ``window_key_partials``: all rows and distinct non-null keys.
+
+    Two aggregations, each partial before its shuffle, so a busy window never gathers its keys
+    in one task.
+    """
+    per_key = partials.groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
+    per_window = per_key.groupBy("window_start").agg(
+        F.sum("rows").cast("bigint").alias("event_count"), F.count("key").cast("bigint").alias(distinct_name)
+    )
+    return per_window.select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {seconds(size)} SECONDS")).alias("window_end"),
+        "event_count",
+        distinct_name,
+    )
+
+
+def window_sketch_partials(
+    events: DataFrame,
+    time: str,
+    arrival: str,
+    key: str,
+    size: str,
+    slide: str | None = None,
+    lg_k: int = 12,
+    bucket: str = "10 minutes",
+    delay: str = "10 minutes",
+) -> DataFrame:
+    """Rows and an HLL sketch of ``key`` per (arrival bucket, event window)."""
+    df, bucket_col = by_arrival(events, arrival, bucket, delay)
+    exploded = df.select(F.col(arrival), F.explode(event_window_starts(F.col(time), size, slide)).alias("window_start"), F.col(key))
+    partials = exploded.groupBy(bucket_col, "window_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col(key), lg_k).alias("sketch")
+    )
+    return partials.select(F.col("arrival.start").alias("arrival_start"), "window_start", "rows", "sketch")
+
+
+def merge_window_sketches(partials: DataFrame, size: str, estimate_name: str) -> DataFrame:
+    """Final windows from ``window_sketch_partials``: summed rows and the union's estimate."""
+    per_window = partials.groupBy("window_start").agg(
+        F.sum("rows").cast("bigint").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias(estimate_name),
+    )
+    return per_window.select(
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {seconds(size)} SECONDS")).alias("window_end"),
+        "event_count",
+        estimate_name,
+    )
+
+
+def group_partials(
+    events: DataFrame, arrival: str, keys: list[str], aggs: list[Column], bucket: str = "10 minutes", delay: str = "10 minutes"
+) -> DataFrame:
+    """Aggregates ``aggs`` per (arrival bucket, ``keys``), with ``arrival_start`` in front."""
+    df, bucket_col = by_arrival(events, arrival, bucket, delay)
+    partials = df.groupBy(bucket_col, *keys).agg(*aggs)
+    return partials.select(F.col("arrival.start").alias("arrival_start"), *keys, *[c for c in partials.columns if c not in keys and c != "arrival"])
