@@ -147,7 +147,7 @@ def test_partials_merge_to_the_single_pass_result(spark):
     events = flights.read_events(spark, tables_dir("sf0.001"))
     airports = flights.read_airports(spark, tables_dir("sf0.001"))
     pairs = [
-        (flights.merge_flight_windows(flights.sliding_count_partials(events), "5 minutes"), flights.sliding_counts(events)),
+        (flights.merge_flight_windows(flights.sliding_count_partials(events), "5 minutes", "1 minute"), flights.sliding_counts(events)),
         (flights.merge_flight_windows(flights.landed_partials(events), "1 minute"), flights.landed_per_minute(events)),
         (flights.merge_canceled_by_airport(flights.canceled_by_airport_partials(events, airports)),
          flights.canceled_by_airport(events, airports)),

@@ -161,29 +161,27 @@ def current_status(events: DataFrame) -> DataFrame:
 def sliding_count_partials(
     events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", watermark: str = WATERMARK
 ) -> DataFrame:
-    """Rows per (arrival bucket, sliding window, flight); merge with ``merge_flight_windows``."""
-    return arrival.window_key_partials(events, "event_time", ARRIVAL, "flight_id", size, slide, ARRIVAL_BUCKET, watermark)
+    """Rows per (arrival bucket, one-slide pane, flight); merge with ``merge_flight_windows``."""
+    return arrival.pane_key_partials(events, "event_time", ARRIVAL, "flight_id", slide, ARRIVAL_BUCKET, watermark)
 
 
 def landed_partials(
     events: DataFrame, status: str = "landed", size: str = "1 minute", watermark: str = WATERMARK
 ) -> DataFrame:
     """Rows with ``status`` per (arrival bucket, tumbling window, flight)."""
-    return arrival.window_key_partials(
-        with_status(events, status), "event_time", ARRIVAL, "flight_id", size, None, ARRIVAL_BUCKET, watermark
-    )
+    return arrival.pane_key_partials(with_status(events, status), "event_time", ARRIVAL, "flight_id", size, ARRIVAL_BUCKET, watermark)
 
 
-def merge_flight_windows(partials: DataFrame, size: str) -> DataFrame:
-    """Final ``window_start, window_end, event_count, flight_count`` from window partials."""
-    return arrival.merge_window_keys(partials, size, "flight_count")
+def merge_flight_windows(partials: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Final ``window_start, window_end, event_count, flight_count`` from pane partials."""
+    return arrival.merge_pane_keys(partials, size, slide, "flight_count")
 
 
 def sliding_sketch_partials(
     events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", lg_k: int = 12, watermark: str = WATERMARK
 ) -> DataFrame:
-    """Rows and an HLL sketch of flights per (arrival bucket, sliding window)."""
-    return arrival.window_sketch_partials(events, "event_time", ARRIVAL, "flight_id", size, slide, lg_k, ARRIVAL_BUCKET, watermark)
+    """Rows and an HLL sketch of flights per (arrival bucket, one-slide pane)."""
+    return arrival.pane_sketch_partials(events, "event_time", ARRIVAL, "flight_id", slide, lg_k, ARRIVAL_BUCKET, watermark)
 
 
 def canceled_by_airport_partials(
@@ -266,13 +264,13 @@ def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir
 def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-counts")
     partials = _drain_partials(spark, sliding_count_partials(event_stream(spark, folder)), out_dir)
-    return merge_flight_windows(partials, "5 minutes")
+    return merge_flight_windows(partials, "5 minutes", "1 minute")
 
 
 def sliding_distinct_approx_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-distinct-approx")
     partials = _drain_partials(spark, sliding_sketch_partials(event_stream(spark, folder)), out_dir)
-    return arrival.merge_window_sketches(partials, "5 minutes", "flight_estimate")
+    return arrival.merge_pane_sketches(partials, "5 minutes", "1 minute", "flight_estimate")
 
 
 def landed_per_minute_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

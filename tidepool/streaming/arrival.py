@@ -50,75 +50,81 @@ def by_arrival(events: DataFrame, arrival: str, bucket: str, delay: str) -> tupl
     return watermarked(events, arrival, delay), F.window(F.col(arrival), bucket).alias("arrival")
 
 
-def window_key_partials(
+def pane_key_partials(
     events: DataFrame,
     time: str,
     arrival: str,
     key: str,
-    size: str,
-    slide: str | None = None,
+    pane: str,
     bucket: str = "10 minutes",
     delay: str = "10 minutes",
 ) -> DataFrame:
-    """Rows per (arrival bucket, event window, key): ``arrival_start, window_start, key, rows``."""
+    """Rows per (arrival bucket, pane, key): ``arrival_start, pane_start, key, rows``.
+
+    A pane is a tumbling slice of event time as wide as the windows' slide. Sliding windows are
+    unions of consecutive panes, so the stream keeps one partial per pane instead of one per
+    window (size/slide times fewer), and the merge expands panes into windows.
+    """
     df, bucket_col = by_arrival(events, arrival, bucket, delay)
-    exploded = df.select(
-        F.col(arrival), F.explode(event_window_starts(F.col(time), size, slide)).alias("window_start"), F.col(key).alias("key")
+    panes = df.select(F.col(arrival), event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key).alias("key"))
+    partials = panes.groupBy(bucket_col, "pane_start", "key").agg(F.count(F.lit(1)).alias("rows"))
+    return partials.select(F.col("arrival.start").alias("arrival_start"), "pane_start", "key", "rows")
+
+
+def _windows_of_panes(partials: DataFrame, size: str, slide: str, columns: list[str]) -> DataFrame:
+    """Each pane partial once per window that contains the pane."""
+    return partials.select(F.explode(event_window_starts(F.col("pane_start"), size, slide)).alias("window_start"), *columns)
+
+
+def _with_end(df: DataFrame, size: str, names: list[str]) -> DataFrame:
+    return df.select(
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {seconds(size)} SECONDS")).alias("window_end"), *names
     )
-    partials = exploded.groupBy(bucket_col, "window_start", "key").agg(F.count(F.lit(1)).alias("rows"))
-    return partials.select(F.col("arrival.start").alias("arrival_start"), "window_start", "key", "rows")
 
 
-def merge_window_keys(partials: DataFrame, size: str, distinct_name: str) -> DataFrame:
-    """Final windows from ``window_key_partials``: all rows and distinct non-null keys.
+def merge_pane_keys(partials: DataFrame, size: str, slide: str | None, distinct_name: str) -> DataFrame:
+    """Final windows from ``pane_key_partials``: all rows and distinct non-null keys per window.
 
-    Two aggregations, each partial before its shuffle, so a busy window never gathers its keys
-    in one task.
+    Partials are first summed per (pane, key), then spread over their windows and counted per
+    window; every stage aggregates partially before its shuffle, so a busy window never gathers
+    its keys in one task.
     """
-    per_key = partials.groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
+    per_pane = partials.groupBy("pane_start", "key").agg(F.sum("rows").alias("rows"))
+    spread = _windows_of_panes(per_pane, size, slide or size, ["key", "rows"])
+    per_key = spread.groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
     per_window = per_key.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("event_count"), F.count("key").cast("bigint").alias(distinct_name)
     )
-    return per_window.select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {seconds(size)} SECONDS")).alias("window_end"),
-        "event_count",
-        distinct_name,
-    )
+    return _with_end(per_window, size, ["event_count", distinct_name])
 
 
-def window_sketch_partials(
+def pane_sketch_partials(
     events: DataFrame,
     time: str,
     arrival: str,
     key: str,
-    size: str,
-    slide: str | None = None,
+    pane: str,
     lg_k: int = 12,
     bucket: str = "10 minutes",
     delay: str = "10 minutes",
 ) -> DataFrame:
-    """Rows and an HLL sketch of ``key`` per (arrival bucket, event window)."""
+    """Rows and an HLL sketch of ``key`` per (arrival bucket, pane)."""
     df, bucket_col = by_arrival(events, arrival, bucket, delay)
-    exploded = df.select(F.col(arrival), F.explode(event_window_starts(F.col(time), size, slide)).alias("window_start"), F.col(key))
-    partials = exploded.groupBy(bucket_col, "window_start").agg(
+    panes = df.select(F.col(arrival), event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key))
+    partials = panes.groupBy(bucket_col, "pane_start").agg(
         F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col(key), lg_k).alias("sketch")
     )
-    return partials.select(F.col("arrival.start").alias("arrival_start"), "window_start", "rows", "sketch")
+    return partials.select(F.col("arrival.start").alias("arrival_start"), "pane_start", "rows", "sketch")
 
 
-def merge_window_sketches(partials: DataFrame, size: str, estimate_name: str) -> DataFrame:
-    """Final windows from ``window_sketch_partials``: summed rows and the union's estimate."""
-    per_window = partials.groupBy("window_start").agg(
+def merge_pane_sketches(partials: DataFrame, size: str, slide: str | None, estimate_name: str) -> DataFrame:
+    """Final windows from ``pane_sketch_partials``: summed rows and the sketches' union estimate."""
+    spread = _windows_of_panes(partials, size, slide or size, ["rows", "sketch"])
+    per_window = spread.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("event_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias(estimate_name),
     )
-    return per_window.select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {seconds(size)} SECONDS")).alias("window_end"),
-        "event_count",
-        estimate_name,
-    )
+    return _with_end(per_window, size, ["event_count", estimate_name])
 
 
 def group_partials(
