@@ -106,3 +106,17 @@ def test_latin1_csv_bundle_reads_text(spark, scratch):
     assert t["pizza_types"].first()["ingredients"] == 'Jalapeño, "hot" Peppers'
     assert sorted(tuple(r) for r in t["order_details"].collect()) == [("1", "1", "cali_ckn_s", "2"), ("2", "1", None, None)]
     assert sales.item_count(t).first()["line_count"] == 1
+
+
+def test_one_pass_answers_match_the_separate_queries(spark):
+    t = tables(spark, DETAILS, ORDERS)
+    for params in [{}, {"count_date": "2015-01-02", "at_time": "00:00:00", "start": "2016-01-01", "end": "2016-01-02"}]:
+        row = sales.batch_answers(t, **params).first()
+        count_date = params.get("count_date", "2015-01-04")
+        at_time = params.get("at_time", "18:27:50")
+        start, end = params.get("start", "2015-01-01"), params.get("end", "2015-01-08")
+        assert row["cali_ckn_lines"] == sales.item_count(t, date=count_date).first()["line_count"]
+        ingredients = sales.ingredients_at(t, time=at_time).collect()
+        assert row["ingredients"] == (ingredients[0]["ingredients"] if ingredients else None)
+        top = sales.top_category(t, start, end).collect()
+        assert (row["top_category"], row["top_category_count"]) == (tuple(top[0]) if top else (None, None))

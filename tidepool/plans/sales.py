@@ -245,29 +245,67 @@ def stage_orders(orders: DataFrame, out_dir: str, quarantine_dir: str) -> None:
     write_parquet(bad, quarantine_dir)
 
 
+def batch_answers(
+    tables: dict[str, DataFrame],
+    pattern: str = "cali_ckn%",
+    count_date: str = "2015-01-04",
+    at_date: str = "2015-01-02",
+    at_time: str = "18:27:50",
+    start: str = "2015-01-01",
+    end: str = "2015-01-08",
+) -> DataFrame:
+    """The three sales answers as one row, from one pass over the order lines.
+
+    The orders are filtered to the union of the three questions' dates before the join, the
+    menu is joined by broadcast (left, so lines of unknown items still count for the first
+    answer), and conditional aggregates per category are combined into ``cali_ckn_lines``,
+    ``ingredients`` (the smallest text at the instant), ``top_category`` and
+    ``top_category_count`` (largest count, ties to the smaller name; null when no line).
+    """
+    on_count_date = F.col("date") == F.lit(count_date)
+    at_instant = (F.col("date") == F.lit(at_date)) & (F.col("time") == F.lit(at_time))
+    in_range = F.col("date").between(F.lit(start), F.lit(end))
+    orders = tables["pizza_orders"].filter(on_count_date | at_instant | in_range).select("order_id", "date", "time")
+    details = tables["order_details"].select("order_id", "pizza_id")
+    dated = details.join(orders, "order_id", "inner").join(menu(tables), "pizza_id", "left")
+    matched = F.col("category").isNotNull()
+    per_category = dated.groupBy("category").agg(
+        F.count_if(on_count_date & F.coalesce(F.col("pizza_id").like(pattern), F.lit(False))).alias("item_lines"),
+        F.min(F.when(at_instant & matched, F.col("ingredients"))).alias("ingredients"),
+        F.count_if(in_range & matched).alias("range_lines"),
+    )
+    best = F.min(
+        F.when(
+            F.col("range_lines") > 0,
+            F.struct((-F.col("range_lines")).alias("neg"), F.col("category").alias("category"), F.col("range_lines").alias("n")),
+        )
+    )
+    combined = per_category.agg(
+        F.coalesce(F.sum("item_lines"), F.lit(0)).cast("bigint").alias("cali_ckn_lines"),
+        F.min("ingredients").alias("ingredients"),
+        best.alias("best"),
+    )
+    return combined.select(
+        "cali_ckn_lines",
+        "ingredients",
+        F.col("best.category").alias("top_category"),
+        F.col("best.n").cast("bigint").alias("top_category_count"),
+    )
+
+
 def batch_job(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """The three sales answers as one row, logged and written as Parquet to ``out_dir``.
 
     Columns: ``cali_ckn_lines``, ``ingredients``, ``top_category``, ``top_category_count``;
     an answer with no row gives nulls. A rerun replaces the output.
     """
-    count_row = item_count(tables).first()
-    ingredient_row = ingredients_at(tables).first()
-    top_row = top_category(tables).first()
-    answer = (
-        int(count_row["line_count"]),
-        ingredient_row["ingredients"] if ingredient_row else None,
-        top_row["category"] if top_row else None,
-        int(top_row["category_count"]) if top_row else None,
-    )
-    log.info("cali_ckn lines on 2015-01-04: %s", answer[0])
-    log.info("ingredients of the pizza ordered on 2015-01-02 at 18:27:50: %s", answer[1])
-    log.info("most sold category from 2015-01-01 to 2015-01-08: %s (%s lines)", answer[2], answer[3])
-    result = spark.createDataFrame(
-        [answer], "cali_ckn_lines bigint, ingredients string, top_category string, top_category_count bigint"
-    )
-    write_parquet(result, out_dir)
-    return spark.read.parquet(out_dir)
+    write_parquet(batch_answers(tables), out_dir)
+    result = spark.read.parquet(out_dir)
+    row = result.first()
+    log.info("cali_ckn lines on 2015-01-04: %s", row["cali_ckn_lines"])
+    log.info("ingredients of the pizza ordered on 2015-01-02 at 18:27:50: %s", row["ingredients"])
+    log.info("most sold category from 2015-01-01 to 2015-01-08: %s (%s lines)", row["top_category"], row["top_category_count"])
+    return result
 
 
 def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
