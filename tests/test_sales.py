@@ -67,9 +67,11 @@ def test_orphan_lines_give_one_row_per_reason(spark):
 
 def test_quarantine_orphans_splits_good_and_rejected(spark, scratch):
     t = tables(spark, DETAILS, ORDERS)
-    sales.quarantine_orphans(t, os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
-    assert spark.read.parquet(os.path.join(scratch, "good")).count() == 7
-    assert spark.read.parquet(os.path.join(scratch, "bad")).count() == 4
+    sales.quarantine_orphans(t, scratch)
+    assert sales.good_lines(spark, scratch).count() == 7
+    assert sales.good_lines(spark, scratch).columns == t["order_details"].columns
+    got = sorted((r["order_details_id"], r["reason"]) for r in sales.rejected_lines(spark, scratch).collect())
+    assert got == sorted((r["order_details_id"], r["reason"]) for r in sales.orphan_lines(t).collect())
 
 
 def test_orders_typed_quarantines_bad_headers(spark, scratch):

@@ -134,14 +134,19 @@ def batch_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None
     return batch_job(spark, series, out_dir)
 
 
-def batch_job_from_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Runs the catalogue job over whole-file JSON documents of series records."""
+def batch_job_from_json(spark: SparkSession, path: str, out_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Runs the catalogue job over whole-file JSON documents of series records.
+
+    The documents are parsed once and staged as Parquet under the shared folder; the three
+    answers then read only the columns they need from the staged copy.
+    """
+    staging_dir = staging_dir or run_dir(spark, "catalog-staged-series")
     try:
-        series = read_json_documents(spark, path, schemas.SERIES, recursive=True)
+        write_parquet(read_json_documents(spark, path, schemas.SERIES, recursive=True), staging_dir)
     except Exception as exc:
         log.error("catalogue job cannot read its input: %s", exc)
         raise
-    return batch_job(spark, series, out_dir)
+    return batch_job(spark, spark.read.schema(schemas.SERIES).parquet(staging_dir), out_dir)
 
 
 BATCH_JOB_SQL = """

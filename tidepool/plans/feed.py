@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import messages as msg
-from tidepool.operators.quality import observe, split_rows
+from tidepool.operators.quality import observe
 from tidepool.operators.relational import latest_copy, top_per_group
 from tidepool.session import logger, run_dir
 from tidepool.sources import topics
@@ -193,25 +193,40 @@ def consume(
     return spark.read.schema(lines.schema).parquet(out_dir)
 
 
-def quarantine(envelopes: DataFrame, good_dir: str, quarantine_dir: str) -> dict:
-    """Writes decoded valid messages to ``good_dir`` and invalid ones, raw, to ``quarantine_dir``.
+def quarantine(envelopes: DataFrame, out_dir: str) -> dict:
+    """Splits messages into decoded valid ones and a quarantine of invalid ones, in one pass.
 
-    Returns both counts, observed during the writes.
+    One table is written under ``out_dir``, partitioned by ``valid``: ``valid=true`` holds the
+    decoded messages, ``valid=false`` the quarantine with the raw bytes unchanged (null stays
+    null); both keep ``msg_offset``, ``part_no`` and ``msg_value``. Returns both counts,
+    observed during the write.
     """
     kinds = classified(envelopes, ["msg_offset", "part_no", "msg_value"])
-    good, bad = split_rows(kinds, F.col("kind") != F.lit(msg.INVALID))
     fields = msg.decoded_fields(F.col("_doc"), F.col("kind"))
-    good = good.select("msg_offset", "kind", *[col.alias(name) for name, col in fields.items()])
-    good, good_seen = observe(good, "feed_valid", {"valid": F.count(F.lit(1))})
-    bad, bad_seen = observe(bad.select("msg_offset", "part_no", "msg_value"), "feed_invalid", {"invalid": F.count(F.lit(1))})
-    write_parquet(good, good_dir)
-    write_parquet(bad, quarantine_dir)
-    counts = {"valid": int(good_seen.get["valid"]), "invalid": int(bad_seen.get["invalid"])}
+    valid = F.col("kind") != F.lit(msg.INVALID)
+    rows = kinds.select(
+        "msg_offset", "part_no", "msg_value", "kind", *[col.alias(name) for name, col in fields.items()], valid.alias("valid")
+    )
+    watched, seen = observe(
+        rows, "feed_quarantine", {"valid": F.count_if(F.col("valid")), "invalid": F.count_if(~F.col("valid"))}
+    )
+    write_parquet(watched, out_dir, partition_by=["valid"])
+    counts = {name: int(value) for name, value in seen.get.items()}
     if counts["invalid"]:
         log.warning("%d messages quarantined as invalid", counts["invalid"])
     return counts
 
 
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine written by ``quarantine``: ``msg_offset, part_no, msg_value``."""
+    return spark.read.parquet(f"{out_dir}/valid=false").select("msg_offset", "part_no", "msg_value")
+
+
+def accepted(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The decoded valid messages written by ``quarantine``."""
+    return spark.read.parquet(f"{out_dir}/valid=true")
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGES)
 
@@ -239,8 +254,8 @@ def fanout_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Splits the recorded messages into good and quarantined folders; returns the quarantine."""
     out_dir = out_dir or run_dir(spark, "feed-quarantine")
-    quarantine(read_messages(spark, folder), f"{out_dir}/good", f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    quarantine(read_messages(spark, folder), out_dir)
+    return quarantined(spark, out_dir)
 
 
 def consumer_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import clock_time_ok, iso_date, utc_timestamp
-from tidepool.operators.quality import one_row_per_reason, split_rows
+from tidepool.operators.quality import one_row_per_reason, reasons, split_rows
 from tidepool.operators.relational import broadcast_if_small, first_in_order, top_per_group
 from tidepool.session import logger, run_dir
 from tidepool.sources.files import read_csv_bundle, write_parquet
@@ -190,16 +190,29 @@ SELECT order_details_id, order_id, pizza_id, 'no_quantity' FROM order_details WH
 """
 
 
-def quarantine_orphans(tables: dict[str, DataFrame], good_dir: str, quarantine_dir: str) -> None:
-    """Writes lines that pass every check to ``good_dir`` and the rejected ones, with reasons,
-    to ``quarantine_dir``."""
+def quarantine_orphans(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Writes every order line once, with the checks it fails, partitioned by ``rejected``.
+
+    ``rejected=false`` holds the lines that pass every check (the good lines, original
+    columns); ``rejected=true`` the quarantine, whose ``reasons`` array names each failed check.
+    One pass over the lines writes both.
+    """
     flagged, checks = orphan_checks(tables)
-    failed = F.lit(False)
-    for test in checks.values():
-        failed = failed | F.coalesce(test, F.lit(False))
-    good, _ = split_rows(flagged, ~failed)
-    write_parquet(good.select(*tables["order_details"].columns), good_dir)
-    write_parquet(one_row_per_reason(flagged, checks, ["order_details_id", "order_id", "pizza_id"]), quarantine_dir)
+    columns = tables["order_details"].columns
+    with_reasons = flagged.select(*columns, reasons(checks).alias("reasons"))
+    marked = with_reasons.withColumn("rejected", F.size("reasons") > 0)
+    write_parquet(marked, out_dir, partition_by=["rejected"])
+
+
+def good_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Order lines that passed every check, from ``quarantine_orphans``."""
+    return spark.read.parquet(f"{out_dir}/rejected=false").drop("reasons")
+
+
+def rejected_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine from ``quarantine_orphans``, one row per line and failed check."""
+    quarantine = spark.read.parquet(f"{out_dir}/rejected=true")
+    return quarantine.select("order_details_id", "order_id", "pizza_id", F.explode("reasons").alias("reason"))
 
 
 def orders_typed(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
