@@ -70,6 +70,7 @@ CASES = {
     "canceled_by_airport": (writing(flights.canceled_by_airport_from_tables, "t-by-airport"), flights.CANCELED_BY_AIRPORT_SQL),
     "current_status": (writing(flights.current_status_from_tables, "t-current"), flights.CURRENT_STATUS_SQL),
     "ingest": (writing(flights.ingest_from_tables, "t-ingest"), flights.INGEST_SQL),
+    "arrival_delays": (flights.arrival_delays_from_tables, flights.ARRIVAL_DELAYS_SQL),
 }
 
 

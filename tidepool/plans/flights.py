@@ -306,6 +306,20 @@ def ingest_from_tables(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.schema(schemas.FLIGHT_EVENTS).parquet(f"{out_dir}/landed").select(*EVENT_COLUMNS)
 
 
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Events per whole minute of arrival delay (``ingest_time`` minus ``event_time``).
+
+    Shows how late events really arrive, which is what a watermark delay should be chosen from.
+    Negative delays (clock skew) are kept as they are.
+    """
+    delay = F.floor((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(60_000_000))
+    return events.groupBy(delay.cast("bigint").alias("delay_minutes")).agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def arrival_delays_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return arrival_delays(read_events(spark, folder))
+
+
 # --- DuckDB statements of the final results ----------------------------------------------
 
 CANCELED_SQL = "SELECT * FROM flight_events WHERE status = 'canceled'"
@@ -349,3 +363,9 @@ QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY event_time DESC, even
 """
 
 INGEST_SQL = "SELECT * FROM flight_events"
+
+ARRIVAL_DELAYS_SQL = """
+SELECT CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 60000000.0) AS BIGINT) AS delay_minutes,
+       count(*) AS event_count
+FROM flight_events GROUP BY 1
+"""
