@@ -60,3 +60,11 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark):
 def test_stream_join_to_airports_keeps_no_state(spark):
     stream = flights.airport_enrich(flights.event_stream(spark, tables_dir("sf0.001")), flights.read_airports(spark, tables_dir("sf0.001")))
     assert stream.isStreaming
+
+
+def test_late_tolerant_streams_watermark_arrival_time(spark):
+    events = flights.event_stream(spark, tables_dir("sf0.001"))
+    for partials in (flights.sliding_count_partials(events), flights.landed_partials(events), flights.current_status_partials(events)):
+        text = plan_text(partials)
+        assert "EventTimeWatermark" in text and "ingest_time" in text
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
