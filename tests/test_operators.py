@@ -55,3 +55,28 @@ def test_streaming_publish_and_console(spark, scratch):
     topics.publish_stream(stream, topic, os.path.join(scratch, "checkpoint"))
     assert topics.read_all(spark, topic).count() == 2
     runner.run_console(topics.subscribe(spark, topic), os.path.join(scratch, "console"))
+
+
+def test_typed_csv_and_json_lines_readers(spark, scratch):
+    from tidepool.sources.files import read_csv_typed, read_json_lines
+
+    # Made-up rows for the test.
+    csv_path = os.path.join(scratch, "t.csv")
+    with open(csv_path, "w", encoding="utf-8") as fh:
+        fh.write('id,name\n1,"Smith, ""Jo"""\n2,\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    assert sorted(tuple(r) for r in read_csv_typed(spark, csv_path, schema).collect()) == [(1, 'Smith, "Jo"'), (2, None)]
+    json_path = os.path.join(scratch, "t.jsonl")
+    with open(json_path, "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1, "name": "a"}\n{"id": 2}\n')
+    assert sorted(tuple(r) for r in read_json_lines(spark, json_path, schema).collect()) == [(1, "a"), (2, None)]
+
+
+def test_pluck_takes_one_field_of_every_element(spark):
+    from pyspark.sql import Row
+
+    from tidepool.operators.nested import explode_values, pluck
+
+    df = spark.createDataFrame([Row(xs=[Row(a=1, b="x"), Row(a=2, b=None)]), Row(xs=None)])
+    assert [r[0] for r in df.select(pluck(F.col("xs"), "b")).collect()] == [["x", None], None]
+    assert sorted(r["b"] or "" for r in explode_values(df, F.col("xs"), "x").select("x.b").collect()) == ["", "x"]
