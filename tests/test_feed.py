@@ -62,11 +62,12 @@ def test_display_lines_and_quarantine(spark, scratch):
     assert lines[2] == "Received comment for post a: None"
     assert lines[3] == "Received post: ID=a, Title=None, Upvote=None"
     assert lines[6] == "Invalid message at offset 6"
-    counts = feed.quarantine(envelopes(spark, MESSAGES), scratch)
+    out = os.path.join(scratch, "split")
+    counts = feed.quarantine(envelopes(spark, MESSAGES), out)
     assert counts == {"valid": 4, "invalid": 9}
-    raw = {r["msg_offset"]: r["msg_value"] for r in feed.quarantined(spark, scratch).collect()}
+    raw = {r["msg_offset"]: r["msg_value"] for r in feed.quarantined(spark, out).collect()}
     assert raw[9] == bytearray(b"\xff\xfe{}") and raw[7] is None and len(raw) == 9
-    good = feed.accepted(spark, scratch)
+    good = feed.accepted(spark, out)
     assert sorted(r["msg_offset"] for r in good.collect()) == [0, 1, 2, 3]
     assert {r["kind"] for r in good.collect()} == {"post", "comment"}
 

@@ -80,3 +80,17 @@ def test_pluck_takes_one_field_of_every_element(spark):
     df = spark.createDataFrame([Row(xs=[Row(a=1, b="x"), Row(a=2, b=None)]), Row(xs=None)])
     assert [r[0] for r in df.select(pluck(F.col("xs"), "b")).collect()] == [["x", None], None]
     assert sorted(r["b"] or "" for r in explode_values(df, F.col("xs"), "x").select("x.b").collect()) == ["", "x"]
+
+
+def test_writes_never_replace_an_existing_folder_unless_asked(spark, scratch):
+    import pytest
+
+    from tidepool.sources.files import write_parquet
+
+    target = os.path.join(scratch, "out")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_parquet(df, target)
+    with pytest.raises(Exception):
+        write_parquet(df, target)
+    write_parquet(df.union(df), target, mode="overwrite")
+    assert spark.read.parquet(target).count() == 2

@@ -67,10 +67,11 @@ def test_orphan_lines_give_one_row_per_reason(spark):
 
 def test_quarantine_orphans_splits_good_and_rejected(spark, scratch):
     t = tables(spark, DETAILS, ORDERS)
-    sales.quarantine_orphans(t, scratch)
-    assert sales.good_lines(spark, scratch).count() == 7
-    assert sales.good_lines(spark, scratch).columns == t["order_details"].columns
-    got = sorted((r["order_details_id"], r["reason"]) for r in sales.rejected_lines(spark, scratch).collect())
+    out = os.path.join(scratch, "lines")
+    sales.quarantine_orphans(t, out)
+    assert sales.good_lines(spark, out).count() == 7
+    assert sales.good_lines(spark, out).columns == t["order_details"].columns
+    got = sorted((r["order_details_id"], r["reason"]) for r in sales.rejected_lines(spark, out).collect())
     assert got == sorted((r["order_details_id"], r["reason"]) for r in sales.orphan_lines(t).collect())
 
 

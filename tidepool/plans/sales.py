@@ -312,7 +312,7 @@ def batch_job(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -
     Columns: ``cali_ckn_lines``, ``ingredients``, ``top_category``, ``top_category_count``;
     an answer with no row gives nulls. A rerun replaces the output.
     """
-    write_parquet(batch_answers(tables), out_dir)
+    write_parquet(batch_answers(tables), out_dir, mode="overwrite")
     result = spark.read.parquet(out_dir)
     row = result.first()
     log.info("cali_ckn lines on 2015-01-04: %s", row["cali_ckn_lines"])

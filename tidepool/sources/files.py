@@ -72,8 +72,12 @@ def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool
     return reader.text(path, lineSep="\n")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Writes ``df`` as Parquet; ``overwrite`` replaces earlier output instead of adding to it."""
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Writes ``df`` as Parquet to a new folder.
+
+    By default an existing ``path`` is an error, so nothing already there is ever deleted;
+    jobs whose output is meant to be replaced on every run pass ``mode="overwrite"``.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -92,14 +92,15 @@ def run_changelog(
 ) -> StreamingQuery:
     """Runs an aggregating stream in update mode, keeping every micro-batch's changed rows.
 
-    Each micro-batch's rows are written to ``<log_dir>/changelog_batch=<id>``; a replayed batch
-    overwrites its own folder, so the log is exactly-once. ``latest_rows`` turns the log into
+    Each micro-batch's rows are written to ``<log_dir>/changelog_batch=<id>``; a batch replayed
+    after a failure replaces the folder its own earlier attempt wrote, so the log is
+    exactly-once. Nothing else under ``log_dir`` is touched. ``latest_rows`` turns the log into
     the current result. Update mode emits open windows too, so the result is complete
     whenever the query stops, and the watermark still evicts state that can no longer change.
     """
     spark = stream.sparkSession
     empty = spark.createDataFrame([], stream.schema).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
-    empty.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COLUMN}=-1")
+    empty.write.mode("ignore").parquet(f"{log_dir}/{BATCH_COLUMN}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COLUMN}={batch_id}")
