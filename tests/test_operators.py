@@ -94,3 +94,16 @@ def test_writes_never_replace_an_existing_folder_unless_asked(spark, scratch):
         write_parquet(df, target)
     write_parquet(df.union(df), target, mode="overwrite")
     assert spark.read.parquet(target).count() == 2
+
+
+def test_checked_csv_read_rejects_lines_that_do_not_fit(spark, scratch):
+    from tidepool.sources.files import read_csv_checked
+
+    # Made-up lines for the test, two of them deliberately malformed.
+    path = os.path.join(scratch, "orders.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("order_id,quantity\n1,2\nx,3\n4,\n5,6,7\n")
+    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("quantity", T.IntegerType())])
+    good, rejected = read_csv_checked(spark, path, schema)
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 2), (4, None)]
+    assert sorted(r["raw_line"] for r in rejected.collect()) == ["5,6,7", "x,3"]

@@ -30,6 +30,31 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: T.StructT
     return spark.read.csv(path, header=True, schema=schema, escape='"', mode="PERMISSIVE")
 
 
+def read_csv_checked(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, encoding: str = "UTF-8"
+) -> tuple[DataFrame, DataFrame]:
+    """Header CSV read with a fixed schema; returns (rows that fit, rejected raw lines).
+
+    Parsing is permissive, so a malformed line never stops the read: it lands in the rejected
+    frame with whatever fields did parse and its raw text (``raw_line``), ready to be written to
+    a quarantine.
+    """
+    corrupt = "_corrupt_record"
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
+    df = spark.read.csv(
+        path,
+        header=True,
+        schema=with_corrupt,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=corrupt,
+        escape='"',
+        encoding=java_charset(encoding),
+    )
+    good = df.filter(df[corrupt].isNull()).select(*[f.name for f in schema.fields])
+    rejected = df.filter(df[corrupt].isNotNull()).select(*[f.name for f in schema.fields], df[corrupt].alias("raw_line"))
+    return good, rejected
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str], encoding: str = "iso-8859-1") -> DataFrame:
     """Header CSV with every column as text, decoded from ``encoding`` (Latin-1 by default).
 
