@@ -2,6 +2,7 @@
 and results do not depend on how the input is partitioned."""
 
 import datetime
+import json
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidepool import schemas
-from tidepool.plans import flights, words
+from tidepool.plans import feed, flights, words
 
 # Characters the random lines are built from: every whitespace kind Java's \s knows, a no-break
 # space, letters in both cases (including the ones the patterns look for) and punctuation.
@@ -69,3 +70,55 @@ def test_results_do_not_depend_on_partitioning(spark):
             words.prefix_count(tokens).first()[0],
         ))
     assert results[0] == results[1] == results[2]
+
+
+# Values a message field may hold; made-up payloads for the test.
+json_values = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**62), max_value=2**62),
+    st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=8),
+    st.lists(st.integers(), max_size=2),
+)
+messages_strategy = st.lists(
+    st.one_of(
+        st.dictionaries(st.sampled_from(["id", "title", "upvote", "comment", "extra"]), json_values, max_size=5).map(
+            lambda d: json.dumps(d, ensure_ascii=False).encode("utf-8")
+        ),
+        st.binary(max_size=12),
+        st.none(),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+def python_route(value):
+    """The routing rules, written directly in Python."""
+    try:
+        doc = json.loads(value.decode("utf-8"))
+    except Exception:
+        return ("invalid", None, None, None, None)
+    if not isinstance(doc, dict):
+        return ("invalid", None, None, None, None)
+
+    def text(key):
+        return doc[key] is None or isinstance(doc[key], str)
+
+    if "id" in doc and "comment" in doc:
+        return ("comment", doc["id"], None, None, doc["comment"]) if text("id") and text("comment") else ("invalid", None, None, None, None)
+    if "id" in doc and "title" in doc and "upvote" in doc:
+        up = doc["upvote"]
+        ok = text("id") and text("title") and (up is None or (isinstance(up, int) and not isinstance(up, bool)))
+        return ("post", doc["id"], doc["title"], up, None) if ok else ("invalid", None, None, None, None)
+    return ("invalid", None, None, None, None)
+
+
+@SETTINGS
+@given(values=messages_strategy)
+def test_routing_matches_the_rules(spark, values):
+    rows = [("t", 0, i, datetime.datetime(2024, 4, 1), None, v) for i, v in enumerate(values)]
+    envelopes = spark.createDataFrame(
+        rows, "topic string, part_no int, msg_offset bigint, publish_time timestamp, msg_key binary, msg_value binary"
+    )
+    got = {r["msg_offset"]: (r["kind"], r["id"], r["title"], r["upvote"], r["comment"]) for r in feed.route(envelopes).collect()}
+    expected = {i: (python_route(v) if v is not None else ("invalid", None, None, None, None)) for i, v in enumerate(values)}
+    assert got == expected
