@@ -122,3 +122,46 @@ def test_routing_matches_the_rules(spark, values):
     got = {r["msg_offset"]: (r["kind"], r["id"], r["title"], r["upvote"], r["comment"]) for r in feed.route(envelopes).collect()}
     expected = {i: (python_route(v) if v is not None else ("invalid", None, None, None, None)) for i, v in enumerate(values)}
     assert got == expected
+
+
+date_texts = st.one_of(
+    st.builds(lambda y, m, d, pm, pd: f"{y:04d}-{m:0{pm}d}-{d:0{pd}d}",
+              st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(1, 2), st.integers(1, 2)),
+    st.text(alphabet="0123456789-/ an", max_size=11),
+)
+
+
+def python_lenient_date(text):
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    year, month, day = (int(p) for p in text.split("-"))
+    try:
+        return datetime.date(year, month, day)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(texts=st.lists(date_texts, min_size=1, max_size=30))
+def test_lenient_dates_match_python(spark, texts):
+    from tidepool.functions.dates import lenient_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(lenient_date(F.col("t"))).collect()]
+    assert got == [python_lenient_date(t) for t in texts]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5), st.integers(0, 1000)), min_size=1, max_size=40),
+       k=st.integers(1, 4))
+def test_top_per_group_matches_sorting(spark, rows, k):
+    from tidepool.operators.relational import top_per_group
+
+    rows = [(g, v, i) for i, (g, v, _) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "g string, v bigint, i bigint")
+    got = sorted((r["g"] or "", r["rank"], r["i"]) for r in top_per_group(df, ["g"], [F.desc("v"), F.asc("i")], k).collect())
+    expected = []
+    for group in {g for g, _, _ in rows}:
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[1], r[2]))[:k]
+        expected += [(group or "", rank, r[2]) for rank, r in enumerate(members, start=1)]
+    assert got == sorted(expected)
