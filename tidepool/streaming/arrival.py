@@ -85,12 +85,11 @@ def _with_end(df: DataFrame, size: str, names: list[str]) -> DataFrame:
 def merge_pane_keys(partials: DataFrame, size: str, slide: str | None, distinct_name: str) -> DataFrame:
     """Final windows from ``pane_key_partials``: all rows and distinct non-null keys per window.
 
-    Partials are first summed per (pane, key), then spread over their windows and counted per
-    window; every stage aggregates partially before its shuffle, so a busy window never gathers
-    its keys in one task.
+    Partials are spread over the windows containing their pane, summed per (window, key) and
+    counted per window; both aggregations are partial before their shuffle, so a busy window
+    never gathers its keys in one task.
     """
-    per_pane = partials.groupBy("pane_start", "key").agg(F.sum("rows").alias("rows"))
-    spread = _windows_of_panes(per_pane, size, slide or size, ["key", "rows"])
+    spread = _windows_of_panes(partials, size, slide or size, ["key", "rows"])
     per_key = spread.groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
     per_window = per_key.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("event_count"), F.count("key").cast("bigint").alias(distinct_name)
