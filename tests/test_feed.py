@@ -130,3 +130,11 @@ def test_consumer_can_show_lines_as_they_arrive(spark, scratch):
     topic = topics.Topic(name="post-feed", folder=folder)
     lines = feed.consume(spark, topic, os.path.join(scratch, "lines"), os.path.join(scratch, "checkpoint"), show=True)
     assert lines.count() == len(MESSAGES)
+
+
+def test_keyed_publishing_uses_the_post_id(spark, scratch):
+    df = posts(spark, [post("p1", "programming", 1), post("p2", "programming", 2)])
+    topic = topics.Topic(name="post-feed", folder=os.path.join(scratch, "topic"))
+    feed.publish_latest(df, topic, keyed=True)
+    keys = sorted(bytes(r["msg_key"]).decode("utf-8") for r in topics.read_all(spark, topic).collect())
+    assert keys == ["p1", "p1", "p2", "p2"]

@@ -72,3 +72,11 @@ def test_job_from_text_files(spark, scratch):
     assert tuple(row) == (2, 1)
     numbered = words.read_text_source(spark, path)
     assert numbered.select("line_no").distinct().count() == 3
+
+
+def test_tokenize_can_drop_empty_tokens(spark):
+    from tidepool.operators.text import tokenize
+
+    df = lines(spark, [" a  b ", ""])
+    got = [(r["line_no"], r["pos"], r["word"]) for r in tokenize(df, drop_empty=True).orderBy("line_no", "pos").collect()]
+    assert got == [(0, 1, "a"), (0, 2, "b")]

@@ -99,13 +99,20 @@ def producer_messages(posts: DataFrame, community: str = "programming", n: int =
     return messages.select(seq.alias("seq"), "id", "kind", "msg_value")
 
 
-def publish_latest(posts: DataFrame, topic: topics.Topic, community: str = "programming", n: int = 10) -> DataFrame:
-    """Publishes the producer's messages, unkeyed, and returns them.
+def publish_latest(
+    posts: DataFrame, topic: topics.Topic, community: str = "programming", n: int = 10, keyed: bool = False
+) -> DataFrame:
+    """Publishes the producer's messages and returns them.
 
-    The write returns only after every task has flushed its messages.
+    Messages are unkeyed by default; with ``keyed`` the post id is the key, so a post and its
+    comment land in the same partition and keep their order there. The write returns only
+    after every task has flushed its messages.
     """
     messages = producer_messages(posts, community, n)
-    topics.publish(messages.select("seq", "msg_value"), topic, seq=F.col("seq"))
+    payload = messages.select("seq", "msg_value")
+    if keyed:
+        payload = messages.select("seq", F.encode(F.col("id"), "UTF-8").alias("msg_key"), "msg_value")
+    topics.publish(payload, topic, seq=F.col("seq"))
     log.info("published the newest %d posts of %s to %s", n, community, topic.name)
     return messages
 
