@@ -157,9 +157,6 @@ def route(envelopes: DataFrame) -> DataFrame:
     return kinds.select("msg_offset", "kind", *[col.alias(name) for name, col in fields.items()])
 
 
-ROUTED_COLUMNS = ["msg_offset", "kind", "id", "title", "upvote", "comment"]
-
-
 def comments(envelopes: DataFrame) -> DataFrame:
     """Only the comment messages: ``msg_offset, id, comment``."""
     return route(envelopes).filter(F.col("kind") == F.lit(msg.COMMENT)).select("msg_offset", "id", "comment")

@@ -113,7 +113,13 @@ def landed_per_minute(
 
 
 def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark: str = WATERMARK) -> DataFrame:
-    """Each flight's ``scheduled`` event paired with its ``active`` events up to ``within`` later."""
+    """Each flight's ``scheduled`` event paired with its ``active`` events up to ``within`` later.
+
+    On a stream the join keeps each side's rows until the event-time watermark passes their
+    time bound, so a row arriving later than the watermark delay can miss its partner; running
+    the same function over the landed events (``ingest``) in batch pairs every row. On a batch
+    it is an equi-join on the flight plus a time-range filter, never a Cartesian product.
+    """
     scheduled = with_status(events, "scheduled").select(
         F.col("flight_id").alias("s_flight"),
         F.col("event_id").alias("scheduled_event_id"),
