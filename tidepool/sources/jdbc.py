@@ -74,19 +74,39 @@ def read_table(
 
 
 def replace_table(
-    df: DataFrame, db: Database, table: str, column_types: str | None = None, batch_size: int = 10_000
+    df: DataFrame,
+    db: Database,
+    table: str,
+    column_types: str | None = None,
+    batch_size: int = 10_000,
+    max_connections: int = 16,
 ) -> None:
     """Fully refreshes a table with ``df``'s rows.
 
     An existing table is truncated, so its definition (primary key, column types) is kept; a
-    missing one is created with ``column_types``. Each partition commits on its own.
+    missing one is created with ``column_types``. At most ``max_connections`` tasks write at
+    once (Spark coalesces down to that many partitions), so a large cluster cannot flood the
+    database with connections. Each partition commits on its own.
     """
-    writer = df.write.mode("overwrite").option("truncate", "true").option("batchsize", str(batch_size))
+    writer = (
+        df.write.mode("overwrite")
+        .option("truncate", "true")
+        .option("batchsize", str(batch_size))
+        .option("numPartitions", str(max_connections))
+    )
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(db.url, table, properties=db.properties())
 
 
-def append_table(df: DataFrame, db: Database, table: str, batch_size: int = 10_000) -> None:
-    """Appends ``df`` to an existing table in batched inserts, keeping the table's definition."""
-    df.write.mode("append").option("batchsize", str(batch_size)).jdbc(db.url, table, properties=db.properties())
+def append_table(df: DataFrame, db: Database, table: str, batch_size: int = 10_000, max_connections: int = 16) -> None:
+    """Appends ``df`` to an existing table in batched inserts, keeping the table's definition.
+
+    At most ``max_connections`` tasks insert at once.
+    """
+    (
+        df.write.mode("append")
+        .option("batchsize", str(batch_size))
+        .option("numPartitions", str(max_connections))
+        .jdbc(db.url, table, properties=db.properties())
+    )
