@@ -45,6 +45,26 @@ def folder_stream(
     return reader.load(path)
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
+    """Starts a query with ``state_partitions`` shuffle (and state store) partitions.
+
+    A new checkpoint records the partition count of its stateful operators, and restarts keep
+    it. By default the count is the session's setting capped at the cluster's parallelism:
+    more state partitions than cores only add state files to write on every micro-batch. The
+    session setting is changed only while the query starts.
+    """
+    current = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    wanted = state_partitions or min(current, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(current))
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -66,6 +86,7 @@ def run_append(
     available_now: bool = True,
     interval: str = "10 seconds",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends every row of ``stream`` to a Parquet folder, exactly once across restarts.
 
@@ -77,7 +98,7 @@ def run_append(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    query = _trigger(writer, available_now, interval).start(out_dir)
+    query = _start(_trigger(writer, available_now, interval), stream.sparkSession, state_partitions, out_dir)
     return _finish(query, available_now)
 
 
@@ -89,6 +110,7 @@ def run_changelog(
     interval: str = "10 seconds",
     name: str | None = None,
     show: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Runs an aggregating stream in update mode, keeping every micro-batch's changed rows.
 
@@ -110,7 +132,7 @@ def run_changelog(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
-    query = _trigger(writer, available_now, interval).start()
+    query = _start(_trigger(writer, available_now, interval), spark, state_partitions)
     return _finish(query, available_now)
 
 
