@@ -296,13 +296,16 @@ def current_status_from_tables(spark: SparkSession, folder: str, out_dir: str |
     return merge_current_status(_drain_partials(spark, current_status_partials(event_stream(spark, folder)), out_dir))
 
 
-def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, group_by_date: bool = True):
     """Lands every event in a Parquet folder partitioned by departure date, exactly once.
 
     Repeated and late events are kept. Restarting on the same checkpoint neither repeats nor
-    loses a row.
+    loses a row. With ``group_by_date`` each micro-batch is shuffled by departure date first, so
+    a batch writes one file per date instead of one per task and date (no small-file pile-up on
+    a large cluster); a batch's work per date stays bounded by the batch size.
     """
-    return runner.run_append(stream, out_dir, checkpoint, partition_by=["departure_date"], available_now=available_now)
+    rows = stream.repartition(F.col("departure_date")) if group_by_date else stream
+    return runner.run_append(rows, out_dir, checkpoint, partition_by=["departure_date"], available_now=available_now)
 
 
 def ingest_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
