@@ -83,6 +83,7 @@ def test_header_csv_with_inferred_types(spark, scratch):
         fh.write("Asthma,Yes,No,Yes,Yes,30,Male,Low,Normal,Positive\n")
         fh.write("Asthma,,No,Yes,No,,Female,High,High,Negative\n")
     df = cohort.read_patients_csv(spark, path)
+    assert df.columns == [f.name for f in schemas.PATIENTS.fields]
     types = dict(df.dtypes)
     assert types["age"] == "int" and types["fever"] == "string"
     assert cohort.asthma_count(df).first()["patient_count"] == 1

@@ -24,10 +24,21 @@ def read_patients(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PATIENTS)
 
 
+# Header names of the published patient dataset that differ from the column names used here.
+HEADER_ALIASES = {"outcome_variable": "outcome"}
+
+
+def column_name(header: str) -> str:
+    """A CSV header as a column name: trimmed, lower case, spaces as underscores."""
+    name = "_".join(header.strip().lower().split())
+    return HEADER_ALIASES.get(name, name)
+
+
 def read_patients_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """A header CSV of patient records with inferred types; column names are lower-cased."""
+    """A header CSV of patient records with inferred types, headers turned into column names
+    (``Difficulty Breathing`` becomes ``difficulty_breathing``)."""
     df = read_csv_inferred(spark, path)
-    return df.toDF(*[c.lower() for c in df.columns])
+    return df.toDF(*[column_name(c) for c in df.columns])
 
 
 def _matches(**values) -> Column:
