@@ -123,3 +123,18 @@ def test_one_pass_answers_match_the_separate_queries(spark):
         assert row["ingredients"] == (ingredients[0]["ingredients"] if ingredients else None)
         top = sales.top_category(t, start, end).collect()
         assert (row["top_category"], row["top_category_count"]) == (tuple(top[0]) if top else (None, None))
+
+
+def test_csv_bundle_with_dataset_file_names(spark, scratch):
+    files = {
+        "order_details.csv": "order_details_id,order_id,pizza_id,quantity\n1,1,cali_ckn_s,1\n",
+        "orders.csv": "order_id,date,time\n1,2015-01-04,12:00:00\n",
+        "pizzas.csv": "pizza_id,pizza_type_id,size,price\ncali_ckn_s,cali_ckn,S,12.75\n",
+        "pizza_types.csv": "pizza_type_id,name,category,ingredients\ncali_ckn,Cali,Chicken,Chicken\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(text.encode("iso-8859-1"))
+    t = sales.read_sales_csv(spark, scratch, files=sales.DATASET_FILES)
+    assert sales.item_count(t).first()["line_count"] == 1
+    assert tuple(sales.top_category(t, "2015-01-04", "2015-01-04").first()) == ("Chicken", 1)

@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv", help="folder holding order_details, pizza_orders, pizzas, pizza_types CSV")
     source.add_argument("--tables", help="folder holding the four Parquet tables")
     sales.add_argument("--encoding", default="iso-8859-1")
+    sales.add_argument("--dataset-layout", action="store_true", help="CSV files named as in the published dataset")
     sales.add_argument("--out", required=True)
 
     words = jobs.add_parser("words", help="words: pattern counts and the rewrite of words ending in s")
@@ -80,7 +81,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             else catalog.batch_job_from_tables(spark, args.tables, args.out)
         )
     elif args.job == "sales":
-        tables = sales.read_sales_csv(spark, args.csv, args.encoding) if args.csv else sales.read_sales_as_text(spark, args.tables)
+        files = sales.DATASET_FILES if args.dataset_layout else None
+        tables = (
+            sales.read_sales_csv(spark, args.csv, args.encoding, files) if args.csv else sales.read_sales_as_text(spark, args.tables)
+        )
         result = sales.batch_job(spark, tables, args.out)
     elif args.job == "words":
         result = (

@@ -39,9 +39,24 @@ def read_sales_as_text(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     return {name: df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]) for name, df in tables.items()}
 
 
-def read_sales_csv(spark: SparkSession, folder: str, encoding: str = "iso-8859-1") -> dict[str, DataFrame]:
-    """The four sales tables from header CSV files (Latin-1), every column as text."""
-    return read_csv_bundle(spark, folder, TABLES, encoding)
+# File names of the published pizza sales dataset, by table.
+DATASET_FILES = {
+    "order_details": "order_details.csv",
+    "pizza_orders": "orders.csv",
+    "pizzas": "pizzas.csv",
+    "pizza_types": "pizza_types.csv",
+}
+
+
+def read_sales_csv(
+    spark: SparkSession, folder: str, encoding: str = "iso-8859-1", files: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The four sales tables from header CSV files (Latin-1), every column as text.
+
+    By default each table is ``<folder>/<table name>``; pass ``files=DATASET_FILES`` for a
+    folder laid out like the published dataset.
+    """
+    return read_csv_bundle(spark, folder, TABLES, encoding, files)
 
 
 def menu(tables: dict[str, DataFrame]) -> DataFrame:

@@ -66,11 +66,20 @@ def read_csv_text(spark: SparkSession, path: str | list[str], encoding: str = "i
 
 
 def read_csv_bundle(
-    spark: SparkSession, folder: str, names: list[str], encoding: str = "iso-8859-1"
+    spark: SparkSession,
+    folder: str,
+    names: list[str],
+    encoding: str = "iso-8859-1",
+    files: dict[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Related CSV tables, ``<folder>/<name>`` each (a file or a folder of parts), as one named set."""
+    """Related CSV tables as one named set.
+
+    Each table is ``<folder>/<name>`` (a file or a folder of parts) unless ``files`` maps its
+    name to another path under ``folder``, such as ``{"pizza_orders": "orders.csv"}``.
+    """
     base = folder.rstrip("/")
-    return {name: read_csv_text(spark, f"{base}/{name}", encoding) for name in names}
+    files = files or {}
+    return {name: read_csv_text(spark, f"{base}/{files.get(name, name)}", encoding) for name in names}
 
 
 def read_json_documents(
