@@ -47,6 +47,7 @@ CASES = {
     "sales_batch_job": (writing(sales.batch_job_from_tables, "t-sales"), sales.BATCH_JOB_SQL),
     "hourly_lines": (sales.hourly_lines_from_tables, sales.HOURLY_LINES_SQL),
     "category_revenue": (sales.category_revenue_from_tables, sales.CATEGORY_REVENUE_SQL),
+    "pizzas_per_order": (sales.pizzas_per_order_from_tables, sales.PIZZAS_PER_ORDER_SQL),
     "community_activity": (feed.community_activity_from_tables, feed.COMMUNITY_ACTIVITY_SQL),
     "tokenize": (words.tokenize_from_tables, words.TOKENS_SQL),
     "prefix_count": (words.prefix_count_from_tables, words.PREFIX_COUNT_SQL),

@@ -446,3 +446,34 @@ def hourly_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return category_revenue(read_sales(spark, folder))
+
+
+def pizzas_per_order(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many orders have each number of lines and pizzas (orders with no line count as 0).
+
+    Lines are first reduced to one row per order (partial aggregation, so an order with very
+    many lines costs one row per partition), then joined to the distinct existing orders; both
+    sides are keyed by ``order_id``, so the join needs no further shuffle of the lines.
+    """
+    per_order = tables["order_details"].groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("pizzas")
+    )
+    orders = tables["pizza_orders"].select("order_id").distinct()
+    joined = orders.join(per_order, "order_id", "left")
+    return joined.groupBy(
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines_per_order"),
+        F.coalesce(F.col("pizzas"), F.lit(0)).cast("bigint").alias("pizzas_per_order"),
+    ).agg(F.count(F.lit(1)).alias("order_count"))
+
+
+PIZZAS_PER_ORDER_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM pizza_orders),
+l AS (SELECT order_id, count(*) AS n, coalesce(sum(quantity), 0) AS q FROM order_details GROUP BY order_id)
+SELECT CAST(coalesce(l.n, 0) AS BIGINT) AS lines_per_order, CAST(coalesce(l.q, 0) AS BIGINT) AS pizzas_per_order,
+       count(*) AS order_count
+FROM o LEFT JOIN l ON o.order_id = l.order_id GROUP BY 1, 2
+"""
+
+
+def pizzas_per_order_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return pizzas_per_order(read_sales(spark, folder))
