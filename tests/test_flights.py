@@ -156,3 +156,14 @@ def test_partials_merge_to_the_single_pass_result(spark):
     for merged, single in pairs:
         assert merged.columns == single.columns
         assert merged.exceptAll(single).count() == 0 and single.exceptAll(merged).count() == 0
+
+
+def test_lifecycle_checks_name_each_problem(spark):
+    df = events(spark, [
+        (1, "10:00:00", "scheduled"), (1, "10:30:00", " Active"), (1, "11:00:00", "LANDED"),
+        (2, "09:00:00", "active"), (2, "10:00:00", "scheduled"),
+        (3, "10:00:00", "scheduled"), (3, "10:10:00", "canceled"), (3, "10:20:00", "active"),
+        (4, "10:00:00", "scheduled"), (4, "10:05:00", None),
+    ])
+    got = {r["flight_id"]: r["problems"] for r in flights.lifecycle_checks(df).collect()}
+    assert got == {2: "scheduled_not_first", 3: "canceled_and_flown,event_after_end", 4: "unknown_status"}

@@ -72,6 +72,7 @@ CASES = {
     "current_status": (writing(flights.current_status_from_tables, "t-current"), flights.CURRENT_STATUS_SQL),
     "ingest": (writing(flights.ingest_from_tables, "t-ingest"), flights.INGEST_SQL),
     "arrival_delays": (flights.arrival_delays_from_tables, flights.ARRIVAL_DELAYS_SQL),
+    "lifecycle_checks": (flights.lifecycle_checks_from_tables, flights.LIFECYCLE_CHECKS_SQL),
 }
 
 

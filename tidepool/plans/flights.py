@@ -315,6 +315,52 @@ def ingest_from_tables(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.schema(schemas.FLIGHT_EVENTS).parquet(f"{out_dir}/landed").select(*EVENT_COLUMNS)
 
 
+# Lifecycle of a flight's statuses: one scheduled event first, then either canceled, or active
+# events possibly ending in landed or diverted.
+LIFECYCLE_STATUSES = ("scheduled", "active", "canceled", "landed", "diverted")
+
+
+def lifecycle_checks(events: DataFrame) -> DataFrame:
+    """Flights whose events break the status lifecycle, with the problems found.
+
+    Statuses are compared trimmed and lower-cased (``' Active'`` is ``active``). Problems:
+    ``no_scheduled``; ``scheduled_not_first`` (an event precedes the first scheduled one);
+    ``canceled_and_flown`` (canceled plus active, landed or diverted); ``event_after_end`` (a
+    scheduled or active event after the first canceled, landed or diverted one);
+    ``unknown_status`` (null or another value). One aggregation per flight, partial before
+    its shuffle. Flights without problems give no row.
+    """
+    norm = F.lower(F.trim(F.col("status")))
+    terminal = norm.isin("canceled", "landed", "diverted")
+    open_status = norm.isin("scheduled", "active")
+    per_flight = events.groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(norm == "scheduled").alias("_scheduled"),
+        F.count_if(norm == "canceled").alias("_canceled"),
+        F.count_if(norm.isin("active", "landed", "diverted")).alias("_flown"),
+        F.count_if(F.coalesce(~norm.isin(*LIFECYCLE_STATUSES), F.lit(True))).alias("_unknown"),
+        F.min("event_time").alias("_first"),
+        F.min(F.when(norm == "scheduled", F.col("event_time"))).alias("_first_scheduled"),
+        F.max(F.when(open_status, F.col("event_time"))).alias("_last_open"),
+        F.min(F.when(terminal, F.col("event_time"))).alias("_first_end"),
+    )
+    problems = F.array(
+        F.when(F.col("_scheduled") == 0, F.lit("no_scheduled")),
+        F.when(F.col("_first_scheduled") > F.col("_first"), F.lit("scheduled_not_first")),
+        F.when((F.col("_canceled") > 0) & (F.col("_flown") > 0), F.lit("canceled_and_flown")),
+        F.when(F.col("_last_open") > F.col("_first_end"), F.lit("event_after_end")),
+        F.when(F.col("_unknown") > 0, F.lit("unknown_status")),
+    )
+    found = per_flight.select("flight_id", "event_count", F.array_compact(problems).alias("_problems"))
+    return found.filter(F.size("_problems") > 0).select(
+        "flight_id", "event_count", F.array_join("_problems", ",").alias("problems")
+    )
+
+
+def lifecycle_checks_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle_checks(read_events(spark, folder))
+
+
 def arrival_delays(events: DataFrame) -> DataFrame:
     """Events per whole minute of arrival delay (``ingest_time`` minus ``event_time``).
 
@@ -378,3 +424,24 @@ SELECT CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 60000000.0) A
        count(*) AS event_count
 FROM flight_events GROUP BY 1
 """
+
+LIFECYCLE_CHECKS_SQL = """
+WITH e AS (SELECT flight_id, event_time, lower(trim(status)) AS s FROM flight_events),
+f AS (SELECT flight_id, count(*) AS event_count,
+             count(*) FILTER (WHERE s = 'scheduled') AS sched,
+             count(*) FILTER (WHERE s = 'canceled') AS canc,
+             count(*) FILTER (WHERE s IN ('active', 'landed', 'diverted')) AS flown,
+             count(*) FILTER (WHERE s IS NULL OR s NOT IN ('scheduled', 'active', 'canceled', 'landed', 'diverted')) AS unk,
+             min(event_time) AS first_t,
+             min(event_time) FILTER (WHERE s = 'scheduled') AS first_sched,
+             max(event_time) FILTER (WHERE s IN ('scheduled', 'active')) AS last_open,
+             min(event_time) FILTER (WHERE s IN ('canceled', 'landed', 'diverted')) AS first_end
+      FROM e GROUP BY flight_id),
+p AS (SELECT flight_id, event_count, concat_ws(',',
+             CASE WHEN sched = 0 THEN 'no_scheduled' END,
+             CASE WHEN first_sched > first_t THEN 'scheduled_not_first' END,
+             CASE WHEN canc > 0 AND flown > 0 THEN 'canceled_and_flown' END,
+             CASE WHEN last_open > first_end THEN 'event_after_end' END,
+             CASE WHEN unk > 0 THEN 'unknown_status' END) AS problems FROM f)
+SELECT flight_id, event_count, problems FROM p WHERE problems <> ''
+"""
