@@ -116,7 +116,7 @@ def test_clean_load_replaces_table_and_reports_metrics(spark, scratch):
     target = os.path.join(scratch, "shows")
     first = catalog.clean_load(spark, df, target, quarantine_dir=os.path.join(scratch, "violations"))
     rows_once = sorted(tuple(r) for r in spark.read.parquet(target).collect())
-    second = catalog.clean_load(spark, df, target)
+    second = catalog.clean_load(spark, df, target, quarantine_dir=os.path.join(scratch, "violations"))
     rows_twice = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert rows_once == rows_twice and len(rows_once) == 2
     for metrics in (first, second):

@@ -138,3 +138,24 @@ def test_keyed_publishing_uses_the_post_id(spark, scratch):
     feed.publish_latest(df, topic, keyed=True)
     keys = sorted(bytes(r["msg_key"]).decode("utf-8") for r in topics.read_all(spark, topic).collect())
     assert keys == ["p1", "p1", "p2", "p2"]
+
+
+def test_two_producer_runs_and_equal_offsets_keep_every_line(spark, scratch):
+    topic = topics.Topic(name="post-feed", folder=os.path.join(scratch, "topic"))
+    df = posts(spark, [post(f"p{i}", "programming", i) for i in range(12)])
+    runs = [feed.publish_latest(df, topic).collect() for _ in range(2)]
+    assert [sorted(r["seq"] for r in run) for run in runs] == [list(range(1, 21))] * 2
+    assert sorted(r["msg_offset"] for r in topics.read_all(spark, topic).collect()) == list(range(1, 41))
+    topics.read_all(spark, topic).withColumn("part_no", F.lit(1)).write.mode("append").parquet(topic.folder)
+    lines = feed.consume(spark, topic, os.path.join(scratch, "lines"), os.path.join(scratch, "checkpoint"), show=True)
+    assert lines.count() == 80
+
+
+def test_a_message_is_one_json_value_and_clean_topics_have_an_empty_quarantine(spark, scratch):
+    values = [b'{"id":"a","comment":"x"}', b'{"id":"a","comment":"x"} more', b'{"id":"a","comment":"x"}{}', b'1],[2', b"", b' {"id":"a","comment":"x"} ']
+    rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
+    found = spark.createDataFrame(rows, topics.ENVELOPE)
+    kinds = {r["msg_offset"]: r["kind"] for r in feed.route(found).collect()}
+    assert kinds == {0: "comment", 1: "invalid", 2: "invalid", 3: "invalid", 4: "invalid", 5: "comment"}
+    feed.quarantine(found.filter("msg_offset = 0"), os.path.join(scratch, "clean"))
+    assert feed.quarantined(spark, os.path.join(scratch, "clean")).count() == 0

@@ -23,46 +23,35 @@ def events(spark, rows):
     return spark.createDataFrame(full, schemas.FLIGHT_EVENTS)
 
 
-def landed_runs(spark, scratch, sink):
+LATE_FILES = [
+    [(1, "10:00:00", "landed"), (1, "10:00:30", "landed"), (2, "10:00:59", "landed"), (3, "10:01:00", "landed")],
+    [(4, "10:30:00", "landed")],
+    [(5, "10:00:10", "landed"), (6, "10:25:00", "landed")],
+    [(7, "11:00:00", "landed")],
+]
+
+
+def landed_runs(spark, scratch):
     """Feeds four files one at a time to one checkpoint, as a late-data scenario."""
-    source = os.path.join(scratch, "source")
-    checkpoint = os.path.join(scratch, "checkpoint")
-    out = os.path.join(scratch, "out")
-    files = [
-        [(1, "10:00:00", "landed"), (1, "10:00:30", "landed"), (2, "10:00:59", "landed"), (3, "10:01:00", "landed")],
-        [(4, "10:30:00", "landed")],
-        [(5, "10:00:10", "landed"), (6, "10:25:00", "landed")],
-        [(7, "11:00:00", "landed")],
-    ]
+    source, out, checkpoint = (os.path.join(scratch, n) for n in ("source", "out", "checkpoint"))
     results = []
-    for rows in files:
+    for rows in LATE_FILES:
         events(spark, rows).coalesce(1).write.mode("append").parquet(source)
         stream = flights.landed_per_minute(runner.folder_stream(spark, source, schemas.FLIGHT_EVENTS))
-        if sink == "append":
-            runner.run_append(stream, out, checkpoint)
-            result = spark.read.schema(stream.schema).parquet(out)
-        else:
-            runner.run_changelog(stream, out, checkpoint)
-            result = runner.latest_rows(spark, out, ["window_start"], stream.schema)
+        runner.run_append(stream, out, checkpoint)
+        result = spark.read.schema(stream.schema).parquet(out)
         results.append(sorted((r["window_start"].strftime("%H:%M"), r["event_count"], r["flight_count"]) for r in result.collect()))
     return results
 
 
 def test_append_mode_emits_closed_windows_and_drops_late_rows(spark, scratch):
-    runs = landed_runs(spark, scratch, "append")
+    runs = landed_runs(spark, scratch)
     assert runs[0] == []
     assert runs[1] == [("10:00", 3, 2), ("10:01", 1, 1)]
     assert runs[2] == runs[1]
     assert runs[3] == [("10:00", 3, 2), ("10:01", 1, 1), ("10:25", 1, 1), ("10:30", 1, 1)]
 
 
-def test_update_mode_reports_open_windows_and_resumes(spark, scratch):
-    runs = landed_runs(spark, scratch, "update")
-    assert runs[0] == [("10:00", 3, 2), ("10:01", 1, 1)]
-    assert runs[1] == [("10:00", 3, 2), ("10:01", 1, 1), ("10:30", 1, 1)]
-    assert runs[3] == [("10:00", 3, 2), ("10:01", 1, 1), ("10:25", 1, 1), ("10:30", 1, 1), ("11:00", 1, 1)]
-
-
 def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     source, out, checkpoint = (os.path.join(scratch, n) for n in ("source", "landed", "checkpoint"))
     first = events(spark, [(1, "10:00:00", "scheduled"), (1, "10:00:00", "scheduled")])
@@ -113,34 +102,33 @@ def test_approximate_distinct_flights_stay_within_bounds(spark, scratch, scale):
     assert sum(errors) / len(errors) <= 0.03
 
 
-def arriving(spark, rows):
-    """Rows of (flight_id, event "HH:MM:SS", arrival "HH:MM:SS", status), made up for the tests."""
-    full = []
-    for i, (flight, clock, arrived, status) in enumerate(rows):
-        at = datetime.datetime.combine(DAY, datetime.time.fromisoformat(clock))
-        came = datetime.datetime.combine(DAY, datetime.time.fromisoformat(arrived))
-        full.append((abs(hash((flight, clock, arrived))) % 10**9, flight, f"XY{flight}", at, DAY, status, 1, came))
-    return spark.createDataFrame(full, schemas.FLIGHT_EVENTS)
-
-
-def test_late_rows_are_counted_and_old_buckets_leave_the_state(spark, scratch):
-    source, log, checkpoint = (os.path.join(scratch, n) for n in ("source", "log", "checkpoint"))
-    files = [
-        [(1, "10:00:00", "10:01:00", "landed"), (1, "10:00:30", "10:01:00", "landed"),
-         (2, "10:00:59", "10:01:00", "landed"), (3, "10:01:00", "10:01:00", "landed")],
-        [(4, "10:30:00", "10:30:00", "landed")],
-        [(5, "10:00:10", "10:31:00", "landed"), (6, "10:25:00", "10:31:00", "landed")],
-        [(7, "11:00:00", "11:00:00", "landed")],
-    ]
-    for rows in files:
-        arriving(spark, rows).coalesce(1).write.mode("append").parquet(source)
-        partials = flights.landed_partials(runner.folder_stream(spark, source, schemas.FLIGHT_EVENTS))
-        query = runner.run_changelog(partials, log, checkpoint)
-    keys = [c for c in partials.columns if c != "rows"]
-    final = flights.merge_flight_windows(runner.latest_rows(spark, log, keys, partials.schema), "1 minute")
+def test_micro_batches_count_late_rows_in_any_file_order_and_after_restarts(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    for rows in reversed(LATE_FILES):  # each file is a part of one table, and a run of its own
+        events(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/flight_events.parquet")
+        final = flights.landed_per_minute_from_tables(spark, folder, os.path.join(scratch, "out"))
     got = sorted((r["window_start"].strftime("%H:%M"), r["event_count"], r["flight_count"]) for r in final.collect())
     assert got == [("10:00", 4, 3), ("10:01", 1, 1), ("10:25", 1, 1), ("10:30", 1, 1), ("11:00", 1, 1)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    whole = flights.read_events(spark, tables_dir("sf0.001"))
+    whole.repartition(5).write.parquet(os.path.join(scratch, "flight_events.parquet"))
+    flights.read_airports(spark, tables_dir("sf0.001")).write.parquet(os.path.join(scratch, "airports.parquet"))
+    for query in (flights.canceled_from_tables, flights.ingest_from_tables, flights.scheduled_active_pairs_from_tables,
+                  flights.sliding_counts_from_tables, flights.current_status_from_tables, flights.canceled_by_airport_from_tables):
+        one, parts = query(spark, tables_dir("sf0.001")), query(spark, scratch)
+        assert one.count() > 0 and one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
+    with pytest.raises(FileNotFoundError):
+        flights.event_stream(spark, os.path.join(scratch, "nowhere"))
+
+
+def test_pairs_are_found_however_late_a_partner_arrives(spark, scratch):
+    batches = [[(1, "10:00:00", "scheduled")], *[[(9, f"{h}:00:00", "landed")] for h in range(11, 16)], [(1, "10:59:00", "active"), (1, "11:00:01", "active")]]
+    for rows in batches:
+        events(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "flight_events.parquet"))
+        pairs = flights.scheduled_active_pairs_from_tables(spark, scratch, os.path.join(scratch, "out"))
+    assert [r["active_time"].strftime("%H:%M") for r in pairs.collect()] == ["10:59"]
 
 
 def test_partials_merge_to_the_single_pass_result(spark):
@@ -164,6 +152,8 @@ def test_lifecycle_checks_name_each_problem(spark):
         (2, "09:00:00", "active"), (2, "10:00:00", "scheduled"),
         (3, "10:00:00", "scheduled"), (3, "10:10:00", "canceled"), (3, "10:20:00", "active"),
         (4, "10:00:00", "scheduled"), (4, "10:05:00", None),
+        (5, "10:00:00", "scheduled"), (5, "10:05:00", "scheduled"), (5, "11:00:00", "landed"), (5, "11:05:00", "diverted"),
     ])
     got = {r["flight_id"]: r["problems"] for r in flights.lifecycle_checks(df).collect()}
-    assert got == {2: "scheduled_not_first", 3: "canceled_and_flown,event_after_end", 4: "unknown_status"}
+    assert got == {2: "scheduled_not_first", 3: "canceled_and_flown,event_after_end", 4: "unknown_status",
+                   5: "several_scheduled,ended_without_active,landed_and_diverted"}

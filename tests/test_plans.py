@@ -62,9 +62,7 @@ def test_stream_join_to_airports_keeps_no_state(spark):
     assert stream.isStreaming
 
 
-def test_late_tolerant_streams_watermark_arrival_time(spark):
-    events = flights.event_stream(spark, tables_dir("sf0.001"))
-    for partials in (flights.sliding_count_partials(events), flights.landed_partials(events), flights.current_status_partials(events)):
-        text = plan_text(partials)
-        assert "EventTimeWatermark" in text and "ingest_time" in text
-        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+def test_cohort_equalities_reach_the_scan_and_posts_are_read_narrowly(spark):
+    text = plan_text(cohort.asthma_count_from_tables(spark, tables_dir("sf0.001")))
+    assert all(f"EqualTo({c}," in text for c in ("disease", "age", "gender"))
+    assert "title" not in plan_text(feed.community_activity_from_tables(spark, tables_dir("sf0.001")))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A four-digit year, then month and day of one or two digits, joined by hyphens.
-LENIENT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+LENIENT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def lenient_date(text: Column) -> Column:
@@ -48,6 +46,6 @@ def utc_timestamp(date: Column, time: Column) -> Column:
     )
 
 
-def today_utc() -> datetime.date:
-    """Today's calendar date in UTC, fixed once when the plan is built."""
-    return datetime.datetime.now(datetime.timezone.utc).date()
+def today_utc() -> Column:
+    """The calendar date in UTC at which a query, or a stream's micro-batch, runs."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int"))

@@ -34,9 +34,15 @@ def comment_text(title: Column) -> Column:
 
 
 def parse_object(value: Column) -> Column:
-    """Binary message to a VARIANT; null unless the bytes are UTF-8 text of valid JSON."""
+    """Binary message to a VARIANT; null unless the bytes are UTF-8 text of one JSON value.
+
+    The parser ignores what follows a value, so the text must also parse inside a list and inside
+    an object: no text but a single value does both.
+    """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+    return F.when(F.is_valid_utf8(text) & listed.isNotNull(), F.variant_get(named, "$.m", "variant"))
 
 
 def _field(doc: Column, key: str) -> Column:

@@ -1,2 +1 @@
-"""``DataFrame -> DataFrame`` building blocks. None of them runs an action except the size
-check in ``relational.broadcast_if_small``."""
+"""Reusable operators over DataFrames, composed from built-in functions."""

@@ -74,7 +74,7 @@ def dataset_stats(df: DataFrame) -> DataFrame:
 
 def count_where(df: DataFrame, predicate: Column, name: str) -> DataFrame:
     """One row with the number of rows meeting ``predicate`` (0 when none do)."""
-    return df.agg(F.count_if(predicate).cast("bigint").alias(name))
+    return df.filter(predicate).agg(F.count(F.lit(1)).alias(name))
 
 
 def group_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
@@ -117,14 +117,3 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
 def first_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
     """The first row in a total ``order``; no row for empty input."""
     return df.orderBy(*order).limit(1)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Marks ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unmarked, and Spark plans a shuffle join (or its own
-    size-checked broadcast under adaptive execution).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

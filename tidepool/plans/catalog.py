@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.functions.dates import lenient_date
 from tidepool.operators.cleaning import conform, empty_to_null, nan_to_null
-from tidepool.operators.nested import explode_values
+from tidepool.operators.nested import explode_values, flatten_structs
 from tidepool.operators.quality import constraint_violations as key_and_length_violations
 from tidepool.operators.quality import observe
 from tidepool.operators.relational import exclude_keys, filter_equals, filter_threshold, top_rows
@@ -90,6 +90,11 @@ def popular_countries_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return popular_countries(read_series(spark, folder))
 
 
+def flat_series_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Series records with the fields of nested objects as columns of their own, lists intact."""
+    return flatten_structs(read_series(spark, folder), "_")
+
+
 def short_series_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return short_series(read_series(spark, folder))
 
@@ -101,15 +106,15 @@ def batch_job(spark: SparkSession, series: DataFrame, out_dir: str) -> DataFrame
     """Profiles the records and writes the three answers as Parquet under ``out_dir``.
 
     Returns one row (``row_count``, ``column_count``). The row count is observed while the
-    first answer is written, so profiling costs no extra pass. Each rerun replaces the three
+    short series are written, which takes no shuffle that could be repeated, so profiling costs no extra pass. Each rerun replaces the three
     folders. An unreadable input stops the job with a logged error.
     """
     column_count = len(series.columns)
     watched, seen = observe(series, "catalog_profile", {"row_count": F.count(F.lit(1))})
     answers = {
-        "canceled_creators": canceled_creators(watched),
+        "canceled_creators": canceled_creators(series),
         "popular_countries": popular_countries(series),
-        "short_series": short_series(series),
+        "short_series": short_series(watched),
     }
     try:
         for name, answer in answers.items():
@@ -264,7 +269,7 @@ def clean_load(
     cleaned = clean_series(watched)
     violations = constraint_violations(clean_series(series))
     if quarantine_dir:
-        write_parquet(violations, quarantine_dir)
+        write_parquet(violations, quarantine_dir, mode="overwrite")
         violation_rows = spark.read.parquet(quarantine_dir).count()
     else:
         violation_rows = violations.count()

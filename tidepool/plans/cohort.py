@@ -13,6 +13,7 @@ from tidepool.operators.relational import count_where, first_in_order, top_per_g
 from tidepool.session import logger
 from tidepool.sources.files import read_csv_inferred
 from tidepool.sources.tables import read_table
+from tidepool.streaming.runner import print_rows
 
 log = logger("cohort")
 
@@ -45,7 +46,7 @@ def _matches(**values) -> Column:
     cond = F.lit(True)
     for column, value in values.items():
         cond = cond & (F.col(column) == F.lit(value))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def asthma_count(patients: DataFrame, disease: str = "Asthma", age: int = 30, gender: str = "Male") -> DataFrame:
@@ -181,7 +182,7 @@ SELECT (SELECT count(*) FROM patients WHERE disease = 'Asthma' AND age = 30 AND
 def cohort_job(spark: SparkSession, patients: DataFrame, show_breakdown: bool = True) -> DataFrame:
     """Runs the cohort job: shows the breakdown, logs each answer and returns them as one row."""
     if show_breakdown:
-        breakdown(patients).show(truncate=False)
+        print_rows(breakdown(patients))
     row = job_answers(patients).first()
     log.info("30-year-old males with asthma: %s", row["asthma_males_30"])
     log.info("females with hyperthyroidism and no fever: %s", row["hyperthyroid_females_no_fever"])

@@ -30,9 +30,10 @@ def read_posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, POSTS)
 
 
-def recorded_topic(folder: str) -> topics.Topic:
+def recorded_topic(spark: SparkSession, folder: str) -> topics.Topic:
     """The topic messages recorded as the ``feed_messages`` table of ``folder``."""
-    return topics.Topic(name="post-feed", folder=folder, glob=f"{MESSAGES}.parquet")
+    path, pattern = runner.table_files(spark, folder, MESSAGES)
+    return topics.Topic(name="post-feed", folder=path, glob=pattern)
 
 
 # --- producer -----------------------------------------------------------------------------
@@ -92,6 +93,7 @@ def producer_messages(posts: DataFrame, community: str = "programming", n: int =
     followed by its comment. Selecting them is a top-n, so only n rows leave each partition.
     """
     order = [F.desc("created_at"), F.asc("id")]
+    posts = posts.select("id", "community", "title", "score", "created_at", "fetched_at")
     newest = current_posts(posts).filter(F.col("community") == F.lit(community)).orderBy(*order).limit(n)
     ranked = newest.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
     messages = fanout(ranked, keep=["_rank"])
@@ -102,7 +104,7 @@ def producer_messages(posts: DataFrame, community: str = "programming", n: int =
 def publish_latest(
     posts: DataFrame, topic: topics.Topic, community: str = "programming", n: int = 10, keyed: bool = False
 ) -> DataFrame:
-    """Publishes the producer's messages and returns them.
+    """Publishes the producer's messages and returns them, as read back from a folder topic.
 
     Messages are unkeyed by default; with ``keyed`` the post id is the key, so a post and its
     comment land in the same partition and keep their order there. The write returns only
@@ -112,14 +114,20 @@ def publish_latest(
     payload = messages.select("seq", "msg_value")
     if keyed:
         payload = messages.select("seq", F.encode(F.col("id"), "UTF-8").alias("msg_key"), "msg_value")
-    topics.publish(payload, topic, seq=F.col("seq"))
+    first = topics.publish(payload, topic, seq=F.col("seq"))
     log.info("published the newest %d posts of %s to %s", n, community, topic.name)
-    return messages
+    if first is None:
+        return messages
+    sent = topics.read_all(posts.sparkSession, topic).filter(F.col("msg_offset") >= first)
+    read = classified(sent, ["msg_offset", "msg_value"])
+    seq = (F.col("msg_offset") - first + 1).cast("int").alias("seq")
+    return read.select(seq, msg.decoded_fields(F.col("_doc"), F.col("kind"))["id"].alias("id"), "kind", "msg_value")
 
 
 def community_activity(posts: DataFrame) -> DataFrame:
     """Per community, over the latest copy of each post: posts, mean score and total comments."""
-    return current_posts(posts).groupBy("community").agg(
+    needed = posts.select("id", "community", "score", "num_comments", "fetched_at")
+    return current_posts(needed).groupBy("community").agg(
         F.count(F.lit(1)).alias("post_count"),
         F.round(F.avg("score"), 4).alias("mean_score"),
         F.sum("num_comments").cast("bigint").alias("comment_count"),
@@ -191,12 +199,18 @@ def consume(
     """
     lines = display_lines(topics.subscribe(spark, topic))
     if show:
-        runner.run_changelog(lines, out_dir, checkpoint, available_now=available_now, interval=interval, show=True)
-        return runner.latest_rows(spark, out_dir, ["msg_offset"], lines.schema)
+        runner.run_batches(lines, out_dir, checkpoint, available_now=available_now, interval=interval, show=True)
+        return runner.batch_rows(spark, out_dir, lines.schema)
     runner.run_append(lines, out_dir, checkpoint, available_now=available_now, interval=interval)
     return spark.read.schema(lines.schema).parquet(out_dir)
 
 
+CHECKED_SCHEMA = (
+    "msg_offset bigint, part_no int, msg_value binary, kind string, id string, title string, upvote bigint, "
+    "comment string, valid boolean"
+)
+
+
 def quarantine(envelopes: DataFrame, out_dir: str) -> dict:
     """Splits messages into decoded valid ones and a quarantine of invalid ones, in one pass.
 
@@ -223,12 +237,13 @@ def quarantine(envelopes: DataFrame, out_dir: str) -> dict:
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine written by ``quarantine``: ``msg_offset, part_no, msg_value``."""
-    return spark.read.parquet(f"{out_dir}/valid=false").select("msg_offset", "part_no", "msg_value")
+    rows = spark.read.schema(CHECKED_SCHEMA).parquet(out_dir)
+    return rows.filter("not valid").select("msg_offset", "part_no", "msg_value")
 
 
 def accepted(spark: SparkSession, out_dir: str) -> DataFrame:
     """The decoded valid messages written by ``quarantine``."""
-    return spark.read.parquet(f"{out_dir}/valid=true")
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).filter("valid").drop("valid")
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +280,7 @@ def quarantine_from_tables(spark: SparkSession, folder: str, out_dir: str | None
 def consumer_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Consumes the recorded topic as a stream from the earliest message; returns the lines."""
     out_dir = out_dir or run_dir(spark, "feed-consumer-job")
-    return consume(spark, recorded_topic(folder), f"{out_dir}/lines", f"{out_dir}/checkpoint")
+    return consume(spark, recorded_topic(spark, folder), f"{out_dir}/lines", f"{out_dir}/checkpoint")
 
 
 def producer_job_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

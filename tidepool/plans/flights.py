@@ -5,13 +5,9 @@ operator here takes a batch or a streaming DataFrame. The ``*_from_tables`` entr
 the table as a stream, run the query until the stream is drained (``availableNow``) into an
 exactly-once sink under a run folder, and return the sink's final result.
 
-The aggregating queries count every row however late it arrives while keeping state bounded:
-the stream aggregates per bucket of arrival time (``ingest_time``, which only grows) with a
-10-minute watermark on it, so no row is ever dropped as late and each bucket's state is evicted
-once arrivals have moved on; a batch merge of the partials gives the final result (see
-``tidepool.streaming.arrival``). Partials run in update mode into a changelog, so buckets still
-open when the stream stops are included. The scheduled/active pairing is a stream-stream join
-whose state is bounded by event-time watermarks on both sides.
+The aggregating queries count every row however late it arrives: each micro-batch is aggregated
+on its own and a batch merge of the stored partials gives the final result (see
+``tidepool.streaming.partials``). The scheduled/active pairs are found among the landed events.
 
 The plain operators (``sliding_counts``, ``landed_per_minute``, ...) compute the same results in
 one aggregation with an event-time watermark, for batch input or for streams where dropping rows
@@ -21,24 +17,21 @@ later than the watermark is acceptable.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool import schemas
 from tidepool.functions.dates import today_utc
-from tidepool.operators.relational import broadcast_if_small
 from tidepool.session import run_dir
 from tidepool.sources.tables import read_table
-from tidepool.streaming import arrival, joins, runner
-from tidepool.streaming.windows import window_counts
+from tidepool.streaming import joins, partials, runner
+from tidepool.streaming.windows import watermarked, window_counts
 
 EVENTS = "flight_events"
 AIRPORTS = "airports"
 WATERMARK = "10 minutes"
-# Arrival-time column of the events, and the width of the arrival buckets that key stream state.
-ARRIVAL = "ingest_time"
-ARRIVAL_BUCKET = "10 minutes"
 EVENT_COLUMNS = [f.name for f in schemas.FLIGHT_EVENTS.fields]
 
 
@@ -59,9 +52,12 @@ def read_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_on(events: DataFrame, as_of: datetime.date | str | None = None) -> DataFrame:
-    """Status of flights departing on ``as_of`` (default: today in UTC), one row per event."""
-    day = as_of or today_utc()
-    return events.filter(F.col("departure_date") == F.lit(day).cast("date")).select(
+    """Status of flights departing on ``as_of`` (default: today in UTC), one row per event.
+
+    On a stream, today is the day on which each micro-batch runs.
+    """
+    day = today_utc() if as_of is None else F.lit(as_of).cast("date")
+    return events.filter(F.col("departure_date") == day).select(
         "flight_id", "flight_number", "status", "event_time"
     )
 
@@ -115,10 +111,9 @@ def landed_per_minute(
 def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark: str = WATERMARK) -> DataFrame:
     """Each flight's ``scheduled`` event paired with its ``active`` events up to ``within`` later.
 
-    On a stream the join keeps each side's rows until the event-time watermark passes their
-    time bound, so a row arriving later than the watermark delay can miss its partner; running
-    the same function over the landed events (``ingest``) in batch pairs every row. On a batch
-    it is an equi-join on the flight plus a time-range filter, never a Cartesian product.
+    On a batch table every pair is found. On a stream the join keeps each side's rows until the
+    event-time watermark passes their time bound, so a row later than the watermark delay can miss
+    its partner; for complete pairs land the stream first (``ingest``) and pair the landed rows.
     """
     scheduled = with_status(events, "scheduled").select(
         F.col("flight_id").alias("s_flight"),
@@ -130,9 +125,11 @@ def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark:
         F.col("event_id").alias("active_event_id"),
         F.col("event_time").alias("active_time"),
     )
-    pairs = joins.pair_within(
-        scheduled, active, "s_flight", "a_flight", "scheduled_time", "active_time", within, watermark
-    )
+    columns = "s_flight", "a_flight", "scheduled_time", "active_time", within
+    if events.isStreaming:
+        pairs = joins.pair_within(scheduled, active, *columns, watermark)
+    else:
+        pairs = joins.pair_all_within(scheduled, active, *columns)
     return pairs.select(
         F.col("s_flight").alias("flight_id"), "scheduled_event_id", "active_event_id", "scheduled_time", "active_time"
     )
@@ -140,12 +137,9 @@ def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark:
 
 def canceled_by_airport(events: DataFrame, airports: DataFrame, status: str = "canceled") -> DataFrame:
     """Distinct canceled flights per departure day and airport, with the airport's code."""
-    codes = broadcast_if_small(airports.select("airport_id", "iata_code"))
+    codes = airports.select("airport_id", "iata_code")
     rows = with_status(events, status).join(codes, "airport_id", "left")
-    counted = rows.groupBy("departure_date", "airport_id", "iata_code").agg(
-        F.size(F.collect_set("flight_id")).cast("bigint").alias("canceled_flights")
-    )
-    return counted.select("departure_date", "airport_id", "iata_code", "canceled_flights")
+    return merge_canceled_by_airport(rows)
 
 
 def current_status(events: DataFrame) -> DataFrame:
@@ -161,67 +155,52 @@ def current_status(events: DataFrame) -> DataFrame:
     )
 
 
-# --- late-tolerant partial aggregates (arrival buckets) and their merges -------------------
+# --- partial aggregates of micro-batches and their merges -----------------------------------
 
 
-def sliding_count_partials(
-    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", watermark: str = WATERMARK
-) -> DataFrame:
-    """Rows per (arrival bucket, one-slide pane, flight); merge with ``merge_flight_windows``."""
-    return arrival.pane_key_partials(events, "event_time", ARRIVAL, "flight_id", slide, ARRIVAL_BUCKET, watermark)
+def sliding_count_partials(events: DataFrame, slide: str = "1 minute") -> DataFrame:
+    """Rows per one-slide pane and flight; merge with ``merge_flight_windows``."""
+    return partials.pane_key_partials(events, "event_time", "flight_id", slide)
 
 
-def landed_partials(
-    events: DataFrame, status: str = "landed", size: str = "1 minute", watermark: str = WATERMARK
-) -> DataFrame:
-    """Rows with ``status`` per (arrival bucket, tumbling window, flight)."""
-    return arrival.pane_key_partials(with_status(events, status), "event_time", ARRIVAL, "flight_id", size, ARRIVAL_BUCKET, watermark)
+def landed_partials(events: DataFrame, status: str = "landed", size: str = "1 minute") -> DataFrame:
+    """Rows with ``status`` per tumbling window and flight."""
+    return partials.pane_key_partials(with_status(events, status), "event_time", "flight_id", size)
 
 
-def merge_flight_windows(partials: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+def merge_flight_windows(found: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Final ``window_start, window_end, event_count, flight_count`` from pane partials."""
-    return arrival.merge_pane_keys(partials, size, slide, "flight_count")
+    return partials.merge_pane_keys(found, size, slide, "flight_count")
 
 
-def sliding_sketch_partials(
-    events: DataFrame, size: str = "5 minutes", slide: str = "1 minute", lg_k: int = 12, watermark: str = WATERMARK
-) -> DataFrame:
-    """Rows and an HLL sketch of flights per (arrival bucket, one-slide pane)."""
-    return arrival.pane_sketch_partials(events, "event_time", ARRIVAL, "flight_id", slide, lg_k, ARRIVAL_BUCKET, watermark)
+def sliding_sketch_partials(events: DataFrame, slide: str = "1 minute", lg_k: int = 12) -> DataFrame:
+    """Rows and an HLL sketch of flights per one-slide pane."""
+    return partials.pane_sketch_partials(events, "event_time", "flight_id", slide, lg_k)
 
 
-def canceled_by_airport_partials(
-    events: DataFrame, airports: DataFrame, status: str = "canceled", watermark: str = WATERMARK
-) -> DataFrame:
-    """Canceled rows per (arrival bucket, departure day, airport, code, flight)."""
-    codes = broadcast_if_small(airports.select("airport_id", "iata_code"))
+def canceled_by_airport_partials(events: DataFrame, airports: DataFrame, status: str = "canceled") -> DataFrame:
+    """Distinct canceled flights with their departure day, airport and its code."""
+    codes = airports.select("airport_id", "iata_code")
     rows = with_status(events, status).join(codes, "airport_id", "left")
-    keys = ["departure_date", "airport_id", "iata_code", "flight_id"]
-    return arrival.group_partials(rows, ARRIVAL, keys, [F.count(F.lit(1)).alias("rows")], ARRIVAL_BUCKET, watermark)
+    return rows.select("departure_date", "airport_id", "iata_code", "flight_id").distinct()
 
 
-def merge_canceled_by_airport(partials: DataFrame) -> DataFrame:
-    flights_seen = partials.select("departure_date", "airport_id", "iata_code", "flight_id").distinct()
+def merge_canceled_by_airport(found: DataFrame) -> DataFrame:
+    flights_seen = found.select("departure_date", "airport_id", "iata_code", "flight_id").distinct()
     counted = flights_seen.groupBy("departure_date", "airport_id", "iata_code").agg(
         F.count("flight_id").cast("bigint").alias("canceled_flights")
     )
     return counted.select("departure_date", "airport_id", "iata_code", "canceled_flights")
 
 
-def current_status_partials(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """The latest event of every flight per arrival bucket."""
-    latest = [F.max(F.struct("event_time", "event_id", "status")).alias("latest")]
-    return arrival.group_partials(events, ARRIVAL, ["flight_id"], latest, ARRIVAL_BUCKET, watermark)
+def current_status_partials(events: DataFrame) -> DataFrame:
+    """The latest event of every flight in a micro-batch."""
+    return events.groupBy("flight_id").agg(F.max(F.struct("event_time", "event_id", "status")).alias("latest"))
 
 
-def merge_current_status(partials: DataFrame) -> DataFrame:
-    latest = partials.groupBy("flight_id").agg(F.max("latest").alias("latest"))
-    return latest.select(
-        "flight_id",
-        F.col("latest.status").alias("status"),
-        F.col("latest.event_time").alias("event_time"),
-        F.col("latest.event_id").alias("event_id"),
-    )
+def merge_current_status(found: DataFrame) -> DataFrame:
+    latest = found.groupBy("flight_id").agg(F.max("latest").alias("latest"))
+    return latest.select("flight_id", "latest.status", "latest.event_time", "latest.event_id")
 
 
 # --- running the stream to its final result ----------------------------------------------
@@ -232,15 +211,16 @@ def _drain_append(spark: SparkSession, stream: DataFrame, out_dir: str, partitio
     return spark.read.schema(stream.schema).parquet(f"{out_dir}/output").select(*stream.columns)
 
 
-def _drain_changelog(spark: SparkSession, stream: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
-    runner.run_changelog(stream, f"{out_dir}/changelog", f"{out_dir}/checkpoint")
-    return runner.latest_rows(spark, f"{out_dir}/changelog", keys, stream.schema).select(*stream.columns)
-
+def _drain_partials(
+    spark: SparkSession, folder: str, out_dir: str, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregates every micro-batch of the events; returns all partials.
 
-def _drain_partials(spark: SparkSession, partials: DataFrame, out_dir: str) -> DataFrame:
-    """Runs a partial-aggregate stream into a changelog; returns every group's latest partial."""
-    keys = [c for c in partials.columns if c not in ("rows", "sketch", "latest")]
-    return _drain_changelog(spark, partials, out_dir, keys)
+    The watermark only marks how far event time has come: without operator state it drops nothing.
+    """
+    stream = watermarked(event_stream(spark, folder), "event_time", WATERMARK)
+    runner.run_batches(stream, f"{out_dir}/partials", f"{out_dir}/checkpoint", aggregate)
+    return runner.batch_rows(spark, f"{out_dir}/partials", aggregate(read_events(spark, folder)).schema)
 
 
 def status_today_from_tables(
@@ -264,47 +244,47 @@ def airport_enrich_from_tables(spark: SparkSession, folder: str, out_dir: str |
 
 def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-scheduled-active-pairs")
-    return _drain_append(spark, scheduled_active_pairs(event_stream(spark, folder)), out_dir)
+    both = event_stream(spark, folder).filter(F.col("status").isin("scheduled", "active"))
+    return scheduled_active_pairs(_drain_append(spark, both, out_dir))
 
 
 def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-counts")
-    partials = _drain_partials(spark, sliding_count_partials(event_stream(spark, folder)), out_dir)
-    return merge_flight_windows(partials, "5 minutes", "1 minute")
+    return merge_flight_windows(_drain_partials(spark, folder, out_dir, sliding_count_partials), "5 minutes", "1 minute")
 
 
 def sliding_distinct_approx_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-sliding-distinct-approx")
-    partials = _drain_partials(spark, sliding_sketch_partials(event_stream(spark, folder)), out_dir)
-    return arrival.merge_pane_sketches(partials, "5 minutes", "1 minute", "flight_estimate")
+    found = _drain_partials(spark, folder, out_dir, sliding_sketch_partials)
+    return partials.merge_pane_sketches(found, "5 minutes", "1 minute", "flight_estimate")
 
 
 def landed_per_minute_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-landed-per-minute")
-    partials = _drain_partials(spark, landed_partials(event_stream(spark, folder)), out_dir)
-    return merge_flight_windows(partials, "1 minute")
+    return merge_flight_windows(_drain_partials(spark, folder, out_dir, landed_partials), "1 minute")
 
 
 def canceled_by_airport_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-canceled-by-airport")
-    stream = canceled_by_airport_partials(event_stream(spark, folder), read_airports(spark, folder))
-    return merge_canceled_by_airport(_drain_partials(spark, stream, out_dir))
+    airports = read_airports(spark, folder)
+    found = _drain_partials(spark, folder, out_dir, lambda events: canceled_by_airport_partials(events, airports))
+    return merge_canceled_by_airport(found)
 
 
 def current_status_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-current-status")
-    return merge_current_status(_drain_partials(spark, current_status_partials(event_stream(spark, folder)), out_dir))
+    return merge_current_status(_drain_partials(spark, folder, out_dir, current_status_partials))
 
 
-def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, group_by_date: bool = True):
+def ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, files_per_date: int = 8):
     """Lands every event in a Parquet folder partitioned by departure date, exactly once.
 
     Repeated and late events are kept. Restarting on the same checkpoint neither repeats nor
-    loses a row. With ``group_by_date`` each micro-batch is shuffled by departure date first, so
-    a batch writes one file per date instead of one per task and date (no small-file pile-up on
-    a large cluster); a batch's work per date stays bounded by the batch size.
+    loses a row. Each micro-batch is shuffled so that up to ``files_per_date`` tasks write one
+    date: no task writes a whole busy date, and no date gets a file from every task.
     """
-    rows = stream.repartition(F.col("departure_date")) if group_by_date else stream
+    spread = F.pmod(F.hash("event_id"), F.lit(files_per_date))
+    rows = stream.repartition(F.col("departure_date"), spread)
     return runner.run_append(rows, out_dir, checkpoint, partition_by=["departure_date"], available_now=available_now)
 
 
@@ -327,7 +307,8 @@ def lifecycle_checks(events: DataFrame) -> DataFrame:
     ``no_scheduled``; ``scheduled_not_first`` (an event precedes the first scheduled one);
     ``canceled_and_flown`` (canceled plus active, landed or diverted); ``event_after_end`` (a
     scheduled or active event after the first canceled, landed or diverted one);
-    ``unknown_status`` (null or another value). One aggregation per flight, partial before
+    ``several_scheduled`` (different scheduled events); ``ended_without_active`` (landed or
+    diverted, never active); ``landed_and_diverted``; ``unknown_status`` (null or another value). One aggregation per flight, partial before
     its shuffle. Flights without problems give no row.
     """
     norm = F.lower(F.trim(F.col("status")))
@@ -338,6 +319,11 @@ def lifecycle_checks(events: DataFrame) -> DataFrame:
         F.count_if(norm == "scheduled").alias("_scheduled"),
         F.count_if(norm == "canceled").alias("_canceled"),
         F.count_if(norm.isin("active", "landed", "diverted")).alias("_flown"),
+        F.count_if(norm == "active").alias("_active"),
+        F.count_if(norm == "landed").alias("_landed"),
+        F.count_if(norm == "diverted").alias("_diverted"),
+        F.min(F.when(norm == "scheduled", F.col("event_id"))).alias("_least_scheduled"),
+        F.max(F.when(norm == "scheduled", F.col("event_id"))).alias("_most_scheduled"),
         F.count_if(F.coalesce(~norm.isin(*LIFECYCLE_STATUSES), F.lit(True))).alias("_unknown"),
         F.min("event_time").alias("_first"),
         F.min(F.when(norm == "scheduled", F.col("event_time"))).alias("_first_scheduled"),
@@ -349,6 +335,9 @@ def lifecycle_checks(events: DataFrame) -> DataFrame:
         F.when(F.col("_first_scheduled") > F.col("_first"), F.lit("scheduled_not_first")),
         F.when((F.col("_canceled") > 0) & (F.col("_flown") > 0), F.lit("canceled_and_flown")),
         F.when(F.col("_last_open") > F.col("_first_end"), F.lit("event_after_end")),
+        F.when(F.col("_least_scheduled") < F.col("_most_scheduled"), F.lit("several_scheduled")),
+        F.when((F.col("_landed") + F.col("_diverted") > 0) & (F.col("_active") == 0), F.lit("ended_without_active")),
+        F.when((F.col("_landed") > 0) & (F.col("_diverted") > 0), F.lit("landed_and_diverted")),
         F.when(F.col("_unknown") > 0, F.lit("unknown_status")),
     )
     found = per_flight.select("flight_id", "event_count", F.array_compact(problems).alias("_problems"))

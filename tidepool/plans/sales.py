@@ -3,8 +3,8 @@
 ``order_details`` (the fact table) joins ``pizza_orders`` on ``order_id``, ``pizzas`` on
 ``pizza_id`` and ``pizza_types`` on ``pizza_type_id``; inner joins, so lines without a match
 drop out and repeated rows multiply. Filters on the orders are applied before the join, where
-they reach the Parquet scan. The two menu tables are joined together first and broadcast once
-their size is checked; the orders side is left to Spark, which broadcasts it only when the
+they reach the Parquet scan. The two menu tables are joined together first. Spark broadcasts that
+join and the orders only when the
 filtered orders are measured small at run time.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.dates import clock_time_ok, iso_date, utc_timestamp
 from tidepool.operators.quality import one_row_per_reason, reasons, split_rows
-from tidepool.operators.relational import broadcast_if_small, first_in_order, top_per_group
+from tidepool.operators.relational import first_in_order, top_per_group
 from tidepool.session import logger, run_dir
 from tidepool.sources.files import read_csv_bundle, write_parquet
 from tidepool.sources.tables import read_table
@@ -24,8 +24,6 @@ log = logger("sales")
 
 TABLES = ["order_details", "pizza_orders", "pizzas", "pizza_types"]
 
-# Menu tables are joined by broadcast when they have at most this many rows.
-MENU_BROADCAST_ROWS = 100_000
 
 
 def read_sales(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -60,10 +58,10 @@ def read_sales_csv(
 
 
 def menu(tables: dict[str, DataFrame]) -> DataFrame:
-    """Menu items with their recipe and category, size-checked for broadcasting."""
+    """Menu items with their recipe and category."""
     items = tables["pizzas"].select("pizza_id", "pizza_type_id")
-    recipes = broadcast_if_small(tables["pizza_types"].select("pizza_type_id", "category", "ingredients"), MENU_BROADCAST_ROWS)
-    return broadcast_if_small(items.join(recipes, "pizza_type_id", "inner"), MENU_BROADCAST_ROWS)
+    recipes = tables["pizza_types"].select("pizza_type_id", "category", "ingredients")
+    return items.join(recipes, "pizza_type_id", "inner")
 
 
 def lines(tables: dict[str, DataFrame], orders: DataFrame | None = None) -> DataFrame:
@@ -178,7 +176,7 @@ def orphan_checks(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict]:
     flagged = (
         tables["order_details"]
         .join(order_ids, "order_id", "left")
-        .join(broadcast_if_small(item_ids, MENU_BROADCAST_ROWS), "pizza_id", "left")
+        .join(item_ids, "pizza_id", "left")
     )
     checks = {
         "no_order": F.col("_has_order").isNull(),
@@ -205,6 +203,11 @@ SELECT order_details_id, order_id, pizza_id, 'no_quantity' FROM order_details WH
 """
 
 
+CHECKED_LINES_SCHEMA = (
+    "order_details_id bigint, order_id bigint, pizza_id string, quantity int, reasons array<string>, rejected boolean"
+)
+
+
 def quarantine_orphans(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Writes every order line once, with the checks it fails, partitioned by ``rejected``.
 
@@ -221,12 +224,12 @@ def quarantine_orphans(tables: dict[str, DataFrame], out_dir: str) -> None:
 
 def good_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Order lines that passed every check, from ``quarantine_orphans``."""
-    return spark.read.parquet(f"{out_dir}/rejected=false").drop("reasons")
+    return spark.read.parquet(out_dir).filter("not rejected").drop("reasons", "rejected")
 
 
 def rejected_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine from ``quarantine_orphans``, one row per line and failed check."""
-    quarantine = spark.read.parquet(f"{out_dir}/rejected=true")
+    quarantine = spark.read.schema(CHECKED_LINES_SCHEMA).parquet(out_dir).filter("rejected")
     return quarantine.select("order_details_id", "order_id", "pizza_id", F.explode("reasons").alias("reason"))
 
 
@@ -285,7 +288,7 @@ def batch_answers(
     """The three sales answers as one row, from one pass over the order lines.
 
     The orders are filtered to the union of the three questions' dates before the join, the
-    menu is joined by broadcast (left, so lines of unknown items still count for the first
+    menu is joined from the left ( so lines of unknown items still count for the first
     answer), and conditional aggregates per category are combined into ``cali_ckn_lines``,
     ``ingredients`` (the smallest text at the instant), ``top_category`` and
     ``top_category_count`` (largest count, ties to the smaller name; null when no line).
@@ -375,8 +378,11 @@ def top_category_per_day_from_tables(spark: SparkSession, folder: str) -> DataFr
     return top_category_per_day(read_sales(spark, folder))
 
 
-def orphan_lines_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return orphan_lines(read_sales(spark, folder))
+def orphan_lines_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Splits the order lines into good ones and a quarantine under ``out_dir``; returns the latter."""
+    out_dir = out_dir or run_dir(spark, "sales-orphan-lines")
+    quarantine_orphans(read_sales(spark, folder), out_dir)
+    return rejected_lines(spark, out_dir)
 
 
 def orders_typed_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -417,15 +423,15 @@ FROM order_details d JOIN o ON d.order_id = o.order_id GROUP BY o.order_hour
 def category_revenue(tables: dict[str, DataFrame]) -> DataFrame:
     """Lines, pizzas and revenue (quantity times menu price, rounded to cents) per category."""
     items = tables["pizzas"].select("pizza_id", "pizza_type_id", "price")
-    recipes = broadcast_if_small(tables["pizza_types"].select("pizza_type_id", "category"), MENU_BROADCAST_ROWS)
-    priced = broadcast_if_small(items.join(recipes, "pizza_type_id", "inner"), MENU_BROADCAST_ROWS)
+    recipes = tables["pizza_types"].select("pizza_type_id", "category")
+    priced = items.join(recipes, "pizza_type_id", "inner")
     details = tables["order_details"].select("order_id", "pizza_id", "quantity")
     dated = details.join(tables["pizza_orders"].select("order_id"), "order_id", "inner")
     joined = dated.join(priced, "pizza_id", "inner")
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("pizza_count"),
-        F.round(F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0.0)), 2).alias("revenue"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("price").cast("decimal(10,2)")), F.lit(0)).cast("double").alias("revenue"),
     )
 
 

@@ -38,13 +38,22 @@ class Topic:
         return self.servers is not None
 
 
-def publish(messages: DataFrame, topic: Topic, seq: Column | None = None) -> None:
+def next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The offset after the last message of a folder topic; 1 for a new one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(topic.folder)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return 1
+    return (read_all(spark, topic).agg(F.max("msg_offset")).first()[0] or 0) + 1
+
+
+def publish(messages: DataFrame, topic: Topic, seq: Column | None = None) -> int | None:
     """Publishes rows holding ``msg_value`` (binary) and optionally ``msg_key`` (binary).
 
     Messages are unkeyed unless ``msg_key`` is given. Kafka's sink flushes each task's producer
     before the task ends, so when this returns every message has been sent (at least once).
-    A folder topic appends one Parquet file per task; ``seq`` numbers the messages in publishing
-    order and becomes their offset.
+    A folder topic appends one Parquet file per task. Offsets go on from the last message there:
+    ``seq`` numbers the new messages from 1 in publishing order; without it, numbers only grow.
+    Returns the first new offset of a folder topic. One producer writes to a folder at a time.
     """
     key = messages["msg_key"] if "msg_key" in messages.columns else F.lit(None).cast("binary")
     if topic.is_kafka:
@@ -55,10 +64,11 @@ def publish(messages: DataFrame, topic: Topic, seq: Column | None = None) -> Non
             .option("topic", topic.name)
             .save()
         )
-        return
+        return None
     if topic.folder is None:
         raise ValueError("a topic needs either Kafka servers or a folder")
-    offset = seq.cast("bigint") if seq is not None else F.lit(None).cast("bigint")
+    first = next_offset(messages.sparkSession, topic)
+    offset = F.lit(first) + (seq.cast("bigint") - 1 if seq is not None else F.monotonically_increasing_id())
     envelope = messages.select(
         F.lit(topic.name).alias("topic"),
         F.lit(0).alias("part_no"),
@@ -68,6 +78,7 @@ def publish(messages: DataFrame, topic: Topic, seq: Column | None = None) -> Non
         F.col("msg_value").cast("binary").alias("msg_value"),
     )
     envelope.write.mode("append").parquet(topic.folder)
+    return first
 
 
 def publish_stream(
@@ -75,8 +86,7 @@ def publish_stream(
 ):
     """Publishes a stream of rows holding ``msg_value`` (and optionally ``msg_key``) continuously.
 
-    The checkpoint records which input has been published; Kafka delivery is at least once, a
-    folder topic receives each micro-batch exactly once.
+    The checkpoint records which input has been published; delivery is at least once.
     """
     key = messages["msg_key"] if "msg_key" in messages.columns else F.lit(None).cast("binary")
     if topic.is_kafka:
@@ -90,17 +100,10 @@ def publish_stream(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         query = writer.start()
     else:
-        envelope = messages.select(
-            F.lit(topic.name).alias("topic"),
-            F.lit(0).alias("part_no"),
-            F.lit(None).cast("bigint").alias("msg_offset"),
-            F.current_timestamp().alias("publish_time"),
-            key.alias("msg_key"),
-            F.col("msg_value").cast("binary").alias("msg_value"),
-        )
-        writer = envelope.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        writer = messages.writeStream.option("checkpointLocation", checkpoint)
+        writer = writer.foreachBatch(lambda batch, _: publish(batch, topic) and None)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        query = writer.start(topic.folder)
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -125,7 +128,6 @@ def subscribe(
             .option("kafka.bootstrap.servers", topic.servers)
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)

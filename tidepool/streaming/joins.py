@@ -5,16 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.relational import broadcast_if_small
+from tidepool.streaming.partials import seconds
 from tidepool.streaming.windows import watermarked
 
 
-def enrich(events: DataFrame, dimension: DataFrame, key: str, max_broadcast_rows: int = 100_000) -> DataFrame:
+def enrich(events: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join of events to a static table on ``key``; unmatched events get nulls.
 
-    The static side is broadcast when its size is checked small; this join keeps no state.
+    Spark broadcasts the static side when it is small; this join keeps no state.
     """
-    return events.join(broadcast_if_small(dimension, max_broadcast_rows), key, "left")
+    return events.join(dimension, key, "left")
+
+
+def pair_all_within(
+    left: DataFrame, right: DataFrame, key_left: str, key_right: str, time_left: str, time_right: str, within: str
+) -> DataFrame:
+    """``pair_within`` for batch tables, complete however late rows arrived.
+
+    Time is cut into slots as wide as ``within``, and each right row is also offered to the slot
+    before its own, so the join's keys hold a slot's rows and not a key's whole history.
+    """
+    slot = lambda time: F.floor(F.unix_micros(F.col(time)) / (seconds(within) * 1_000_000))
+    left = left.withColumn("_slot", slot(time_left))
+    right = right.withColumn("_offered", F.explode(F.array(slot(time_right), slot(time_right) - 1)))
+    times = F.col(time_right).between(F.col(time_left), F.col(time_left) + F.expr(f"INTERVAL {within}"))
+    same = (F.col(key_left) == F.col(key_right)) & (F.col("_slot") == F.col("_offered"))
+    return left.join(right, same & times, "inner").drop("_slot", "_offered")
 
 
 def pair_within(

@@ -1,12 +1,9 @@
-"""Exact stream aggregates however late rows arrive, with bounded state.
-
-Streaming state is keyed by the event-time group (an event window, a flight, a day) *and* a
-bucket of arrival time, and the watermark is on the arrival time. Arrival time only grows, so a
-row whose event time is hours old is still counted, while each arrival bucket's state is
-evicted once arrivals have moved past it (plus the watermark delay). The stream emits partial
-aggregates; the final result merges them with a batch aggregation, which is exact because every
-partial used here is mergeable: counts add, maxima take the maximum, distinct keys are counted
-after grouping, and HLL sketches union.
+"""Partial aggregates of micro-batches that add up to exact results.
+
+Every micro-batch is aggregated on its own and its partials are stored; a batch aggregation
+merges them. No row can be too late, no operator state is kept, and a restart repeats nothing.
+This is exact because every partial here is mergeable: counts add, maxima take the maximum,
+distinct keys are counted after grouping, and HLL sketches union.
 """
 
 from __future__ import annotations
@@ -16,8 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.streaming.windows import watermarked
-
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -33,8 +28,7 @@ def event_window_starts(time: Column, size: str, slide: str | None = None) -> Co
     """Starts of every epoch-aligned window ``[start, start + size)`` containing ``time``.
 
     Windows start at every multiple of ``slide`` (``size`` when tumbling), so a time falls in
-    size/slide windows. Computed arithmetically, which leaves ``F.window`` free for the arrival
-    bucket (Spark allows one time window per aggregation).
+    size/slide windows.
     """
     size_us = seconds(size) * 1_000_000
     slide_us = seconds(slide or size) * 1_000_000
@@ -45,30 +39,15 @@ def event_window_starts(time: Column, size: str, slide: str | None = None) -> Co
     return F.array(*[F.timestamp_micros(base - F.lit(k * slide_us)) for k in range(size_us // slide_us)])
 
 
-def by_arrival(events: DataFrame, arrival: str, bucket: str, delay: str) -> tuple[DataFrame, Column]:
-    """The events with an arrival-time watermark, and the arrival bucket to group by."""
-    return watermarked(events, arrival, delay), F.window(F.col(arrival), bucket).alias("arrival")
-
-
-def pane_key_partials(
-    events: DataFrame,
-    time: str,
-    arrival: str,
-    key: str,
-    pane: str,
-    bucket: str = "10 minutes",
-    delay: str = "10 minutes",
-) -> DataFrame:
-    """Rows per (arrival bucket, pane, key): ``arrival_start, pane_start, key, rows``.
+def pane_key_partials(events: DataFrame, time: str, key: str, pane: str) -> DataFrame:
+    """Rows per pane and key: ``pane_start, key, rows``.
 
     A pane is a tumbling slice of event time as wide as the windows' slide. Sliding windows are
-    unions of consecutive panes, so the stream keeps one partial per pane instead of one per
-    window (size/slide times fewer), and the merge expands panes into windows.
+    unions of consecutive panes, so one partial is kept per pane instead of one per window
+    (size/slide times fewer), and the merge expands panes into windows.
     """
-    df, bucket_col = by_arrival(events, arrival, bucket, delay)
-    panes = df.select(F.col(arrival), event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key).alias("key"))
-    partials = panes.groupBy(bucket_col, "pane_start", "key").agg(F.count(F.lit(1)).alias("rows"))
-    return partials.select(F.col("arrival.start").alias("arrival_start"), "pane_start", "key", "rows")
+    panes = events.select(event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key).alias("key"))
+    return panes.groupBy("pane_start", "key").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _windows_of_panes(partials: DataFrame, size: str, slide: str, columns: list[str]) -> DataFrame:
@@ -97,23 +76,12 @@ def merge_pane_keys(partials: DataFrame, size: str, slide: str | None, distinct_
     return _with_end(per_window, size, ["event_count", distinct_name])
 
 
-def pane_sketch_partials(
-    events: DataFrame,
-    time: str,
-    arrival: str,
-    key: str,
-    pane: str,
-    lg_k: int = 12,
-    bucket: str = "10 minutes",
-    delay: str = "10 minutes",
-) -> DataFrame:
-    """Rows and an HLL sketch of ``key`` per (arrival bucket, pane)."""
-    df, bucket_col = by_arrival(events, arrival, bucket, delay)
-    panes = df.select(F.col(arrival), event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key))
-    partials = panes.groupBy(bucket_col, "pane_start").agg(
+def pane_sketch_partials(events: DataFrame, time: str, key: str, pane: str, lg_k: int = 12) -> DataFrame:
+    """Rows and an HLL sketch of ``key`` per pane."""
+    panes = events.select(event_window_starts(F.col(time), pane)[0].alias("pane_start"), F.col(key))
+    return panes.groupBy("pane_start").agg(
         F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.col(key), lg_k).alias("sketch")
     )
-    return partials.select(F.col("arrival.start").alias("arrival_start"), "pane_start", "rows", "sketch")
 
 
 def merge_pane_sketches(partials: DataFrame, size: str, slide: str | None, estimate_name: str) -> DataFrame:
@@ -124,12 +92,3 @@ def merge_pane_sketches(partials: DataFrame, size: str, slide: str | None, estim
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias(estimate_name),
     )
     return _with_end(per_window, size, ["event_count", estimate_name])
-
-
-def group_partials(
-    events: DataFrame, arrival: str, keys: list[str], aggs: list[Column], bucket: str = "10 minutes", delay: str = "10 minutes"
-) -> DataFrame:
-    """Aggregates ``aggs`` per (arrival bucket, ``keys``), with ``arrival_start`` in front."""
-    df, bucket_col = by_arrival(events, arrival, bucket, delay)
-    partials = df.groupBy(bucket_col, *keys).agg(*aggs)
-    return partials.select(F.col("arrival.start").alias("arrival_start"), *keys, *[c for c in partials.columns if c not in keys and c != "arrival"])

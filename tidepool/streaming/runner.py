@@ -1,20 +1,35 @@
 """Running streaming queries: sources, sinks and reading back their final results.
 
 Sinks are exactly-once across restarts: the Parquet file sink commits files through its
-metadata log, and the changelog sink overwrites the folder of a micro-batch when the batch is
+metadata log, and the batch sink overwrites the folder of a micro-batch when the batch is
 replayed. Checkpoints belong on shared storage; a new checkpoint replays the source from the
 start and a reused one resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-# Partition column of a changelog folder (names starting with "_" would be hidden from readers).
-BATCH_COLUMN = "changelog_batch"
+# Partition column of a batch sink's folder (names starting with "_" would be hidden from readers).
+BATCH_COLUMN = "micro_batch"
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds ``<folder>/<name>.parquet``: a path, and a file pattern in it if needed.
+
+    Streams read folders. A table stored as a folder of part files is that folder; a table in a
+    single file is found by its name in the folder around it. A missing table is an error.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        raise FileNotFoundError(f"no table at {path}")
+    return (path, None) if files.getFileStatus(place).isDirectory() else (folder, f"{name}.parquet")
 
 
 def table_stream(
@@ -26,13 +41,15 @@ def table_stream(
 ) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet`` as a stream with an explicit schema.
 
-    New files arriving in ``folder`` under that name are picked up oldest first, so rows are
-    read in file order.
+    Files are picked up oldest first; those that arrive later are read as they come.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path, pattern = table_files(spark, folder, name)
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def folder_stream(
@@ -49,20 +66,20 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None) -> StreamingQuery:
-    """Starts a query with ``state_partitions`` shuffle (and state store) partitions.
+    """Starts a query, with ``state_partitions`` shuffle (and state store) partitions if given.
 
-    A new checkpoint records the partition count of its stateful operators, and restarts keep
-    it. By default the count is the session's setting capped at the cluster's parallelism:
-    more state partitions than cores only add state files to write on every micro-batch. The
-    session setting is changed only while the query starts.
+    A new checkpoint records the partition count of its stateful operators for good, so give one
+    that suits the cluster the stream will grow into. The session's setting is the default and is
+    changed only while the query starts.
     """
-    current = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    wanted = state_partitions or min(current, spark.sparkContext.defaultParallelism)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    current = spark.conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
     try:
         return writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(current))
+        if state_partitions:
+            spark.conf.set(SHUFFLE_PARTITIONS, current)
 
 
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -102,59 +119,51 @@ def run_append(
     return _finish(query, available_now)
 
 
-def run_changelog(
+def print_rows(rows: DataFrame) -> None:
+    """Prints every row; they come to the driver one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep=" | ")
+
+
+def run_batches(
     stream: DataFrame,
-    log_dir: str,
+    out_dir: str,
     checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     available_now: bool = True,
     interval: str = "10 seconds",
-    name: str | None = None,
     show: bool = False,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Runs an aggregating stream in update mode, keeping every micro-batch's changed rows.
+    """Writes what ``transform`` makes of every micro-batch, exactly once across restarts.
 
-    Each micro-batch's rows are written to ``<log_dir>/changelog_batch=<id>``; a batch replayed
-    after a failure replaces the folder its own earlier attempt wrote, so the log is
-    exactly-once. Nothing else under ``log_dir`` is touched. ``latest_rows`` turns the log into
-    the current result. Update mode emits open windows too, so the result is complete
-    whenever the query stops, and the watermark still evicts state that can no longer change.
+    Each micro-batch goes to its own folder under ``out_dir``; a batch replayed after a failure
+    replaces what its own earlier attempt wrote. ``transform`` may aggregate: it sees a batch
+    table, so no row is ever too late and no operator state is kept. ``batch_rows`` reads all
+    micro-batches back. With ``show`` their rows are printed as well.
     """
-    spark = stream.sparkSession
-    empty = spark.createDataFrame([], stream.schema).withColumn(BATCH_COLUMN, F.lit(-1).cast("long"))
-    empty.write.mode("ignore").parquet(f"{log_dir}/{BATCH_COLUMN}=-1")
+    spark, schema = stream.sparkSession, transform(stream).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/{BATCH_COLUMN}=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{out_dir}/{BATCH_COLUMN}={batch_id}"
+        transform(batch).write.mode("overwrite").parquet(folder)
         if show:
-            batch.show(truncate=False)
+            print_rows(batch.sparkSession.read.schema(schema).parquet(folder))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if name:
-        writer = writer.queryName(name)
-    query = _start(_trigger(writer, available_now, interval), spark, state_partitions)
-    return _finish(query, available_now)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
-def latest_rows(spark: SparkSession, log_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current result of a changelog: for every key, its row from the latest micro-batch."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    logged = spark.read.schema(with_batch).parquet(log_dir)
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != BATCH_COLUMN]
-    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[v].alias(v) for v in values])
+def batch_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``run_batches`` wrote."""
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(with_batch).parquet(out_dir).drop(BATCH_COLUMN)
 
 
 def run_console(
-    stream: DataFrame, checkpoint: str, mode: str = "append", available_now: bool = True, interval: str = "5 seconds", rows: int = 20
+    stream: DataFrame, checkpoint: str, mode: str = "append", available_now: bool = True, interval: str = "5 seconds"
 ) -> StreamingQuery:
-    """Prints every micro-batch's rows on the console as they arrive (``rows`` per batch)."""
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .option("truncate", "false")
-        .option("numRows", rows)
-    )
-    query = _trigger(writer, available_now, interval).start()
-    return _finish(query, available_now)
+    """Prints every micro-batch's rows as they arrive."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, _: print_rows(batch))
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
