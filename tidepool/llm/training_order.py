@@ -85,6 +85,8 @@ def write_shards(
     shard. ``documents`` must be read from files, whose rows come in the same order each time.
     """
     spark, size = documents.sparkSession, length * len(padding)
+    if documents.isEmpty():
+        return spark.createDataFrame([], "slot long, shard int, byte_offset long, doc_ids array<long>")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").rdd
     counts = rows.mapPartitions(lambda part: [-(-sum(len(encode(r[1] or "")) for r in part) // size)]).collect()
     starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64).tolist()
