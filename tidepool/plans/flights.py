@@ -415,12 +415,16 @@ FROM flight_events GROUP BY 1
 """
 
 LIFECYCLE_CHECKS_SQL = """
-WITH e AS (SELECT flight_id, event_time, lower(trim(status)) AS s FROM flight_events),
+WITH e AS (SELECT flight_id, event_id, event_time, lower(trim(status)) AS s FROM flight_events),
 f AS (SELECT flight_id, count(*) AS event_count,
              count(*) FILTER (WHERE s = 'scheduled') AS sched,
              count(*) FILTER (WHERE s = 'canceled') AS canc,
              count(*) FILTER (WHERE s IN ('active', 'landed', 'diverted')) AS flown,
              count(*) FILTER (WHERE s IS NULL OR s NOT IN ('scheduled', 'active', 'canceled', 'landed', 'diverted')) AS unk,
+             count(*) FILTER (WHERE s = 'active') AS active,
+             count(*) FILTER (WHERE s = 'landed') AS landed,
+             count(*) FILTER (WHERE s = 'diverted') AS diverted,
+             count(DISTINCT event_id) FILTER (WHERE s = 'scheduled') AS sched_ids,
              min(event_time) AS first_t,
              min(event_time) FILTER (WHERE s = 'scheduled') AS first_sched,
              max(event_time) FILTER (WHERE s IN ('scheduled', 'active')) AS last_open,
@@ -431,6 +435,9 @@ p AS (SELECT flight_id, event_count, concat_ws(',',
              CASE WHEN first_sched > first_t THEN 'scheduled_not_first' END,
              CASE WHEN canc > 0 AND flown > 0 THEN 'canceled_and_flown' END,
              CASE WHEN last_open > first_end THEN 'event_after_end' END,
+             CASE WHEN sched_ids > 1 THEN 'several_scheduled' END,
+             CASE WHEN landed + diverted > 0 AND active = 0 THEN 'ended_without_active' END,
+             CASE WHEN landed > 0 AND diverted > 0 THEN 'landed_and_diverted' END,
              CASE WHEN unk > 0 THEN 'unknown_status' END) AS problems FROM f)
 SELECT flight_id, event_count, problems FROM p WHERE problems <> ''
 """
