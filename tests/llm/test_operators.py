@@ -92,6 +92,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_copies_of_one_text_are_linked_as_by_comparing_all(spark):
+    base, texts = prose(1, 100).split(), []
+    for seed in range(120):  # from nearly equal to clearly different
+        changed, draw = list(base), random.Random(seed)
+        for at in draw.sample(range(100), seed % 9):
+            changed[at] = draw.choice(WORDS)
+        texts.append(" ".join(changed))
+    texts = texts[8:] + texts[:8]
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(98)} for t in texts]
+    component = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    rows = near_duplicates.near_duplicates(documents(spark, texts), words=3, percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == component and len(set(component)) > 10
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3), (1, 2)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

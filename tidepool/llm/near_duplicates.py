@@ -2,8 +2,8 @@
 
 Two small collections of minhash groups are computed for each document. A table key joins one
 group of the first collection with one of the second, so 2 x 10 groups give 100 tables. In every
-bucket of a table, all documents are compared with its first one; those that differ from it and
-are not yet linked otherwise are then compared with all others of the bucket.
+bucket of a table, all documents are compared with its first one. Where that leaves documents
+unlinked, they are compared with those of the bucket's others that share rare enough shingles.
 """
 
 from __future__ import annotations
@@ -103,6 +103,38 @@ def confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
     return both.mapInArrow(run, "a bigint, b bigint, similar boolean")
 
 
+def sharing_rare_shingles(members: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` in different groups that can still be similar enough; at least one is ``apart``.
+
+    With every set ordered from its rarest shingle to its commonest, the first shingle that two
+    sets share bounds their intersection by what follows it. No similar pair is left out. Near
+    copies differ in rare shingles, so few others remain, however many documents resemble each other.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([shingles(text.as_py(), words).view(np.int64) for text in batch.column(3)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sets], names=["doc_id", "group", "apart", "shingles"])
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    held = members.join(texts, "doc_id").select("doc_id", "group", "apart", "text")
+    held = held.mapInArrow(run, "doc_id bigint, group bigint, apart boolean, shingles array<bigint>")
+    held = held.select("doc_id", "group", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = staged(held, "shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = held.join(shared, "shingle").groupBy("doc_id", "group", "apart", "n")
+    ordered = ordered.agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
+    # Shingles that no other document has come first; ``rest`` counts a shingle and those after it.
+    ordered = ordered.select("doc_id", "group", "apart", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "item"))
+    ordered = ordered.select("doc_id", "group", "apart", "n", (F.col("m") - F.col("at")).alias("rest"), "item.shingle")
+    ordered = staged(ordered.filter(f"100 * rest >= {percent} * n"), "rare-shingles")
+
+    other = ordered.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "rest")])
+    pairs = ordered.filter("apart").join(other, "shingle").filter("group <> other_group")
+    pairs = pairs.filter(f"(100 + {percent}) * least(rest, other_rest) >= {percent} * (n + other_n)")
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``kept`` (the component's smallest id).
 
@@ -130,17 +162,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     links = compared.filter("similar").select("a", "b")
     groups = staged(connected_components(links), "components")
 
-    # What a bucket's first document doesn't reach is compared with the bucket's other documents.
+    # What a bucket's first document doesn't reach may be linked with the bucket's other documents.
     group_of = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"group_{side}"))
     grouped = buckets.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
-    grouped = grouped.withColumns({"group_a": F.coalesce("group_a", "a"), "group_b": F.coalesce("group_b", "b")})
-    apart = staged(grouped.filter("group_a <> group_b").select("key", "b", "n", "group_b"), "apart")
-    if apart.take(1):
-        others = grouped.join(apart.select("key").distinct(), "key", "left_semi")
-        others = others.select("key", F.col("b").alias("a"), F.col("n").alias("n_a"), "group_b").withColumnRenamed("group_b", "group_a")
-        more = apart.join(others, "key").filter(f"group_a <> group_b and {sizes_fit}")
-        more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = more.join(compared, ["a", "b"], "left_anti")
+    grouped = grouped.select("key", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group"))
+    open_keys = grouped.filter("group_a <> group").select("key").distinct()
+    members = grouped.join(open_keys, "key", "left_semi").groupBy("b")
+    members = members.agg(F.min("group").alias("group"), F.max(F.expr("group_a <> group")).alias("apart"))
+    members = staged(members.withColumnRenamed("b", "doc_id"), "open-buckets")
+    if members.take(1):
+        more = sharing_rare_shingles(members, documents, words, percent).join(compared, ["a", "b"], "left_anti")
         further = staged(confirmed(more, documents, words, percent).filter("similar").select("a", "b"), "further-links")
         if further.take(1):
             groups = connected_components(links.union(further))
