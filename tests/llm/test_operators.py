@@ -130,6 +130,35 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert lines.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def distance(a, b):
+    """Edit distance between two lists."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_lines_with_a_fifth_of_their_words_changed_are_linked(spark):
+    texts = []
+    for seed, count in enumerate([5, 6, 9, 10, 15, 16, 20, 40, 60, 200]):
+        words, draw = prose(seed, count).split(), random.Random(seed)
+        for share in (0, 0.1, 0.2, 0.3):  # evenly spread, which leaves the shortest runs
+            changed = round(share * count)
+            at = {(2 * k + 1) * count // (2 * changed) for k in range(changed)}
+            texts.append(" ".join(f"new{draw.random()}".replace(".", "") if i in at else w for i, w in enumerate(words)))
+        texts.append(" ".join([*words, "more"]))
+    split = [t.split() for t in texts]
+    near = [(i, j) for j in range(len(texts)) for i in range(j) if distance(split[i], split[j]) <= max(len(split[i]), len(split[j])) // 5]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, j in near:
+            group[i] = group[j] = min(group[i], group[j])
+    kept = [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert kept == sorted(set(group))
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     texts = [*ODD[:5], *[prose(i, 5 + i % 40) for i in range(300)], *[prose(1)] * 200]
     rows = sharding.shards(documents(spark, texts), count=8).collect()
