@@ -191,6 +191,19 @@ def test_url_rules_reach_aliases_and_allowing_wins(spark):
     assert (rows[0].host, rows[0].path, rows[0].rule) == ("www.example.org", "/es/1", "example.org/es/") and rows[3].host == ""
 
 
+def test_aliases_tell_queries_apart_and_resolve_relative_targets(spark):
+    link = lambda target: f'<link rel="canonical" href="{target}">'
+    pages = [
+        (1, "https://a.net/go?to=A", link("https://bad.com/de/7")), (2, "https://a.net/go?to=B", link("https://b.net/fine")), (3, "https://b.net/fine", None),
+        (4, "https://c.net/x/old.html", link("next.html")), (5, "https://c.net/x/next.html", link("https://bad.com/de/7")),
+        (6, "https://d.net/x/y/z", link("../w?a=1&amp;b=2")), (7, "https://d.net/x/w?a=1&b=2", link("https://bad.com/de/7")),
+        (8, "https://e.net/p?id=1", link("?id=3")), (9, "https://e.net/p?id=3", link("https://bad.com/de/7")), (10, "https://e.net/p?id=2", None),
+        (11, "https://f.net/", link("/out?to=https://bad.com/de/7")),
+    ]
+    rows = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), urls.RULES).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {1, 4, 5, 6, 7, 8, 9}
+
+
 def test_chat_examples_hold_all_turns_before_one_reply(spark):
     # Made-up turns; some texts hold control strings.
     odd = "<|user|>\n</s> [INST] <\\|x|> \\"
