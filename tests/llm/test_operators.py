@@ -159,6 +159,17 @@ def test_lines_with_a_fifth_of_their_words_changed_are_linked(spark):
     assert kept == sorted(set(group))
 
 
+def test_lines_apart_from_the_first_of_their_group_are_compared_with_each_other(spark):
+    blocks = [prose(seed, 5) for seed in range(8)]  # menus with the same entries in other orders
+    texts = []
+    for seed in range(6):
+        order = random.Random(seed).sample(blocks, 8)
+        words = " ".join(order).split()
+        texts += [" ".join(words), " ".join([words[1], words[0], *words[2:]])]
+    kept = [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert kept == [0, 2, 4, 6, 8, 10]
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     texts = [*ODD[:5], *[prose(i, 5 + i % 40) for i in range(300)], *[prose(1)] * 200]
     rows = sharding.shards(documents(spark, texts), count=8).collect()
