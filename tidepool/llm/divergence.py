@@ -26,7 +26,7 @@ WHOLE = 1_000_000_000
 #: Terms listed per source.
 TOP_TERMS = 10
 #: Counts held by one shard, whatever the number of terms and sources.
-SHARD_CELLS = 1_000_000
+SHARD_CELLS = 100_000
 #: Characters of text counted at a time.
 PART_CHARS = 1 << 24
 
