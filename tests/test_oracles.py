@@ -64,6 +64,7 @@ CASES = {
     "consumer": (writing(feed.consumer_job_from_tables, "t-consumer"), feed.CONSUMER_SQL),
     "round_trip": (writing(feed.round_trip_from_tables, "t-round-trip"), feed.ROUND_TRIP_SQL),
     "flights_canceled": (writing(flights.canceled_from_tables, "t-canceled"), flights.CANCELED_SQL),
+    "status_today": (writing(flights.status_today_from_tables, "t-today"), flights.STATUS_TODAY_SQL),
     "airport_enrich": (writing(flights.airport_enrich_from_tables, "t-enrich"), flights.AIRPORT_ENRICH_SQL),
     "sliding_counts": (writing(flights.sliding_counts_from_tables, "t-sliding"), flights.SLIDING_COUNTS_SQL),
     "landed_per_minute": (writing(flights.landed_per_minute_from_tables, "t-landed"), flights.LANDED_PER_MINUTE_SQL),

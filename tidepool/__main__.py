@@ -67,11 +67,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--out", required=True)
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--continuous", action="store_true")
+
+    live = jobs.add_parser("flights-live", help="keep the six flight results up to date and print new and changed rows")
+    live.add_argument("--tables", required=True, help="folder holding flight_events.parquet files and airports.parquet")
+    live.add_argument("--out", required=True, help="folder of the results; the same one resumes the stream")
+    live.add_argument("--continuous", action="store_true")
     return parser
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
-    from tidepool.plans import catalog, cohort, feed, flights, sales, words
+    from tidepool.plans import catalog, cohort, feed, flights, flights_live, sales, words
     from tidepool.sources import topics
 
     if args.job == "catalog":
@@ -102,6 +107,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         result = feed.consume(spark, topic, args.out, args.checkpoint, available_now=not args.continuous, show=True)
         if args.continuous:
             spark.streams.awaitAnyTermination()
+    elif args.job == "flights-live":
+        events, airports = flights.event_stream(spark, args.tables), flights.read_airports(spark, args.tables)
+        query = flights_live.keep_up_to_date(events, airports, args.out, available_now=not args.continuous, show=True)
+        if args.continuous:
+            query.awaitTermination()
+        result = flights_live.row_counts(spark, args.out)
     else:
         query = flights.ingest(
             flights.event_stream(spark, args.tables), args.out, args.checkpoint, available_now=not args.continuous

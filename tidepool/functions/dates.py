@@ -46,6 +46,6 @@ def utc_timestamp(date: Column, time: Column) -> Column:
     )
 
 
-def today_utc() -> Column:
-    """The calendar date in UTC at which a query, or a stream's micro-batch, runs."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int"))
+def utc_date(instant: Column) -> Column:
+    """The calendar date in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))

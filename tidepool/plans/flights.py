@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool import schemas
-from tidepool.functions.dates import today_utc
+from tidepool.functions.dates import utc_date
 from tidepool.session import run_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming import joins, partials, runner
@@ -52,11 +52,11 @@ def read_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_on(events: DataFrame, as_of: datetime.date | str | None = None) -> DataFrame:
-    """Status of flights departing on ``as_of`` (default: today in UTC), one row per event.
+    """Status of flights departing on ``as_of``, one row per event.
 
-    On a stream, today is the day on which each micro-batch runs.
+    By default that is today: the UTC date on which an event arrived, so it moves on with the stream.
     """
-    day = today_utc() if as_of is None else F.lit(as_of).cast("date")
+    day = utc_date(F.col("ingest_time")) if as_of is None else F.lit(as_of).cast("date")
     return events.filter(F.col("departure_date") == day).select(
         "flight_id", "flight_number", "status", "event_time"
     )
@@ -108,31 +108,65 @@ def landed_per_minute(
     return window_counts(with_status(events, status), "event_time", size, distinct_of="flight_id", watermark=watermark)
 
 
-def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark: str = WATERMARK) -> DataFrame:
-    """Each flight's ``scheduled`` event paired with its ``active`` events up to ``within`` later.
+PAIR_COLUMNS = ["flight_id", "scheduled_event_id", "active_event_id", "scheduled_time", "active_time"]
+
+
+def event_pairs(
+    first: DataFrame, second: DataFrame, within: str = "1 hour", watermark: str = WATERMARK, wait: str | None = None
+) -> DataFrame:
+    """``scheduled`` events of ``first`` with ``active`` events of ``second`` up to ``within`` later, and both arrival times.
 
-    On a batch table every pair is found. On a stream the join keeps each side's rows until the
-    event-time watermark passes their time bound, so a row later than the watermark delay can miss
-    its partner; for complete pairs land the stream first (``ingest``) and pair the landed rows.
+    On streams the join keeps each side's rows until the watermark on event time passes their time
+    bound. With ``wait`` the watermark is on arrival time instead: partners that arrive up to ``wait``
+    apart meet, however late they are, and rows are kept for no longer than that.
     """
-    scheduled = with_status(events, "scheduled").select(
-        F.col("flight_id").alias("s_flight"),
-        F.col("event_id").alias("scheduled_event_id"),
-        F.col("event_time").alias("scheduled_time"),
-    )
-    active = with_status(events, "active").select(
-        F.col("flight_id").alias("a_flight"),
-        F.col("event_id").alias("active_event_id"),
-        F.col("event_time").alias("active_time"),
+    side = lambda events, status: with_status(events, status).select(
+        F.col("flight_id").alias(f"{status}_flight"),
+        F.col("event_id").alias(f"{status}_event_id"),
+        F.col("event_time").alias(f"{status}_time"),
+        F.col("ingest_time").alias(f"{status}_arrival"),
     )
-    columns = "s_flight", "a_flight", "scheduled_time", "active_time", within
-    if events.isStreaming:
+    scheduled, active = side(first, "scheduled"), side(second, "active")
+    columns = "scheduled_flight", "active_flight", "scheduled_time", "active_time", within
+    if not first.isStreaming:
+        pairs = joins.pair_all_within(scheduled, active, *columns)
+    elif wait is None:
         pairs = joins.pair_within(scheduled, active, *columns, watermark)
     else:
-        pairs = joins.pair_all_within(scheduled, active, *columns)
-    return pairs.select(
-        F.col("s_flight").alias("flight_id"), "scheduled_event_id", "active_event_id", "scheduled_time", "active_time"
-    )
+        pairs = joins.pair_arriving_within(scheduled, active, *columns, "scheduled_arrival", "active_arrival", wait)
+    return pairs.select(F.col("scheduled_flight").alias("flight_id"), *PAIR_COLUMNS[1:], "scheduled_arrival", "active_arrival")
+
+
+def scheduled_active_pairs(events: DataFrame, within: str = "1 hour", watermark: str = WATERMARK) -> DataFrame:
+    """Each flight's ``scheduled`` event paired with its ``active`` events up to ``within`` later.
+
+    On a batch table every pair is found. On a stream a row later than the watermark can miss its
+    partner; ``late_tolerant_pairs`` delivers those too.
+    """
+    return event_pairs(events, events, within, watermark).select(*PAIR_COLUMNS)
+
+
+def late_tolerant_pairs(
+    spark: SparkSession, folder: str, out_dir: str, within: str = "1 hour", wait: str = "5 hours", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """All scheduled/active pairs, with how long their partners waited for each other.
+
+    The stream delivers pairs whose partners arrive up to ``wait`` apart to ``out_dir/live`` and holds
+    no row for longer. A batch pass over the stored events adds what it has not delivered: pairs that
+    waited longer, and those of rows that arrived out of order. Running it again on the same
+    ``out_dir`` resumes the stream. ``waited_seconds`` is rounded down; ``in_wait`` tells whether the
+    time between both arrivals is at most ``wait``.
+    """
+    stream = event_stream(spark, folder, max_files_per_trigger)
+    live = event_pairs(stream, stream, within, wait=wait)
+    partitions = spark.sparkContext.defaultParallelism
+    runner.run_append(live, f"{out_dir}/live", f"{out_dir}/checkpoint", state_partitions=partitions)
+    delivered = spark.read.schema(live.schema).parquet(f"{out_dir}/live").select(*live.columns)
+    events = read_events(spark, folder)
+    pairs = delivered.unionAll(event_pairs(events, events, within).exceptAll(delivered))
+    micros = F.abs(F.unix_micros("active_arrival") - F.unix_micros("scheduled_arrival"))
+    waited = F.floor(micros / 1_000_000).cast("bigint").alias("waited_seconds")
+    return pairs.select(*PAIR_COLUMNS, waited, (micros <= partials.seconds(wait) * 1_000_000).alias("in_wait"))
 
 
 def canceled_by_airport(events: DataFrame, airports: DataFrame, status: str = "canceled") -> DataFrame:
@@ -226,7 +260,7 @@ def _drain_partials(
 def status_today_from_tables(
     spark: SparkSession, folder: str, out_dir: str | None = None, as_of: datetime.date | str | None = None
 ) -> DataFrame:
-    """Status of flights departing on ``as_of`` (default: today in UTC), drained from the stream."""
+    """Status of flights departing on ``as_of`` (default: the day of arrival), drained from the stream."""
     out_dir = out_dir or run_dir(spark, "flights-status-today")
     return _drain_append(spark, status_on(event_stream(spark, folder), as_of), out_dir)
 
@@ -244,8 +278,14 @@ def airport_enrich_from_tables(spark: SparkSession, folder: str, out_dir: str |
 
 def scheduled_active_pairs_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or run_dir(spark, "flights-scheduled-active-pairs")
-    both = event_stream(spark, folder).filter(F.col("status").isin("scheduled", "active"))
-    return scheduled_active_pairs(_drain_append(spark, both, out_dir))
+    return late_tolerant_pairs(spark, folder, out_dir).select(*PAIR_COLUMNS)
+
+
+def late_tolerant_pairs_from_tables(
+    spark: SparkSession, folder: str, out_dir: str | None = None, wait: str = "5 hours"
+) -> DataFrame:
+    """Scheduled/active pairs with the time their partners waited, rows arriving hours late included."""
+    return late_tolerant_pairs(spark, folder, out_dir or run_dir(spark, "flights-late-tolerant-pairs"), wait=wait)
 
 
 def sliding_counts_from_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -387,6 +427,21 @@ SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
 FROM flight_events WHERE status = 'landed' GROUP BY 1
 """
 
+LATE_TOLERANT_PAIRS_SQL = """
+SELECT s.flight_id, s.event_id AS scheduled_event_id, a.event_id AS active_event_id,
+       s.event_time AS scheduled_time, a.event_time AS active_time,
+       abs(epoch_us(a.ingest_time) - epoch_us(s.ingest_time)) // 1000000 AS waited_seconds,
+       abs(epoch_us(a.ingest_time) - epoch_us(s.ingest_time)) <= 5 * 3600 * 1000000::BIGINT AS in_wait
+FROM flight_events s JOIN flight_events a
+  ON a.flight_id = s.flight_id AND a.event_time BETWEEN s.event_time AND s.event_time + INTERVAL 1 HOUR
+WHERE s.status = 'scheduled' AND a.status = 'active'
+"""
+
+STATUS_TODAY_SQL = """
+SELECT flight_id, flight_number, status, event_time FROM flight_events
+WHERE departure_date = CAST(ingest_time AT TIME ZONE 'UTC' AS DATE)
+"""
+
 SCHEDULED_ACTIVE_PAIRS_SQL = """
 SELECT s.flight_id, s.event_id AS scheduled_event_id, a.event_id AS active_event_id,
        s.event_time AS scheduled_time, a.event_time AS active_time

@@ -56,3 +56,28 @@ def pair_within(
         & (F.col(time_right) <= F.col(time_left) + F.expr(f"INTERVAL {within}"))
     )
     return left.join(right, cond, "inner")
+
+
+def pair_arriving_within(
+    left: DataFrame,
+    right: DataFrame,
+    key_left: str,
+    key_right: str,
+    time_left: str,
+    time_right: str,
+    within: str,
+    arrival_left: str,
+    arrival_right: str,
+    wait: str,
+) -> DataFrame:
+    """``pair_within`` for streams with rows of any age: both sides wait up to ``wait`` for a partner to arrive.
+
+    The watermarks are on arrival times, which advance with the stream, so no row is too old when it
+    comes and each one is dropped from the state once ``wait`` has passed.
+    """
+    left = watermarked(left, arrival_left, "1 second")
+    right = watermarked(right, arrival_right, "1 second")
+    interval = F.expr(f"INTERVAL {wait}")
+    times = F.col(time_right).between(F.col(time_left), F.col(time_left) + F.expr(f"INTERVAL {within}"))
+    arrivals = F.col(arrival_right).between(F.col(arrival_left) - interval, F.col(arrival_left) + interval)
+    return left.join(right, (F.col(key_left) == F.col(key_right)) & times & arrivals, "inner")

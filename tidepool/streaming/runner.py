@@ -82,7 +82,7 @@ def _start(writer, spark: SparkSession, state_partitions: int | None, path: str
             spark.conf.set(SHUFFLE_PARTITIONS, current)
 
 
-def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+def finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
         error = query.exception()
@@ -91,7 +91,7 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -115,8 +115,8 @@ def run_append(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    query = _start(_trigger(writer, available_now, interval), stream.sparkSession, state_partitions, out_dir)
-    return _finish(query, available_now)
+    query = _start(trigger(writer, available_now, interval), stream.sparkSession, state_partitions, out_dir)
+    return finish(query, available_now)
 
 
 def print_rows(rows: DataFrame) -> None:
@@ -151,7 +151,7 @@ def run_batches(
             print_rows(batch.sparkSession.read.schema(schema).parquet(folder))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+    return finish(trigger(writer, available_now, interval).start(), available_now)
 
 
 def batch_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
@@ -166,4 +166,4 @@ def run_console(
     """Prints every micro-batch's rows as they arrive."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, _: print_rows(batch))
-    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+    return finish(trigger(writer, available_now, interval).start(), available_now)
