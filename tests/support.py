@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = [
-    "tv_series", "tv_shows", "pizza_orders", "order_details", "pizzas", "pizza_types", "patients",
+    "tv_series", "tv_shows", "tv_crawls", "pizza_orders", "order_details", "pizzas", "pizza_types", "patients",
     "word_lines", "posts", "feed_messages", "flight_events", "airports",
 ]
 

@@ -82,14 +82,14 @@ def group_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFram
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def latest_copy(df: DataFrame, keys: list[str], version: str) -> DataFrame:
+def latest_copy(df: DataFrame, keys: list[str], version: str | Column) -> DataFrame:
     """One row per key: the copy with the largest ``version``.
 
     ``max_by`` is aggregated partially on each input partition, so a key with many copies
     never gathers all of them in one task.
     """
     others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest"))
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_latest"))
     return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in others]).select(*df.columns)
 
 

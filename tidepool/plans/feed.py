@@ -152,6 +152,9 @@ def classified(envelopes: DataFrame, keep: list[str]) -> DataFrame:
     later filter on ``kind`` stays above the generator instead of being pushed down with the
     decoding inlined into it (which would parse every message again).
     """
+    # A repeated key is no fault: its last value counts. The session keeps the setting, as it must
+    # hold whenever the result runs.
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = msg.parse_object(F.col("msg_value"))
     parsed = envelopes.select(*keep, doc.alias("_doc"))
     kind = msg.message_kind(F.col("_doc"))
