@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidepool import schemas
 from tidepool.functions.dates import clock_time_ok, iso_date, utc_timestamp
-from tidepool.operators.quality import one_row_per_reason, reasons, split_rows
+from tidepool.operators.quality import observe, one_row_per_reason, reasons, split_rows
 from tidepool.operators.relational import first_in_order, top_per_group
 from tidepool.session import logger, run_dir
-from tidepool.sources.files import read_csv_bundle, write_parquet
+from tidepool.sources.files import read_csv_bundle, read_csv_lines, write_parquet
 from tidepool.sources.tables import read_table
 
 log = logger("sales")
@@ -57,6 +59,22 @@ def read_sales_csv(
     return read_csv_bundle(spark, folder, TABLES, encoding, files)
 
 
+def load_lines(spark: SparkSession, path: str | list[str], out_dir: str, encoding: str = "iso-8859-1") -> DataFrame:
+    """Loads order lines from CSV files; damaged lines are set aside with their text and never stop the load.
+
+    One pass writes the good lines to ``out_dir/damaged=false`` and the others to
+    ``out_dir/damaged=true``. Returns both, a damaged one as its ``bad_line`` only.
+    """
+    found = read_csv_lines(spark, path, schemas.ORDER_DETAILS, encoding)
+    damaged = F.col("bad_line").isNotNull()
+    watched, seen = observe(found.withColumn("damaged", damaged), "sales_lines", {"damaged": F.count_if(damaged)})
+    write_parquet(watched, out_dir, partition_by=["damaged"])
+    if seen.get["damaged"]:
+        log.warning("%d damaged order lines set aside in %s/damaged=true", seen.get["damaged"], out_dir)
+    placed = T.StructType([*found.schema.fields, T.StructField("damaged", T.BooleanType())])
+    return spark.read.schema(placed).parquet(out_dir).drop("damaged")
+
+
 def menu(tables: dict[str, DataFrame]) -> DataFrame:
     """Menu items with their recipe and category."""
     items = tables["pizzas"].select("pizza_id", "pizza_type_id")

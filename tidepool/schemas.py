@@ -124,3 +124,13 @@ FEED_MESSAGES = T.StructType(
         T.StructField("msg_value", T.BinaryType()),
     ]
 )
+
+# Order lines of the pizza sales, as their CSV files name them.
+ORDER_DETAILS = T.StructType(
+    [
+        T.StructField("order_details_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("pizza_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+    ]
+)

@@ -7,6 +7,7 @@ spent on inference and a bad file cannot silently change a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Charset aliases that Java does not accept under the short name.
@@ -55,6 +56,25 @@ def read_csv_checked(
     return good, rejected
 
 
+def read_csv_lines(spark: SparkSession, path: str | list[str], schema: T.StructType, encoding: str = "iso-8859-1") -> DataFrame:
+    """Header CSV with one record per line: the fields of ``schema``, and ``bad_line`` for lines that don't fit it.
+
+    A line fits if it has exactly the schema's fields and each value has its field's type or is
+    empty. All others, blank ones too, give null fields and their own text, so every line but the
+    headers gives a row.
+    """
+    header = ",".join(schema.names)
+    line = F.decode(F.col("value").cast("binary"), java_charset(encoding)).alias("line")
+    lines = spark.read.text(path).select(line).filter(F.col("line") != header)
+    corrupt = "_corrupt_record"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, "escape": '"'}
+    placed = T.StructType([*schema.fields, T.StructField(corrupt, T.StringType())])
+    parsed = lines.select("line", F.from_csv("line", placed.simpleString()[7:-1].replace(":", " "), options).alias("record"))
+    fits = F.col("record").isNotNull() & F.col(f"record.{corrupt}").isNull() & (F.trim("line") != "")
+    fields = [F.when(fits, F.col(f"record.{f.name}")).alias(f.name) for f in schema.fields]
+    return parsed.select(*fields, F.when(~fits, F.col("line")).alias("bad_line"))
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str], encoding: str = "iso-8859-1") -> DataFrame:
     """Header CSV with every column as text, decoded from ``encoding`` (Latin-1 by default).
 
