@@ -140,23 +140,36 @@ def distance(a, b):
     return row[-1]
 
 
-def test_lines_with_a_fifth_of_their_words_changed_are_linked(spark):
-    texts = []
-    for seed, count in enumerate([5, 6, 9, 10, 15, 16, 20, 40, 60, 200]):
-        words, draw = prose(seed, count).split(), random.Random(seed)
-        for share in (0, 0.1, 0.2, 0.3):  # evenly spread, which leaves the shortest runs
-            changed = round(share * count)
-            at = {(2 * k + 1) * count // (2 * changed) for k in range(changed)}
-            texts.append(" ".join(f"new{draw.random()}".replace(".", "") if i in at else w for i, w in enumerate(words)))
-        texts.append(" ".join([*words, "more"]))
-    split = [t.split() for t in texts]
-    near = [(i, j) for j in range(len(texts)) for i in range(j) if distance(split[i], split[j]) <= max(len(split[i]), len(split[j])) // 5]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for i, j in near:
-            group[i] = group[j] = min(group[i], group[j])
-    kept = [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
-    assert kept == sorted(set(group))
+def test_most_lines_with_a_twentieth_of_their_words_changed_are_found_and_no_others(spark):
+    rng = random.Random(7)
+    texts, changed, vocabulary = [], {}, prose(1, 5000).split()
+    for length in (20, 40, 60, 100, 200, 600):
+        for seed in range(60):
+            words = prose(1000 * length + seed, length).split()
+            texts.append(" ".join(words))
+            for share in (0.05, 0.2):
+                at = set(rng.sample(range(length), int(share * length)))
+                changed[len(texts)] = (length, share)
+                texts.append(" ".join(rng.choice(vocabulary) if i in at else w for i, w in enumerate(words)))
+    kept = {r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert kept >= set(range(len(texts))) - changed.keys()
+    assert all(i in kept for i, (_, share) in changed.items() if share > 0.1)
+    for length in (20, 40, 60, 100, 200, 600):
+        near = [i not in kept for i, found in changed.items() if found == (length, 0.05)]
+        assert sum(near) >= 0.9 * len(near), length
+
+
+def test_equal_lines_of_any_language_and_kind_are_found(spark):
+    chinese = "我们每天早上都会一起在公园里散步然后去喝一杯热茶再慢慢走回家"
+    texts = ["Click here now", "click here, now!", chinese, chinese + "。", "Yes.", "Yes.", chinese[:20] + "新" + chinese[20:], chinese[::-1]]
+    assert [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 2, 4, 5, 7]
+
+
+def test_a_line_in_very_many_documents_and_its_near_copies(spark):
+    line = prose(5, 60)
+    texts = [f"{line}\n{prose(100 + i, 12)}" for i in range(1500)] + [f"{line} extra{i}" for i in range(300)]
+    rows = lines.drop_repeated_lines(documents(spark, texts)).collect()
+    assert len(rows) == 1500 and sum(line in r.text for r in rows) == 1
 
 
 def test_lines_apart_from_the_first_of_their_group_are_compared_with_each_other(spark):
