@@ -51,3 +51,18 @@ def test_damaged_lines_are_set_aside_with_their_text(spark, scratch, caplog):
     assert sorted(r.bad_line for r in rows if r.bad_line is not None) == sorted(bad)
     assert all(r[f] is None for r in rows if r.bad_line is not None for f in fields)
     assert f"{len(bad)} damaged order lines" in caplog.text
+
+
+def test_the_sales_job_leaves_out_damaged_lines(spark, scratch, caplog):
+    tables = sales.read_sales(spark, tables_dir("sf0.001"))
+    for name, rows in tables.items():
+        rows.write.csv(os.path.join(scratch, "csv", name), header=True, escape='"', encoding="ISO-8859-1")
+    with open(os.path.join(scratch, "csv", "order_details", "damaged.csv"), "w") as out:
+        out.write("order_details_id,order_id,pizza_id,quantity\n1,1,cali_ckn_l\n")
+    found = sales.batch_job_from_csv(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "out"))
+    plain = sales.batch_job(spark, sales.read_sales_as_text(spark, tables_dir("sf0.001")), os.path.join(scratch, "plain"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert "1 damaged order lines" in caplog.text
+    with pytest.raises(Exception):
+        sales.batch_job_from_csv(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "none"))
+    assert "sales job cannot read its input" in caplog.text

@@ -87,10 +87,11 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         )
     elif args.job == "sales":
         files = sales.DATASET_FILES if args.dataset_layout else None
-        tables = (
-            sales.read_sales_csv(spark, args.csv, args.encoding, files) if args.csv else sales.read_sales_as_text(spark, args.tables)
+        result = (
+            sales.batch_job_from_csv(spark, args.csv, args.out, args.encoding, files)
+            if args.csv
+            else sales.batch_job(spark, sales.read_sales_as_text(spark, args.tables), args.out)
         )
-        result = sales.batch_job(spark, tables, args.out)
     elif args.job == "words":
         result = (
             words.cluster_job_from_text(spark, args.text, args.out)

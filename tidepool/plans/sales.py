@@ -75,6 +75,24 @@ def load_lines(spark: SparkSession, path: str | list[str], out_dir: str, encodin
     return spark.read.schema(placed).parquet(out_dir).drop("damaged")
 
 
+def batch_job_from_csv(
+    spark: SparkSession, folder: str, out_dir: str, encoding: str = "iso-8859-1", files: dict[str, str] | None = None
+) -> DataFrame:
+    """Runs the sales job over CSV files (see ``read_sales_csv``), without damaged order lines.
+
+    These are set aside with their text in a folder that a warning names.
+    """
+    try:
+        tables = read_sales_csv(spark, folder, encoding, files)
+        details = f"{folder.rstrip('/')}/{(files or {}).get('order_details', 'order_details')}"
+        found = load_lines(spark, details, run_dir(spark, "sales-order-lines"), encoding).filter("bad_line is null")
+    except Exception as exc:
+        log.error("sales job cannot read its input: %s", exc)
+        raise
+    lines = found.select(*[F.col(c).cast("string").alias(c) for c in schemas.ORDER_DETAILS.names])
+    return batch_job(spark, tables | {"order_details": lines}, out_dir)
+
+
 def menu(tables: dict[str, DataFrame]) -> DataFrame:
     """Menu items with their recipe and category."""
     items = tables["pizzas"].select("pizza_id", "pizza_type_id")
