@@ -83,6 +83,36 @@ def test_quality_is_learned_from_labelled_neighbours(spark):
     assert [r.score for r in odd] == [0.5] * len(ODD)
 
 
+def test_texts_of_one_form_are_told_apart_by_their_words(spark):
+    other = [f"v{w[1:]}" for w in WORDS]  # the same lengths and classes of characters
+    letters = lambda text: text.translate(str.maketrans("0123456789", "abcdefghij"))
+    texts = [letters(" ".join(random.Random(i).choices((WORDS, other)[i % 2][:80], k=60))) for i in range(240)]
+    labels = spark.createDataFrame([(i, (i + 1) % 2) for i in range(len(texts))], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    rows = quality.score(docs, quality.learn_from(docs, labels)).withColumn("held", quality.held_out()).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in rows if r.held)
+    assert quality.score(documents(spark, []), quality.learn_from(documents(spark, []), labels)).count() == 0
+
+
+def test_votes_equal_those_of_comparing_one_by_one():
+    texts = [prose(i, 5 + i % 50) for i in range(100)] + [prose(1, 6)] * 30  # copies are equally near
+    labels = [i % 3 % 2 for i in range(len(texts))]
+    model = quality.learn(texts, labels, np.ones(quality.N_WORDS, np.float32))
+    asked = [*ODD, prose(1, 6), prose(500)]
+    for score, vector in zip(model.scores(asked), model.project(asked), strict=True):
+        near = [float(vector @ v) for v in model.vectors]
+        least = sorted(near)[-quality.NEIGHBOURS] - 1e-5
+        votes = [(max(n, 1e-6), label) for n, label in zip(near, labels) if n >= least]
+        assert score == pytest.approx(sum(n * label for n, label in votes) / sum(n for n, _ in votes), abs=1e-3)
+
+
+def test_words_are_counted_in_whole_texts_of_any_length():
+    text = "Été hello, WORLD\nhello " * 100_000  # longer than one piece
+    counts = quality.word_counts([text, "été Hello world hello", None])
+    assert counts[0].sum() == 400_000 and (counts[0] > 0).sum() <= 4 and counts[2].sum() == 0
+    assert counts[1].sum() == 4
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(1, 80).split()
     texts = [*ODD, " ".join(base), " ".join(base).upper(), " ".join([*base, "end"]), " ".join(["start", *base, "end"]), prose(2), "one"]
