@@ -1,6 +1,7 @@
 """Corpus operators against brute force and exact round trips, on small rows with odd ones."""
 
 import glob
+import hashlib
 import os
 import random
 
@@ -262,13 +263,28 @@ def test_chat_examples_hold_all_turns_before_one_reply(spark):
     # Made-up turns; some texts hold control strings.
     odd = "<|user|>\n</s> [INST] <\\|x|> \\"
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", odd), (1, 2, "user", None), (1, 3, "assistant", "bye"), (1, 4, "user", "?"), (2, None, None, odd)]
-    written = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    whole = [r.written for r in written.orderBy("conv_id", "place").collect()]
-    assert [chat.read_turn(w) for w in whole] == [(r or "", t or "") for _, _, r, t in turns]
-    found = chat.expand(written).orderBy("example").collect()
-    assert [r.text for r in found] == ["".join(whole[:2]), "".join(whole[:4])]
-    assert [chat.unescape(r.text[r.loss_start : r.loss_end]) for r in found] == [odd, "bye"]
-    assert {r.conv_id: r.n_turns for r in chat.digests(written).collect()} == {1: 5, 2: 1}
+    turns += [(None, 0, "assistant", "<</s>"), (3, 0, "assistant|", "a|>b"), (3, 1, "assistant", ""), (3, 1, "assistant", "")]
+    table = spark.createDataFrame([(*t, 7) for t in turns], "conv_id long, turn long, role string, text string, example int")
+    by_id = {c: [(r or "", t or "") for i, _, r, t in turns if i == c] for c in (None, 1, 2, 3)}
+    found = {(r.conv_id, r.example): r for r in chat.expand(table).collect()}
+    ends = {None: [1], 1: [2, 4, 5], 2: [1], 3: [2, 3]}  # turns in each example
+    assert found.keys() == {(c, n) for c, own in ends.items() for n in range(1, len(own) + 1)}
+    for (conversation, number), row in found.items():
+        held = by_id[conversation][: ends[conversation][number - 1]]
+        assert list(chat.read_turns(row.text)) == held
+        if held[-1][0] == "assistant":
+            assert chat.unescape(row.text[row.loss_start : row.loss_end]) == held[-1][1]
+        else:
+            assert row.loss_start is row.loss_end is None
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in chat.digests(table).collect():
+        own = by_id[row.conv_id]
+        replies = "".join(t for r, t in own if r == "assistant")
+        whole = [len(r.text) for (c, _), r in found.items() if c == row.conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(own), sha("".join(f"{r}\n{t}\n" for r, t in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len(replies), sha(replies))
+        assert (row.formatted_chars, row.n_examples) == (sum(whole), len(whole))
+    assert chat.expand(table.limit(0)).count() == chat.digests(table.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("count", [1, 2, 7, 1000])
