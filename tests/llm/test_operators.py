@@ -293,16 +293,29 @@ def test_slots_are_a_permutation(count):
 
 
 def test_shards_read_by_arithmetic_give_the_texts_back(spark, scratch):
-    source, out = os.path.join(scratch, "docs"), os.path.join(scratch, "shards")
-    texts = [*ODD, *[prose(i, 1 + i) for i in range(80)]]
-    documents(spark, texts).repartition(3).write.parquet(source)
-    rows = training_order.write_shards(spark.read.parquet(source), out, key=1, length=100, shard_sequences=7).collect()
+    out, path = os.path.join(scratch, "shards"), training_order.vocabulary_path()
+    texts = [*ODD, "<|endoftext|> 漢字 \x00\r\n", *[prose(i, 1 + i) for i in range(80)], prose(1), prose(1)]
+    table = documents(spark, texts).repartition(3)
+    rows = training_order.write_shards(table, out, key=1, vocabulary=path, length=100, shard_sequences=7).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    data = b""
+    assert len(glob.glob(f"{out}/shard=*/part-*")) == -(-len(rows) // 7)
+    ids = []
     for row in rows:  # in packing order
-        (path,) = glob.glob(f"{out}/shard={row.shard}/part-*")
-        with open(path, "rb") as shard:
-            shard.seek(row.byte_offset)
-            data += shard.read(100)
-    read = [t.decode() for t in data.replace(training_order.PADDING, b"").split(training_order.END_OF_TEXT)[:-1]]
-    assert sorted(read) == sorted(t or "" for t in texts)
+        (file,) = glob.glob(f"{out}/shard={row.shard}/part-*")
+        ids.append(np.fromfile(file, training_order.ID, 100, offset=row.byte_offset))
+    ids = np.concatenate(ids)
+    ids = ids[ids != training_order.PADDING]
+    ends = np.flatnonzero(ids == training_order.END_OF_TEXT)
+    assert ends[-1] == len(ids) - 1
+    library = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    library.encode_special_tokens = True
+    found = sorted(part[part != training_order.END_OF_TEXT].tolist() for part in np.split(ids, ends + 1)[:-1])
+    assert found == sorted(library.encode(t or "", add_special_tokens=False).ids for t in texts)
+    assert sorted(map(training_order.vocabulary_at(path).decode, found)) == sorted(t or "" for t in texts)
+    assert {d for r in rows for d in r.doc_ids} == set(range(len(texts)))
+
+
+def test_no_documents_write_no_shards(spark, scratch):
+    out = os.path.join(scratch, "no-shards")
+    found = training_order.write_shards(documents(spark, []), out, key=1, vocabulary=training_order.vocabulary_path())
+    assert found.count() == 0 and not os.path.exists(out)

@@ -1,31 +1,53 @@
 """Write token ids to binary shards in a random order that needs no sorting by random numbers.
 
-Documents are packed into sequences of one length. A keyed Feistel network permutes the numbers
-of all sequences: each gets its global slot from its own number alone, and numbers that leave the
-range walk on until they are back in it. Ranges of slots are written as shards whose records have
-a fixed stride, so a reader finds slot *n* by arithmetic and resumes anywhere.
+Texts are encoded once and packed into sequences of one length. A keyed Feistel network permutes
+the numbers of all sequences: each gets its global slot from its own number alone, and numbers
+that leave the range walk on until they are back in it. Ranges of slots are written as shards
+whose records have a fixed stride, so a reader finds slot *n* by arithmetic and resumes anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import base64
+import os
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tidepool.llm.staging import staged
 from tidepool.session import run_dir
 
 ROUNDS = 4
-#: Ids in a sequence, and sequences in a shard.
-LENGTH, SHARD_SEQUENCES = 2048, 16384
-#: Ids of the byte vocabulary are UTF-8's bytes; these two never occur in it.
-PADDING, END_OF_TEXT = b"\xfe", b"\xff"
+#: Ids in a sequence, sequences in a shard, and sequences handed on together.
+LENGTH, SHARD_SEQUENCES, TOGETHER = 2048, 16384, 1024
+#: Ids are little-endian numbers of two bytes. These two stand for no text.
+ID = np.dtype("<u2")
+END_OF_TEXT, PADDING = 50256, 65535
 
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: How the vocabulary's words are split: contractions, then letters, digits and other characters,
+#: each with a space before them, then white space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-def byte_ids(text: str) -> bytes:
-    """The text in the byte vocabulary, one byte per id, with an end mark."""
-    return text.encode() + END_OF_TEXT
+
+@lru_cache(maxsize=1)
+def vocabulary_at(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a file of ranks, kept for the worker's later tasks."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+def vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
 def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -48,65 +70,105 @@ def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack(rows: Iterable, encode: Callable[[str], bytes], size: int, padding: bytes) -> Iterator[tuple[list, bytes]]:
-    """Document ids and bytes of sequences that hold one text after the other; the last is padded."""
-    documents, waiting = [], bytearray()
-    for document, text in rows:
-        data, at = encode(text or ""), 0
-        while at < len(data):
+def pack(texts: Iterable[tuple[int | None, np.ndarray]], length: int) -> Iterator[tuple[list, np.ndarray]]:
+    """Document ids and token ids of sequences that hold one text after the other; the last is padded."""
+    documents, waiting, room = [], [], length
+    for document, ids in texts:
+        while len(ids):
             if not documents or documents[-1] != document:
                 documents.append(document)
-            taken = min(size - len(waiting), len(data) - at)
-            waiting += data[at : at + taken]
-            at += taken
-            if len(waiting) == size:
-                yield documents, bytes(waiting)
-                documents, waiting = [], bytearray()
+            waiting.append(ids[:room])
+            ids, room = ids[room:], room - len(waiting[-1])
+            if not room:
+                yield documents, np.concatenate(waiting)
+                documents, waiting, room = [], [], length
     if waiting:
-        yield documents, bytes(waiting) + padding * ((size - len(waiting)) // len(padding))
+        yield documents, np.concatenate([*waiting, np.full(room, PADDING, ID)])
+
+
+def sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
+    """Packed texts: ``part``, ``number`` in it, ``doc_ids`` and the ``record`` of ids."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        encoding, end = vocabulary_at(vocabulary), np.array([END_OF_TEXT], ID)
+        for batch in batches:
+            for document, text in zip(*batch.columns):
+                document, text = document.as_py(), text.as_py() or ""
+                yield document, encoding.encode_to_numpy(text, disallowed_special=()).astype(ID)
+                yield document, end
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, done, packed = TaskContext.get().partitionId(), 0, pack(texts(batches), length)
+        while some := list(islice(packed, TOGETHER)):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([part] * len(some), pa.int32()),
+                    pa.array(range(done, done + len(some)), pa.int64()),
+                    pa.array([documents for documents, _ in some], pa.list_(pa.int64())),
+                    pa.array([ids.tobytes() for _, ids in some], pa.binary()),
+                ],
+                names=["part", "number", "doc_ids", "record"],
+            )
+            done += len(some)
+
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    return rows.mapInArrow(run, "part int, number long, doc_ids array<long>, record binary")
+
+
+def with_slots(packed: DataFrame, key: int) -> DataFrame:
+    """``packed`` with each sequence's global ``slot`` in place of its part and number.
+
+    One count for each part is gathered, which are as many as the tasks that packed.
+    """
+    counts = dict(packed.groupBy("part").count().collect())
+    starts, total = {}, 0
+    for part in sorted(counts):
+        starts[part], total = total, total + counts[part]
+    known = packed.sparkSession.sparkContext.broadcast(starts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.array([known.value[p] for p in batch.column(0).to_pylist()], np.int64)
+            own = pa.array(slots(first + batch.column(1).to_numpy(), total, key))
+            yield pa.RecordBatch.from_arrays([own, *batch.columns[2:]], names=["slot", *batch.schema.names[2:]])
+
+    others = [f for f in packed.schema.fields if f.name not in ("part", "number")]
+    rows = packed.select("part", "number", *[f.name for f in others])
+    return rows.mapInArrow(run, StructType([StructField("slot", LongType()), *others]))
 
 
 def write_shards(
     documents: DataFrame,
     path: str,
     key: int,
+    vocabulary: str,
     length: int = LENGTH,
-    encode: Callable[[str], bytes] = byte_ids,
-    padding: bytes = PADDING,
     shard_sequences: int = SHARD_SEQUENCES,
 ) -> DataFrame:
-    """Write the texts' ids under ``path`` and return where each sequence went.
+    """Write the texts' token ids under ``path`` and return where each sequence went.
 
-    ``encode`` gives a text's ids as bytes, each id as wide as ``padding``. Shard *s* is the only
-    file in the folder ``shard=s``. Its records have ``length`` ids and a line end. The result has
-    ``slot``, ``shard``, ``byte_offset`` and the sequence's ``doc_ids``.
+    Each text is followed by ``END_OF_TEXT``, and the last sequence of each task is filled up with
+    ``PADDING``. Shard *s* is the only file in the folder ``shard=s``. Its records have ``length``
+    ids of two bytes and a line end. The result has ``slot``, ``shard``, ``byte_offset`` and the
+    sequence's ``doc_ids``.
 
-    Null and empty texts leave what ``encode`` makes of an empty text. An empty table writes no
-    shard. ``documents`` must be read from files, whose rows come in the same order each time.
+    Null and empty texts leave their end mark only. Repeated rows are written as often as they
+    stand there, very long texts run over many sequences, and an empty table writes no shard.
     """
-    spark, size = documents.sparkSession, length * len(padding)
-    if documents.isEmpty():
-        return spark.createDataFrame([], "slot long, shard int, byte_offset long, doc_ids array<long>")
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text").rdd
-    counts = rows.mapPartitions(lambda part: [-(-sum(len(encode(r[1] or "")) for r in part) // size)]).collect()
-    starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64).tolist()
-    total = starts[-1]
-
-    def placed(part: int, part_rows: Iterator) -> Iterator[tuple[int, list, bytes]]:
-        order = slots(np.arange(starts[part], starts[part + 1]), total, key).tolist()
-        return ((slot, *sequence) for slot, sequence in zip(order, pack(part_rows, encode, size, padding)))
-
-    sequences = rows.mapPartitionsWithIndex(placed)
-    shard = F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard")
-    records = spark.createDataFrame(sequences.map(lambda s: (s[0], s[2])), "slot long, record binary", verifySchema=False)
-    records = records.select("slot", shard, "record").repartition("shard").sortWithinPartitions("shard", "slot")
-    # The text writer puts out a string's bytes as they are.
-    records.select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
-    index = spark.createDataFrame(sequences.map(lambda s: (s[0], s[1])), "slot long, doc_ids array<long>", verifySchema=False)
-    return index.select("slot", shard, (F.col("slot") % shard_sequences * (size + 1)).alias("byte_offset"), "doc_ids")
+    packed = staged(sequences(documents, vocabulary, length), "sequences")
+    shard = F.floor(F.col("slot") / shard_sequences).cast("int")
+    records = with_slots(packed.select("part", "number", "record"), key).withColumn("shard", shard)
+    shards = -(-packed.count() // shard_sequences)
+    if shards:
+        # Each range of slots is one task's. The text writer puts out a string's bytes as they are.
+        ranges = records.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+        ranges.select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
+    places = with_slots(packed.select("part", "number", "doc_ids"), key)
+    offset = F.col("slot") % shard_sequences * (length * ID.itemsize + 1)
+    return places.select("slot", shard.alias("shard"), offset.alias("byte_offset"), "doc_ids")
 
 
 def order_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents in training order and return each sequence's place."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    return write_shards(documents, run_dir(spark, "training-shards"), key=20240501)
+    return write_shards(documents, run_dir(spark, "training-shards"), 20240501, vocabulary_path())
