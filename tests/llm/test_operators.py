@@ -315,6 +315,16 @@ def test_shards_read_by_arithmetic_give_the_texts_back(spark, scratch):
     assert {d for r in rows for d in r.doc_ids} == set(range(len(texts)))
 
 
+@pytest.mark.parametrize("after", ["", "word", "\nword", "\x1c", "."])
+def test_very_long_runs_of_spaces_are_encoded_like_short_ones(after):
+    path = training_order.vocabulary_path()
+    text = "a  b" + " " * 150_000 + after + "\n" * 120_000 + " c"
+    library = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    assert np.concatenate(list(training_order.encoded(text, path))).tolist() == library.encode(text).ids
+    longer = " " * 3_000_000 + after
+    assert training_order.vocabulary_at(path).decode(np.concatenate(list(training_order.encoded(longer, path))).tolist()) == longer
+
+
 def test_no_documents_write_no_shards(spark, scratch):
     out = os.path.join(scratch, "no-shards")
     found = training_order.write_shards(documents(spark, []), out, key=1, vocabulary=training_order.vocabulary_path())

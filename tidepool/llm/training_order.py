@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -36,14 +37,28 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's words are split: contractions, then letters, digits and other characters,
 #: each with a space before them, then white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for that pattern's look ahead.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 
-@lru_cache(maxsize=1)
-def vocabulary_at(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def vocabulary_at(path: str, words: str = WORDS) -> tiktoken.Encoding:
     """The byte-level vocabulary of a file of ranks, kept for the worker's later tasks."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=words, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoded(text: str, vocabulary: str) -> Iterator[np.ndarray]:
+    """The text's ids, part by part; strings of special tokens are ordinary text."""
+    encoding, at = vocabulary_at(vocabulary), 0
+    ids = lambda encoding, part: encoding.encode_to_numpy(part, disallowed_special=()).astype(ID)
+    for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        yield ids(encoding, text[at : run.start()])
+        # A run is one word, but its last character belongs to what follows.
+        at = run.end() - (run.end() < len(text))
+        yield ids(vocabulary_at(vocabulary, r"(?s).+"), text[run.start() : at])
+    yield ids(encoding, text[at:] if at else text)
 
 
 def vocabulary_path() -> str:
@@ -90,12 +105,12 @@ def sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """Packed texts: ``part``, ``number`` in it, ``doc_ids`` and the ``record`` of ids."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        encoding, end = vocabulary_at(vocabulary), np.array([END_OF_TEXT], ID)
+        end = np.array([END_OF_TEXT], ID)
         for batch in batches:
             for document, text in zip(*batch.columns):
-                document, text = document.as_py(), text.as_py() or ""
-                yield document, encoding.encode_to_numpy(text, disallowed_special=()).astype(ID)
-                yield document, end
+                document = document.as_py()
+                for ids in (*encoded(text.as_py() or "", vocabulary), end):
+                    yield document, ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done, packed = TaskContext.get().partitionId(), 0, pack(texts(batches), length)
