@@ -68,6 +68,10 @@ def test_contaminated_words_equal_a_search_for_every_window(spark):
                             holders.add(number)
             assert {i for start, stop in row.hit_spans for i in range(start, stop)} == hit
             assert (row.n_words, set(row.hit_items)) == (len(words), holders)
+    unnamed = spark.createDataFrame([(None, items[0]), (1, items[0])], benchmark.schema)
+    for at_once in (10, 10**6):
+        found = decontamination.find_hits(documents(spark, [items[0]]), unnamed, words_at_once=at_once).first()
+        assert (found.hit_spans, found.hit_items) == ([[0, 40]], [1])
     cleaned = {r.doc_id: r.text for r in decontamination.remove_passages(documents(spark, texts), benchmark).collect()}
     assert cleaned[8] == "x  y" and cleaned[9] == texts[9]
     assert decontamination.drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == len(texts)

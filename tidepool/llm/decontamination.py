@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.staging import staged
+
 #: Consecutive words that count as a copy.
 WINDOW = 13
 #: A document is contaminated when at least one word in so many is hit.
 HIT_SHARE = 20
 #: Benchmark words in one automaton; more items are looked for in further passes.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
 
 #: ASCII letters lower-cased, all other ASCII but digits turned into spaces; words are what is left.
 TO_WORDS = bytes(
@@ -152,14 +154,20 @@ def find_hits(
     """``documents`` with ``n_words``, ``hit_spans`` (word positions, end excluded) and ``hit_items``.
 
     Null texts have no words, items without words match nothing, and an empty benchmark leaves
-    every document clean. Repeated items are all reported. Columns of ``documents`` with one of
-    the three names are replaced.
+    every document clean. Repeated items are all reported; items without an id mark words as hit
+    but are not listed. Columns of ``documents`` with one of the three names are replaced. Texts of
+    any length are read whole.
+
+    Where the benchmark exceeds ``words_at_once``, the documents are written between its blocks,
+    so that a task never holds more than one block's automaton.
     """
     added = {"n_words": "bigint", "hit_spans": "array<array<int>>", "hit_items": "array<bigint>"}
     names = [c for c in documents.columns if c not in added]
     found = documents.select(*[F.col(f"`{c}`") for c in names], *[F.lit(None).cast(t).alias(c) for c, t in added.items()])
     context = documents.sparkSession.sparkContext
-    for block in benchmark_blocks(benchmark, words_at_once) if benchmark.take(1) else [[]]:
+    for number, block in enumerate(benchmark_blocks(benchmark, words_at_once) if benchmark.take(1) else [[]]):
+        if number:
+            found = staged(found, "benchmark-hits")
         automaton = context.broadcast(Automaton(block, window))
 
         def run(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
@@ -174,7 +182,7 @@ def find_hits(
                     edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
                     counts.append(len(words))
                     spans.append(edges.reshape(-1, 2).tolist())
-                    items.append(sorted(new_items.union(old_items or ())))
+                    items.append(sorted(new_items.union(old_items or ()) - {None}))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *batch.columns[: len(names)],

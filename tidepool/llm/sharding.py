@@ -57,8 +57,8 @@ def shards(documents: DataFrame, target_bytes: int | None = None, count: int | N
 
     Give the leaves' target bytes, or their count, a power of two. A document's size is that of
     its text in UTF-8 plus one; null texts have none. Rows with equal places along a dimension are
-    ordered by the checksum of their text, so copies stay together unless a split has to fall
-    among them. Slots number each shard's documents without gaps; repeated rows get one each.
+    ordered by the checksum of their text, so copies stay together in splits along it; splits
+    along a dimension in which copies differ can part them. Slots number each shard's documents without gaps; repeated rows get one each.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
     rows = documents.withColumn("size", size).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
