@@ -194,6 +194,19 @@ def test_most_lines_with_a_twentieth_of_their_words_changed_are_found_and_no_oth
         assert sum(near) >= 0.9 * len(near), length
 
 
+def test_every_line_with_a_tenth_of_its_words_edited_is_found(spark):
+    rng, texts = random.Random(3), []
+    for seed in range(300):
+        words = prose(5000 + seed, rng.choice([10, 11, 19, 20, 35, 60, 150])).split()
+        texts.append(" ".join(words))
+        for at in rng.sample(range(len(words)), len(words) // 10):
+            words[at] = f"new{at}"
+        texts.append(" ".join(words))
+    texts += [prose(1, 9), f"{prose(1, 9)} more", "so so so so so so so so so so", "so so so so then so so so so so"]
+    kept = {r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert kept == set(range(0, len(texts), 2))
+
+
 def test_equal_lines_of_any_language_and_kind_are_found(spark):
     chinese = "我们每天早上都会一起在公园里散步然后去喝一杯热茶再慢慢走回家"
     texts = ["Click here now", "click here, now!", chinese, chinese + "。", "Yes.", "Yes.", chinese[:20] + "新" + chinese[20:], chinese[::-1]]

@@ -1,15 +1,19 @@
 """Remove lines that repeat across or within documents, near copies included.
 
-Equal lines fall together by their hashes. For other lines, a SimHash sums up the words: similar lines
-agree in most of its bits, so they share some of its blocks. Lines that share a block, and the anchors
-that go with it, are compared by the edit distance over words. Each linked group keeps its first
-occurrence. Everything runs as built-in functions of the engine.
+Equal lines fall together by their hashes. Other lines are similar if few of their words were edited.
+Such lines share at least one of their rarest runs of words, so only lines that do are compared, by
+the edit distance over words. Each linked group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +25,17 @@ LEAST_CHARS = 12
 #: Least edit similarity over units, in percent. Most lines with up to a twentieth changed are found.
 SIMILAR = 90
 #: Shorter lines, in units, are similar only if they are equal.
-LEAST_UNITS = 100 // (100 - SIMILAR)
-#: Units from this length on are preferred as anchors.
-ANCHOR_CHARS = 5
-#: A SimHash has so many blocks of so many bits. While units are counted, the counters of one bit of
-#: every block share an integer, each with ``LANE`` bits.
-BLOCKS, BLOCK_BITS, LANE = 7, 6, 9
-ONES = sum(1 << (LANE * block) for block in range(BLOCKS))
-#: The SimHash of a line with more different units is taken from about so many of them, chosen by hash.
-SAMPLE = 200
-KEYS = [f"key{block}" for block in range(BLOCKS)]
-#: Numbers that order the units differently for each anchor.
-ORDERS = [0x1B873593CC9E2D51 * (2 * k + 1) % (1 << 63) for k in range(2 * BLOCKS)]
-#: Anchors of a block, counted from its own number. Any two blocks have just one in common.
-ANCHORS = (0, 1, 3, BLOCKS)
+LEAST_UNITS = SIMILAR // (100 - SIMILAR)
+#: Runs of so many neighbouring units are what similar lines are found by.
+RUN = 3
+#: One of so many documents tells how common the runs are. That decides how many lines are compared, not what is found.
+SAMPLED = 16
+#: Counters of runs; runs that share one count as equally common.
+COUNTERS = 1 << 20
+#: Lines whose runs are sorted at once, and the bits of a run's hash that fit beside their number and its level.
+AT_ONCE, HASH_BITS = 512, 50
+#: A line's sketch: so many integers, each bit of which tells whether an odd number of units falls on it.
+LANES = 8
 
 
 def raw_lines(documents: DataFrame) -> DataFrame:
@@ -44,10 +45,16 @@ def raw_lines(documents: DataFrame) -> DataFrame:
 
 
 def normalised(lines: DataFrame) -> DataFrame:
-    """Lines that are long enough, lower-cased and without anything but letters, digits and single spaces."""
+    """Lines lower-cased and without anything but letters, digits and single spaces."""
     spaced = F.translate(F.lower("line"), "\t\r\u00a0", "   ")
     plain = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N} ]+| (?= )", ""))
-    return lines.withColumn("line", plain).filter(F.length("line") >= LEAST_CHARS)
+    return lines.withColumn("line", plain)
+
+
+def long_enough(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Small parts of ``batch`` without its short lines."""
+    batch = batch.filter(pc.greater_equal(pc.utf8_length(batch.column("line")), LEAST_CHARS))
+    return (batch.slice(start, AT_ONCE) for start in range(0, len(batch), AT_ONCE))
 
 
 def place(doc_id: Column, line_no: Column) -> Column:
@@ -72,31 +79,83 @@ def identity() -> list[Column]:
     return [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
 
 
-def block_keys(lines: DataFrame) -> DataFrame:
-    """``place``, ``h1``, ``h2`` and one key per SimHash block of every line; no keys where units are few."""
-    found = lines.select("place", *identity(), F.array_distinct(units(F.col("line"))).alias("units"))
-    few = F.size("units") < LEAST_UNITS
-    found = found.select("place", "h1", "h2", F.size("units").alias("of"), F.explode(F.when(few, F.array(F.lit(""))).otherwise(F.col("units"))).alias("unit"))
-    found = found.withColumn("a", F.xxhash64("unit")).withColumn("b", F.xxhash64(F.lit(1), "unit"))
-    found = found.filter("of <= %d or pmod(b, 1 + of div %d) = 0" % (SAMPLE, SAMPLE))
-    counts = [F.sum(F.shiftrightunsigned("a", bit).bitwiseAND(F.lit(ONES))).alias(f"bit{bit}") for bit in range(BLOCK_BITS)]
-    # Long units are rarer, so each is twice as likely to become an anchor.
-    found = found.withColumn("shift", F.when(F.length("unit") >= ANCHOR_CHARS, 2).otherwise(1))
-    anchors = [F.min(F.expr(f"shiftrightunsigned(b ^ {order}, shift)")).alias(f"anchor{k}") for k, order in enumerate(ORDERS)]
-    summed = found.groupBy("place", "h1", "h2").agg(F.max("of").alias("of"), F.count("*").alias("n"), *counts, *anchors)
-    # Adding this to a counter sets its highest bit if more than half of the units have the bit.
-    half = F.lit(ONES) * (F.lit((1 << (LANE - 1)) - 1) - F.shiftright("n", 1))
-
-    def key(block: int) -> Column:
-        top = F.lit(1 << (LANE * block + LANE - 1))
-        bits = [(F.col(f"bit{bit}") + half).bitwiseAND(top) for bit in range(BLOCK_BITS)]
-        # Similar lines have nearly as many units; each block draws the borders between lengths elsewhere.
-        length = F.floor(F.log(F.col("of")) / 0.25 + block / BLOCKS)
-        anchors = [f"anchor{(block + k) % BLOCKS + k // BLOCKS * BLOCKS}" for k in ANCHORS]
-        found = F.xxhash64(F.lit(block), length, *bits, *anchors)
-        return F.when(F.col("of") >= LEAST_UNITS, found).alias(KEYS[block])
-
-    return summed.select("place", "h1", "h2", *[key(block) for block in range(BLOCKS)])
+def hashed_units(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many units each line has, and the hashes of all units."""
+    found = []
+    for line in lines:
+        words = line.split(" ")
+        found.append(words if len(line) <= 20 * len(words) else [line[i : i + 2] for i in range(len(line))])
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, sizes.sum())
+    return sizes, hashes
+
+
+def hashed_runs(sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of units, the number of its line and a hash."""
+    owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    count = max(len(hashes) - RUN + 1, 0)
+    runs = np.zeros(count, np.uint64)
+    for at in range(RUN):
+        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[at : at + count]
+    whole = owners[:count] == owners[len(hashes) - count :]
+    return owners[:count][whole], (runs ^ (runs >> np.uint64(32)))[whole]
+
+
+def run_levels(lines: DataFrame) -> np.ndarray:
+    """How common the runs of each counter are in ``lines``, from 0 to 31."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in long_enough(batch):
+                runs = hashed_runs(*hashed_units(part.column("line").to_pylist()))[1]
+                np.add.at(counts, (runs % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    counts = lines.select("line").mapInArrow(run, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    counts = counts.filter("n > 2").select(F.col("counter").cast("int"), F.least(F.lit(31), F.floor(2 * F.log2("n"))).cast("int").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[counts["counter"].to_numpy()] = counts["level"].to_numpy()
+    return levels
+
+
+def run_keys(lines: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``place``, ``h1``, ``h2``, ``units`` (their number), a sketch and ``keys`` of every long enough line: its rarest runs.
+
+    An edit changes at most ``RUN`` runs. So of the rarest ones, similar lines share at least one
+    if each gives one more than the edits allowed can change. No similar pair is left out.
+    """
+
+    def keys(sizes: np.ndarray, hashes: np.ndarray) -> pa.Array:
+        owners, runs = hashed_runs(sizes, hashes)
+        level = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+        ranked = (owners << np.uint64(5) | level) << np.uint64(HASH_BITS) | runs >> np.uint64(64 - HASH_BITS)
+        ranked = np.unique(ranked)
+        owners = (ranked >> np.uint64(HASH_BITS + 5)).astype(np.int64)
+        rank = np.arange(len(ranked)) - np.searchsorted(owners, owners)
+        # A line of n units is similar to none that is more than n // LEAST_UNITS edits away.
+        edits = sizes // LEAST_UNITS
+        chosen = (edits[owners] > 0) & (rank <= RUN * edits[owners])
+        ends = np.cumsum(np.bincount(owners[chosen], minlength=len(sizes)))
+        values = (ranked[chosen] & np.uint64((1 << (HASH_BITS + 5)) - 1)).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in long_enough(batch):
+                sizes, hashes = hashed_units(part.column("line").to_pylist())
+                bits, lanes = np.uint64(1) << (hashes >> np.uint64(58)), hashes % np.uint64(LANES)
+                starts = np.cumsum(sizes) - sizes
+                sketch = np.stack([np.bitwise_xor.reduceat(np.where(lanes == lane, bits, 0), starts) for lane in range(LANES)], axis=1)
+                ends = pa.array(np.arange(0, sketch.size + 1, LANES), pa.int32())
+                sketch = pa.ListArray.from_arrays(ends, pa.array(sketch.ravel().view(np.int64)))
+                columns = [*part.columns[:3], pa.array(sizes), sketch, keys(sizes, hashes)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["place", "h1", "h2", "units", "sketch", "keys"]
+    schema = "place decimal(31,0), h1 bigint, h2 bigint, units bigint, sketch array<bigint>, keys array<bigint>"
+    return lines.select("place", *identity(), "line").mapInArrow(run, schema)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -110,44 +169,53 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(f"{near} and levenshtein(text_a, text_b, {allowed}) >= 0").select("a", "b")
 
 
+def may_be_similar(other: str) -> str:
+    """Condition that similar lines meet: an edit changes at most two bits of the sketch and one unit of the length."""
+    changed = " + ".join(f"bit_count(sketch[{k}] ^ {other}_sketch[{k}])" for k in range(LANES))
+    longer = f"greatest(units, {other}_units)"
+    return f"100 * least(units, {other}_units) >= {SIMILAR} * {longer} and {changed} <= 2 * ((100 - {SIMILAR}) * {longer} div 100)"
+
+
 def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """From ``lines`` with their ``block_keys``, the ``place`` of different lines' first occurrences with ``first``, the first place in their linked group.
+    """``id`` and ``component`` of the different ones among ``lines`` (with their ``run_keys``) that are similar to others.
 
-    In every bucket, lines are compared with its first one, then those left unlinked with the next two,
-    four and so on, so that no pair in a bucket is left out and copies don't multiply.
+    The lines that share a key are compared with the one that shares most of its keys, as it has the fewest
+    edits of its own. Then those that are still in different components are compared with each other, so
+    that no link between components is left out.
     """
-    different = lines.filter(F.col(KEYS[0]).isNotNull()).groupBy("h1", "h2").agg(F.min("place").alias("place"), *[F.max(k).alias(k) for k in KEYS])
-    different = staged(different.select(F.monotonically_increasing_id().alias("line_id"), "place", *KEYS), "line-keys")
-    held = different.select("line_id", F.explode(F.array(*KEYS)).alias("key"))
-    buckets = held.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count("*").alias("n"))
-    buckets = staged(buckets.filter("n > 1"), "line-buckets")
-    members = staged(held.join(buckets.filter("n > 2").select("key", "a"), "key").filter("line_id <> a"), "line-members")
-    pairs = buckets.select("a", "b").union(members.select("a", "line_id")).distinct()
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    places = different.select("line_id", "place").join(wanted, "line_id")
-    texts = normalised(raw_lines(documents).join(places, "place")).groupBy("line_id").agg(F.min("line").alias("line"))
-    texts = staged(texts.select("line_id", spelled(F.col("line")).alias("spelled")), "line-texts")
-    found = [staged(confirmed(pairs, texts), "line-links")]
-    leaders = 1
-    done = found[0].select("a", F.col("b").alias("line_id"))
-    rest = members.join(done, ["a", "line_id"], "left_anti").select("key", "line_id")
-    while True:
-        leaders *= 2
-        order = F.row_number().over(Window.partitionBy("key").orderBy("line_id"))
-        rest = staged(rest.withColumn("order", order), "line-rest")
-        first = rest.filter(F.col("order") <= leaders).select("key", F.col("line_id").alias("a"))
-        meet = rest.join(first, "key").filter("a < line_id")
-        links = staged(confirmed(meet.select("a", F.col("line_id").alias("b")), texts), "line-links")
-        found.append(links)
-        linked = meet.join(links.withColumnRenamed("b", "line_id"), ["a", "line_id"], "left_semi").select("key", "line_id").distinct()
-        rest = rest.filter(F.col("order") > leaders).join(linked, ["key", "line_id"], "left_anti").select("key", "line_id")
-        if not rest.take(1):
-            break
-    groups = connected_components(reduce(DataFrame.union, found))
-    placed = groups.join(different.select(F.col("line_id").alias("id"), "place"), "id")
-    firsts = placed.groupBy("component").agg(F.min("place").alias("first"))
-    return placed.join(firsts, "component").select("place", "first")
+    different = lines.filter(F.size("keys") > 0).groupBy("h1", "h2").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
+    holders = Window.partitionBy("key")
+    held = different.select("id", F.explode("keys").alias("key"))
+    held = held.withColumn("holders", F.count("*").over(holders)).filter("holders > 1").drop("holders")
+    held = held.join(lines.select("id", "units", "sketch"), "id")
+    held = staged(held.withColumn("shared", F.count("*").over(Window.partitionBy("id"))), "line-keys")
+
+    def texts(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = staged(lines.select("id", "place", "h1").join(wanted, "id"), "lines-to-compare")
+        found = normalised(raw_lines(documents).join(wanted, "place")).filter(F.xxhash64("line") == F.col("h1"))
+        found = found.groupBy("id").agg(F.first("line").alias("line"))
+        return staged(found.select(F.col("id").alias("line_id"), spelled(F.col("line")).alias("spelled")), "line-texts")
+
+    def other(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "units", "sketch", *columns)])
+
+    ends = F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")
+    centres = held.groupBy("key").agg(F.max(F.struct("shared", "id", "units", "sketch")).alias("centre")).select("key", "centre.*")
+    pairs = held.join(other(centres), "key").filter(f"id <> other_id and {may_be_similar('other')}")
+    pairs = staged(pairs.select(*ends).distinct(), "line-pairs")
+    links = staged(confirmed(pairs, texts(pairs)), "line-links")
+    groups = staged(connected_components(links), "line-groups")
+
+    grouped = held.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parted = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    grouped = staged(grouped.join(parted.select("key"), "key"), "line-members")
+    meet = grouped.join(other(grouped, "component"), "key")
+    meet = meet.filter(f"id < other_id and component <> other_component and {may_be_similar('other')}")
+    meet = meet.select(*ends).distinct().join(pairs, ["a", "b"], "left_anti")
+    meet = staged(meet, "line-pairs")
+    further = staged(confirmed(meet, texts(meet)), "line-links")
+    return connected_components(links.union(further)) if further.take(1) else groups
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -157,11 +225,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     a text have no lines here. Texts of any length are read whole.
     """
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
-    lines = staged(block_keys(normalised(raw_lines(documents))), "lines")
-    equal = lines.groupBy("h1", "h2").agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
-    similar = staged(similar_lines(documents, lines), "similar-lines").withColumnRenamed("place", "earliest")
-    keepers = equal.join(similar, "earliest", "left").filter("n > 1 or first is not null")
-    keepers = staged(keepers.select("h1", "h2", F.coalesce("first", "earliest").alias("keeper")), "keepers")
+    levels = run_levels(normalised(raw_lines(documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))))
+    lines = run_keys(normalised(raw_lines(documents)), levels)
+    lines = staged(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
+    equal = lines.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min("place").alias("earliest"), F.count("*").alias("n"))
+    equal = equal.join(similar_lines(documents, lines), "id", "left").filter("n > 1 or component is not null")
+    equal = staged(equal.select("h1", "h2", "earliest", "component"), "equal-lines")
+    firsts = equal.filter("component is not null").groupBy("component").agg(F.min("earliest").alias("first"))
+    keepers = equal.join(firsts, "component", "left").select("h1", "h2", F.coalesce("first", "earliest").alias("keeper"))
     found = lines.join(keepers, ["h1", "h2"]).filter("place <> keeper")
     doc_id = F.floor(F.col("place") / (1 << 31))
     return found.select(doc_id.cast("bigint").alias("doc_id"), (F.col("place") - doc_id * (1 << 31)).cast("int").alias("line_no"))
