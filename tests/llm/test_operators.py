@@ -207,6 +207,23 @@ def test_every_line_with_a_tenth_of_its_words_edited_is_found(spark):
     assert kept == set(range(0, len(texts), 2))
 
 
+def test_similar_lines_are_grouped_as_by_comparing_all(spark):
+    base, texts = prose(2, 40).split(), []
+    for seed in range(90):  # copies of one line with none to six words changed, some linked only through others
+        changed, draw = list(base), random.Random(seed)
+        for at in draw.sample(range(40), 2 + seed % 5):
+            changed[at] = draw.choice(WORDS)
+        texts.append(" ".join(changed))
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if distance(texts[a].split(), texts[b].split()) <= 4:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    kept = {r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert kept == set(group) and 10 < len(kept) < 80
+
+
 def test_equal_lines_of_any_language_and_kind_are_found(spark):
     chinese = "我们每天早上都会一起在公园里散步然后去喝一杯热茶再慢慢走回家"
     texts = ["Click here now", "click here, now!", chinese, chinese + "。", "Yes.", "Yes.", chinese[:20] + "新" + chinese[20:], chinese[::-1]]
