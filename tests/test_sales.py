@@ -75,6 +75,18 @@ def test_quarantine_orphans_splits_good_and_rejected(spark, scratch):
     assert got == sorted((r["order_details_id"], r["reason"]) for r in sales.orphan_lines(t).collect())
 
 
+def test_quarantine_orphans_keeps_both_files_open_instead_of_sorting(spark, scratch, monkeypatch):
+    before, seen, write = spark.conf.get(sales.OPEN_FILES), [], sales.write_parquet
+
+    def recorded(*args, **kwargs):
+        seen.append(int(spark.conf.get(sales.OPEN_FILES)))
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(sales, "write_parquet", recorded)
+    sales.quarantine_orphans(tables(spark, DETAILS, ORDERS), os.path.join(scratch, "unsorted"))
+    assert seen == [2] and spark.conf.get(sales.OPEN_FILES) == before
+
+
 def test_orders_typed_quarantines_bad_headers(spark, scratch):
     orders = spark.createDataFrame(
         [(1, "2015-01-02", "18:27:50"), (2, "2015-02-30", "10:00:00"), (3, "2015-1-2", "10:00:00"),

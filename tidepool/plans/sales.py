@@ -244,18 +244,28 @@ CHECKED_LINES_SCHEMA = (
 )
 
 
+#: Setting: so many partitions' files may be open in a task, which then writes its rows unsorted.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def quarantine_orphans(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Writes every order line once, with the checks it fails, partitioned by ``rejected``.
 
     ``rejected=false`` holds the lines that pass every check (the good lines, original
     columns); ``rejected=true`` the quarantine, whose ``reasons`` array names each failed check.
-    One pass over the lines writes both.
+    One pass over the lines writes both. Each task keeps both files open, as it would otherwise
+    sort all of its lines by ``rejected`` first and hold them in memory for that.
     """
     flagged, checks = orphan_checks(tables)
     columns = tables["order_details"].columns
     with_reasons = flagged.select(*columns, reasons(checks).alias("reasons"))
     marked = with_reasons.withColumn("rejected", F.size("reasons") > 0)
-    write_parquet(marked, out_dir, partition_by=["rejected"])
+    conf, before = marked.sparkSession.conf, marked.sparkSession.conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, str(max(2, int(before))))
+    try:
+        write_parquet(marked, out_dir, partition_by=["rejected"])
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def good_lines(spark: SparkSession, out_dir: str) -> DataFrame:
