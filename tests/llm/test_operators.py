@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidepool.llm import bpe, chat, components, decontamination, fingerprints, lines, near_duplicates, quality, sharding, training_order, urls
+from tidepool.session import shared_dir
 
 WORDS = [f"w{i}" for i in range(400)]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string"
@@ -349,6 +350,15 @@ def test_shards_read_by_arithmetic_give_the_texts_back(spark, scratch):
     assert {d for r in rows for d in r.doc_ids} == set(range(len(texts)))
 
 
+def test_sequences_take_little_room_until_they_are_in_shards(spark, scratch):
+    size = lambda pattern: sum(map(os.path.getsize, glob.glob(pattern)))
+    before = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tidepool/sequences-*"))
+    table = documents(spark, [prose(i, 500) for i in range(400)]).repartition(2)
+    training_order.write_shards(table, os.path.join(scratch, "shards"), key=1, vocabulary=training_order.vocabulary_path())
+    (folder,) = set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tidepool/sequences-*")) - before
+    assert 0 < size(f"{folder}/part-*") < 0.5 * size(f"{scratch}/shards/shard=*/part-*")
+
+
 @pytest.mark.parametrize("after", ["", "word", "\nword", "\x1c", "."])
 def test_very_long_runs_of_spaces_are_encoded_like_short_ones(after):
     path = training_order.vocabulary_path()

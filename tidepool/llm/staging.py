@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tidepool.session import run_dir
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back.
+def staged(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``df`` written to the cluster's shared folder, with the Parquet writer's ``options``, and read back.
 
     Later steps start from the files, so a lost executor never repeats the steps before them.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

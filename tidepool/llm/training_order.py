@@ -32,6 +32,8 @@ LENGTH, SHARD_SEQUENCES, TOGETHER = 2048, 16384, 1024
 #: Ids are little-endian numbers of two bytes. These two stand for no text.
 ID = np.dtype("<u2")
 END_OF_TEXT, PADDING = 50256, 65535
+#: Sequences are stored and moved compressed. Beyond this level of zstd they hardly get smaller.
+LEVEL = 6
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's words are split: contractions, then letters, digits and other characters,
@@ -130,6 +132,30 @@ def sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
     return rows.mapInArrow(run, "part int, number long, doc_ids array<long>, record binary")
 
 
+def compressed(records: DataFrame) -> DataFrame:
+    """``records`` (``shard``, ``slot``, ``record``) with each record compressed by itself."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", LEVEL)
+        for batch in batches:
+            small = [codec.compress(record.as_buffer(), asbytes=True) for record in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(small, pa.binary())], names=batch.schema.names)
+
+    return records.select("shard", "slot", "record").mapInArrow(run, "shard int, slot long, record binary")
+
+
+def decompressed(records: DataFrame, length: int) -> DataFrame:
+    """``records`` as they were before ``compressed``; each has ``length`` ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            whole = [codec.decompress(record.as_buffer(), length * ID.itemsize, asbytes=True) for record in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(whole, pa.binary())], names=batch.schema.names)
+
+    return records.mapInArrow(run, "shard int, slot long, record binary")
+
+
 def with_slots(packed: DataFrame, key: int) -> DataFrame:
     """``packed`` with each sequence's global ``slot`` in place of its part and number.
 
@@ -170,13 +196,15 @@ def write_shards(
     Null and empty texts leave their end mark only. Repeated rows are written as often as they
     stand there, very long texts run over many sequences, and an empty table writes no shard.
     """
-    packed = staged(sequences(documents, vocabulary, length), "sequences")
+    small = {"compression": "zstd", "parquet.compression.codec.zstd.level": str(LEVEL)}
+    packed = staged(sequences(documents, vocabulary, length), "sequences", small)
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
     records = with_slots(packed.select("part", "number", "record"), key).withColumn("shard", shard)
     shards = -(-packed.count() // shard_sequences)
     if shards:
         # Each range of slots is one task's. The text writer puts out a string's bytes as they are.
-        ranges = records.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+        dealt = compressed(records).repartitionById(shards, F.col("shard"))
+        ranges = decompressed(dealt, length).sortWithinPartitions("shard", "slot")
         ranges.select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
     places = with_slots(packed.select("part", "number", "doc_ids"), key)
     offset = F.col("slot") % shard_sequences * (length * ID.itemsize + 1)
