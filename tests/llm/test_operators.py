@@ -231,6 +231,16 @@ def test_equal_lines_of_any_language_and_kind_are_found(spark):
     assert [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 2, 4, 5, 7]
 
 
+def test_lines_with_hardly_any_spaces_are_similar_to_those_with_a_few_more(spark):
+    texts = []
+    for seed in range(12):  # made-up lines of Chinese characters
+        chars = "".join(chr(0x4E00 + k) for k in random.Random(seed).sample(range(3000), 82))
+        texts += [f"{chars[:41]} {chars[41:]}", f"{chars[:20]} {chars[20:41]} {chars[41:55]} {chars[55:70]} {chars[70:]}"]
+        texts += [f"{chars[:12]} {chars[12:24]} {chars[24:36]} {chars[36:48]} {chars[48:60]} {chars[60:72]} {chars[72:]}"]
+    kept = [r.doc_id for r in lines.drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert kept == [i for i in range(len(texts)) if i % 3 != 1]
+
+
 def test_a_line_in_very_many_documents_and_its_near_copies(spark):
     line = prose(5, 60)
     texts = [f"{line}\n{prose(100 + i, 12)}" for i in range(1500)] + [f"{line} extra{i}" for i in range(300)]

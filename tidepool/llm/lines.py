@@ -22,8 +22,11 @@ from tidepool.llm.staging import staged
 
 #: Shorter lines, in characters, are left alone: they repeat in any language without being copies.
 LEAST_CHARS = 12
-#: Least edit similarity over units, in percent. Most lines with up to a twentieth changed are found.
+#: Least edit similarity over units, in percent. No pair of lines that reaches it is left apart.
 SIMILAR = 90
+#: Lines with more characters a word than the second number are counted in pairs of characters. Lines with more
+#: than the first may be similar to one of those: a tenth of its pairs edited adds a space for every 20 at most.
+MANY, LONG = 9, 20
 #: Shorter lines, in units, are similar only if they are equal.
 LEAST_UNITS = SIMILAR // (100 - SIMILAR)
 #: Runs of so many neighbouring units are what similar lines are found by.
@@ -61,17 +64,18 @@ def place(doc_id: Column, line_no: Column) -> Column:
     return (doc_id.cast("decimal(20,0)") * (1 << 31) + line_no).cast("decimal(31,0)")
 
 
-def units(line: Column) -> Column:
-    """The line's words; pairs of neighbouring characters where it has hardly any spaces."""
-    words, chars = F.split(line, " "), F.split(line, "")
-    pairs = F.zip_with(chars, F.slice(chars, 2, F.length(line)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return F.when(F.length(line) > 20 * F.size(words), pairs).otherwise(words)
+def spelled(units: Column) -> Column:
+    """One character for each unit, so that the edit distance counts units."""
+    character = lambda unit: F.hex(F.pmod(F.xxhash64(unit), F.lit(20000)) + 0x4E00)
+    return F.decode(F.unhex(F.array_join(F.transform(units, character), "")), "UTF-16BE")
 
 
-def spelled(line: Column) -> Column:
-    """The line with each unit as one character, so that the edit distance counts units."""
-    character = lambda unit: F.hex(F.pmod(F.xxhash64(unit), F.lit(20000)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(units(line), character), "")), "UTF-16BE")
+def spellings(line: Column) -> list[Column]:
+    """The line spelled by its words and by its pairs of neighbouring characters; null where it is not compared so."""
+    words, chars = F.split(line, " "), F.split(line, "")
+    pairs = F.zip_with(chars, F.slice(chars, 2, F.length(line)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    by_words = F.when(F.length(line) <= LONG * F.size(words), spelled(words))
+    return [by_words.alias("words"), F.when(F.length(line) > MANY * F.size(words), spelled(pairs)).alias("pairs")]
 
 
 def identity() -> list[Column]:
@@ -79,12 +83,15 @@ def identity() -> list[Column]:
     return [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
 
 
-def hashed_units(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many units each line has, and the hashes of all units."""
+def hashed_units(lines: list[str], paired: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """How many units each line has, and the hashes of all units: its words, or pairs of characters.
+
+    Lines that have hardly any spaces are always counted in pairs of neighbouring characters.
+    """
     found = []
     for line in lines:
-        words = line.split(" ")
-        found.append(words if len(line) <= 20 * len(words) else [line[i : i + 2] for i in range(len(line))])
+        words = [] if paired else line.split(" ")
+        found.append(words if len(line) <= LONG * len(words) else [line[i : i + 2] for i in range(len(line))])
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, sizes.sum())
     return sizes, hashes
@@ -121,10 +128,12 @@ def run_levels(lines: DataFrame) -> np.ndarray:
 
 
 def run_keys(lines: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``place``, ``h1``, ``h2``, ``units`` (their number), a sketch and ``keys`` of every long enough line: its rarest runs.
+    """``id``, ``place``, ``h1``, ``h2``, ``units`` (their number), a sketch and ``keys`` of every long enough line: its rarest runs.
 
     An edit changes at most ``RUN`` runs. So of the rarest ones, similar lines share at least one
     if each gives one more than the edits allowed can change. No similar pair is left out.
+    Lines with long words have a second row, marked as ``also``, in which they are counted in pairs of
+    characters. By it they meet lines that have hardly any spaces.
     """
 
     def keys(sizes: np.ndarray, hashes: np.ndarray) -> pa.Array:
@@ -141,27 +150,36 @@ def run_keys(lines: DataFrame, levels: np.ndarray) -> DataFrame:
         values = (ranked[chosen] & np.uint64((1 << (HASH_BITS + 5)) - 1)).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
 
+    def rows(part: pa.RecordBatch, texts: list[str], also: bool) -> pa.RecordBatch:
+        sizes, hashes = hashed_units(texts, also)
+        bits, lanes = np.uint64(1) << (hashes >> np.uint64(58)), hashes % np.uint64(LANES)
+        starts = np.cumsum(sizes) - sizes
+        sketch = np.stack([np.bitwise_xor.reduceat(np.where(lanes == lane, bits, 0), starts) for lane in range(LANES)], axis=1)
+        ends = pa.array(np.arange(0, sketch.size + 1, LANES), pa.int32())
+        sketch = pa.ListArray.from_arrays(ends, pa.array(sketch.ravel().view(np.int64)))
+        columns = [*part.columns[:4], pa.array([also] * len(texts)), pa.array(sizes), sketch, keys(sizes, hashes)]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in long_enough(batch):
-                sizes, hashes = hashed_units(part.column("line").to_pylist())
-                bits, lanes = np.uint64(1) << (hashes >> np.uint64(58)), hashes % np.uint64(LANES)
-                starts = np.cumsum(sizes) - sizes
-                sketch = np.stack([np.bitwise_xor.reduceat(np.where(lanes == lane, bits, 0), starts) for lane in range(LANES)], axis=1)
-                ends = pa.array(np.arange(0, sketch.size + 1, LANES), pa.int32())
-                sketch = pa.ListArray.from_arrays(ends, pa.array(sketch.ravel().view(np.int64)))
-                columns = [*part.columns[:3], pa.array(sizes), sketch, keys(sizes, hashes)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                texts = part.column("line").to_pylist()
+                yield rows(part, texts, False)
+                second = [i for i, text in enumerate(texts) if MANY < len(text) / (text.count(" ") + 1) <= LONG]
+                if second:
+                    yield rows(part.take(pa.array(second)), [texts[i] for i in second], True)
 
-    names = ["place", "h1", "h2", "units", "sketch", "keys"]
-    schema = "place decimal(31,0), h1 bigint, h2 bigint, units bigint, sketch array<bigint>, keys array<bigint>"
-    return lines.select("place", *identity(), "line").mapInArrow(run, schema)
+    names = ["id", "place", "h1", "h2", "also", "units", "sketch", "keys"]
+    schema = "id bigint, place decimal(31,0), h1 bigint, h2 bigint, also boolean, units bigint, sketch array<bigint>, keys array<bigint>"
+    return lines.select(F.monotonically_increasing_id().alias("id"), "place", *identity(), "line").mapInArrow(run, schema)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose edit distance is small enough."""
-    text = lambda side: texts.select(F.col("line_id").alias(side), F.col("spelled").alias(f"text_{side}"))
+    text = lambda side: texts.select(F.col("line_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("words", "pairs")])
     both = pairs.distinct().join(text("a"), "a").join(text("b"), "b")
+    by_words = F.expr("words_a is not null and words_b is not null")
+    both = both.select("a", "b", *[F.when(by_words, F.col(f"words_{side}")).otherwise(F.col(f"pairs_{side}")).alias(f"text_{side}") for side in "ab"])
     longer = "greatest(length(text_a), length(text_b))"
     # Beyond the allowed distance the function gives up and returns -1.
     allowed = f"cast((100 - {SIMILAR}) * {longer} div 100 as int)"
@@ -170,10 +188,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def may_be_similar(other: str) -> str:
-    """Condition that similar lines meet: an edit changes at most two bits of the sketch and one unit of the length."""
+    """Condition that similar lines meet: an edit changes at most two bits of the sketch and one unit of the length.
+
+    Two lines that both have words are compared by these only.
+    """
     changed = " + ".join(f"bit_count(sketch[{k}] ^ {other}_sketch[{k}])" for k in range(LANES))
     longer = f"greatest(units, {other}_units)"
-    return f"100 * least(units, {other}_units) >= {SIMILAR} * {longer} and {changed} <= 2 * ((100 - {SIMILAR}) * {longer} div 100)"
+    return f"not (also and {other}_also) and 100 * least(units, {other}_units) >= {SIMILAR} * {longer} and {changed} <= 2 * ((100 - {SIMILAR}) * {longer} div 100)"
 
 
 def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -183,25 +204,26 @@ def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     edits of its own. Then those that are still in different components are compared with each other, so
     that no link between components is left out.
     """
-    different = lines.filter(F.size("keys") > 0).groupBy("h1", "h2").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
+    different = lines.filter(F.size("keys") > 0).groupBy("h1", "h2", "also").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
     holders = Window.partitionBy("key")
-    held = different.select("id", F.explode("keys").alias("key"))
-    held = held.withColumn("holders", F.count("*").over(holders)).filter("holders > 1").drop("holders")
-    held = held.join(lines.select("id", "units", "sketch"), "id")
+    held = different.select("id", "also", F.explode("keys").alias("key"))
+    held = held.withColumn("holders", F.count("*").over(holders)).withColumn("second", F.min("also").over(holders))
+    held = held.filter("holders > 1 and not second").drop("holders", "second")
+    held = held.join(lines.select("id", "also", "units", "sketch"), ["id", "also"])
     held = staged(held.withColumn("shared", F.count("*").over(Window.partitionBy("id"))), "line-keys")
 
     def texts(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wanted = staged(lines.select("id", "place", "h1").join(wanted, "id"), "lines-to-compare")
+        wanted = staged(lines.filter("not also").select("id", "place", "h1").join(wanted, "id"), "lines-to-compare")
         found = normalised(raw_lines(documents).join(wanted, "place")).filter(F.xxhash64("line") == F.col("h1"))
         found = found.groupBy("id").agg(F.first("line").alias("line"))
-        return staged(found.select(F.col("id").alias("line_id"), spelled(F.col("line")).alias("spelled")), "line-texts")
+        return staged(found.select(F.col("id").alias("line_id"), *spellings(F.col("line"))), "line-texts")
 
     def other(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "units", "sketch", *columns)])
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "also", "units", "sketch", *columns)])
 
     ends = F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")
-    centres = held.groupBy("key").agg(F.max(F.struct("shared", "id", "units", "sketch")).alias("centre")).select("key", "centre.*")
+    centres = held.groupBy("key").agg(F.max(F.struct("shared", "id", "also", "units", "sketch")).alias("centre")).select("key", "centre.*")
     pairs = held.join(other(centres), "key").filter(f"id <> other_id and {may_be_similar('other')}")
     pairs = staged(pairs.select(*ends).distinct(), "line-pairs")
     links = staged(confirmed(pairs, texts(pairs)), "line-links")
@@ -227,13 +249,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
     levels = run_levels(normalised(raw_lines(documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))))
     lines = run_keys(normalised(raw_lines(documents)), levels)
-    lines = staged(lines.withColumn("id", F.monotonically_increasing_id()), "lines")
-    equal = lines.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min("place").alias("earliest"), F.count("*").alias("n"))
+    lines = staged(lines, "lines")
+    each = lines.filter("not also")
+    equal = each.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min("place").alias("earliest"), F.count("*").alias("n"))
     equal = equal.join(similar_lines(documents, lines), "id", "left").filter("n > 1 or component is not null")
     equal = staged(equal.select("h1", "h2", "earliest", "component"), "equal-lines")
     firsts = equal.filter("component is not null").groupBy("component").agg(F.min("earliest").alias("first"))
     keepers = equal.join(firsts, "component", "left").select("h1", "h2", F.coalesce("first", "earliest").alias("keeper"))
-    found = lines.join(keepers, ["h1", "h2"]).filter("place <> keeper")
+    found = each.join(keepers, ["h1", "h2"]).filter("place <> keeper")
     doc_id = F.floor(F.col("place") / (1 << 31))
     return found.select(doc_id.cast("bigint").alias("doc_id"), (F.col("place") - doc_id * (1 << 31)).cast("int").alias("line_no"))
 
