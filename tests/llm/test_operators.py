@@ -259,6 +259,27 @@ def test_lines_apart_from_the_first_of_their_group_are_compared_with_each_other(
     assert kept == [0, 2, 4, 6, 8, 10]
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons_and_no_python_workers(spark, monkeypatch):
+    base, texts, compared = prose(6, 40).split(), [], []
+    for seed in range(600):
+        changed, draw = list(base), random.Random(seed)
+        for at in draw.sample(range(40), 3):
+            changed[at] = f"new{seed}"
+        texts.append(" ".join(changed))
+    staged = lines.staged
+
+    def counted(df, label, *options):
+        out = staged(df, label, *options)
+        compared.extend([out.count()] if label == "line-pairs" else [])
+        return out
+
+    monkeypatch.setattr(lines, "staged", counted)
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", None)
+    texts.append(" ".join(base))
+    assert lines.drop_repeated_lines(documents(spark, texts)).count() == 1
+    assert sum(compared) < 60 * len(texts), compared
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     texts = [*ODD[:5], *[prose(i, 5 + i % 40) for i in range(300)], *[prose(1)] * 200]
     rows = sharding.shards(documents(spark, texts), count=8).collect()

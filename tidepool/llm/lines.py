@@ -1,19 +1,13 @@
 """Remove lines that repeat across or within documents, near copies included.
 
 Equal lines fall together by their hashes. Other lines are similar if few of their words were edited.
-Such lines share at least one of their rarest runs of words, so only lines that do are compared, by
-the edit distance over words. Each linked group keeps its first occurrence.
+Such lines share at least one of their rarest runs of words, in nearly the same place, so only lines
+that do are compared, by the edit distance over words. Each linked group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,212 +25,174 @@ MANY, LONG = 9, 20
 LEAST_UNITS = SIMILAR // (100 - SIMILAR)
 #: Runs of so many neighbouring units are what similar lines are found by.
 RUN = 3
-#: One of so many documents tells how common the runs are. That decides how many lines are compared, not what is found.
+#: One of so many lines tells how common the runs are. That decides how many lines are compared, not what is found.
 SAMPLED = 16
 #: Counters of runs; runs that share one count as equally common.
 COUNTERS = 1 << 20
-#: Lines whose runs are sorted at once, and the bits of a run's hash that fit beside their number and its level.
-AT_ONCE, HASH_BITS = 512, 50
-#: A line's sketch: so many integers, each bit of which tells whether an odd number of units falls on it.
-LANES = 8
-
+#: Bits of a run's hash in its key, and of its place in the line.
+HASH_BITS, PLACE_BITS = 37, 20
+#: Every line is first compared with so many lines of like length that share a run with it.
+NEAREST = 8
 
-def raw_lines(documents: DataFrame) -> DataFrame:
-    """``place`` and text of every line. Places are ordered by ``doc_id``, then by line number."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(place(F.col("doc_id"), F.col("line_no")).alias("place"), "line")
 
+def place(doc_id: Column, line_no: Column) -> Column:
+    return (doc_id.cast("decimal(20,0)") * (1 << 31) + line_no).cast("decimal(31,0)")
 
-def normalised(lines: DataFrame) -> DataFrame:
-    """Lines lower-cased and without anything but letters, digits and single spaces."""
-    spaced = F.translate(F.lower("line"), "\t\r\u00a0", "   ")
-    plain = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N} ]+| (?= )", ""))
-    return lines.withColumn("line", plain)
 
+def long_lines(documents: DataFrame) -> DataFrame:
+    """``place`` and text of every long enough line. Places are ordered by ``doc_id``, then by line number.
 
-def long_enough(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Small parts of ``batch`` without its short lines."""
-    batch = batch.filter(pc.greater_equal(pc.utf8_length(batch.column("line")), LEAST_CHARS))
-    return (batch.slice(start, AT_ONCE) for start in range(0, len(batch), AT_ONCE))
+    The text is lower-cased and without anything but letters, digits and single spaces.
+    """
+    text = F.lower("text")
+    for space in "\t\r\u00a0":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    text = F.regexp_replace(text, r"[^a-z \n\p{L}\p{N}]+| (?= )", "")
+    lines = documents.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    lines = lines.select(place(F.col("doc_id"), F.col("line_no")).alias("place"), F.trim("line").alias("line"))
+    return lines.filter(F.length("line") >= LEAST_CHARS)
 
 
-def place(doc_id: Column, line_no: Column) -> Column:
-    return (doc_id.cast("decimal(20,0)") * (1 << 31) + line_no).cast("decimal(31,0)")
+def identity() -> list[Column]:
+    """Two hashes, as one would take a few different lines among billions for equal."""
+    return [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
 
 
 def spelled(units: Column) -> Column:
-    """One character for each unit, so that the edit distance counts units."""
+    """One UTF-16 character for each unit, so that the edit distance counts units."""
     character = lambda unit: F.hex(F.pmod(F.xxhash64(unit), F.lit(20000)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(units, character), "")), "UTF-16BE")
+    return F.unhex(F.array_join(F.transform(units, character), ""))
 
 
 def spellings(line: Column) -> list[Column]:
     """The line spelled by its words and by its pairs of neighbouring characters; null where it is not compared so."""
-    words, chars = F.split(line, " "), F.split(line, "")
+    n_words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    chars = F.split(line, "")
     pairs = F.zip_with(chars, F.slice(chars, 2, F.length(line)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    by_words = F.when(F.length(line) <= LONG * F.size(words), spelled(words))
-    return [by_words.alias("words"), F.when(F.length(line) > MANY * F.size(words), spelled(pairs)).alias("pairs")]
+    by_words = F.when(F.length(line) <= LONG * n_words, spelled(F.split(line, " ")))
+    return [by_words.alias("words"), F.when(F.length(line) > MANY * n_words, spelled(pairs)).alias("pairs")]
 
 
-def identity() -> list[Column]:
-    """Two hashes, as one would take a few different lines among billions for equal."""
-    return [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
+def different_lines(documents: DataFrame) -> DataFrame:
+    """Every different line once: ``id``, both hashes, its ``earliest`` place, how often it occurs, and its spellings."""
+    lines = long_lines(documents).select("place", *identity(), *spellings(F.col("line")))
+    once = lines.groupBy("h1", "h2").agg(
+        F.min("place").alias("earliest"), F.count("*").alias("n"), F.first("words").alias("words"), F.first("pairs").alias("pairs")
+    )
+    return staged(once.select(F.monotonically_increasing_id().alias("id"), "*"), "different-lines")
 
 
-def hashed_units(lines: list[str], paired: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """How many units each line has, and the hashes of all units: its words, or pairs of characters.
+def counted_lines(different: DataFrame) -> DataFrame:
+    """``id``, spelling and number of ``units`` of the lines that may be similar to others.
 
-    Lines that have hardly any spaces are always counted in pairs of neighbouring characters.
+    Lines with long words have a second row, marked as ``also``, in which they are counted in pairs of
+    characters. By it they meet lines that have hardly any spaces.
     """
-    found = []
-    for line in lines:
-        words = [] if paired else line.split(" ")
-        found.append(words if len(line) <= LONG * len(words) else [line[i : i + 2] for i in range(len(line))])
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, sizes.sum())
-    return sizes, hashes
-
-
-def hashed_runs(sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every run of units, the number of its line and a hash."""
-    owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-    count = max(len(hashes) - RUN + 1, 0)
-    runs = np.zeros(count, np.uint64)
-    for at in range(RUN):
-        runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[at : at + count]
-    whole = owners[:count] == owners[len(hashes) - count :]
-    return owners[:count][whole], (runs ^ (runs >> np.uint64(32)))[whole]
-
-
-def run_levels(lines: DataFrame) -> np.ndarray:
-    """How common the runs of each counter are in ``lines``, from 0 to 31."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for part in long_enough(batch):
-                runs = hashed_runs(*hashed_units(part.column("line").to_pylist()))[1]
-                np.add.at(counts, (runs % np.uint64(COUNTERS)).astype(np.int64), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
-
-    counts = lines.select("line").mapInArrow(run, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    counts = counts.filter("n > 2").select(F.col("counter").cast("int"), F.least(F.lit(31), F.floor(2 * F.log2("n"))).cast("int").alias("level")).toArrow()
+    first = different.select("id", F.lit(False).alias("also"), F.coalesce("words", "pairs").alias("spelling"))
+    second = different.filter("words is not null and pairs is not null").select("id", F.lit(True), "pairs")
+    rows = first.union(second).withColumn("units", (F.octet_length("spelling") / 2).cast("int"))
+    return rows.filter(F.col("units") >= LEAST_UNITS)
+
+
+def run_hashes() -> Column:
+    """A hash of every run of units in a line, in their order."""
+    starts = F.sequence(F.lit(0), F.col("units") - RUN)
+    return F.transform(starts, lambda at: F.xxhash64(F.substring("spelling", 2 * at + 1, F.lit(2 * RUN))))
+
+
+def run_levels(lines: DataFrame) -> bytes:
+    """How common the runs of each counter are in ``lines``, one byte from 0 to 63 for each."""
+    some = lines.filter(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select(F.explode(run_hashes()).alias("run"))
+    counts = some.groupBy(F.pmod("run", F.lit(COUNTERS)).cast("int").alias("counter")).agg(F.count("*").alias("n")).filter("n > 1")
+    counts = counts.select("counter", F.least(F.lit(63), F.floor(2 * F.log2("n"))).cast("int").alias("level")).toArrow()
     levels = np.zeros(COUNTERS, np.uint8)
     levels[counts["counter"].to_numpy()] = counts["level"].to_numpy()
-    return levels
+    return levels.tobytes()
 
 
-def run_keys(lines: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``id``, ``place``, ``h1``, ``h2``, ``units`` (their number), a sketch and ``keys`` of every long enough line: its rarest runs.
+def run_keys(lines: DataFrame) -> DataFrame:
+    """The rarest runs of every line: ``key`` and where it ``starts``, with the line's ``id``, ``also`` and ``units``.
 
     An edit changes at most ``RUN`` runs. So of the rarest ones, similar lines share at least one
     if each gives one more than the edits allowed can change. No similar pair is left out.
-    Lines with long words have a second row, marked as ``also``, in which they are counted in pairs of
-    characters. By it they meet lines that have hardly any spaces.
     """
+    levels = F.lit(run_levels(lines))
 
-    def keys(sizes: np.ndarray, hashes: np.ndarray) -> pa.Array:
-        owners, runs = hashed_runs(sizes, hashes)
-        level = levels[(runs % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-        ranked = (owners << np.uint64(5) | level) << np.uint64(HASH_BITS) | runs >> np.uint64(64 - HASH_BITS)
-        ranked = np.unique(ranked)
-        owners = (ranked >> np.uint64(HASH_BITS + 5)).astype(np.int64)
-        rank = np.arange(len(ranked)) - np.searchsorted(owners, owners)
-        # A line of n units is similar to none that is more than n // LEAST_UNITS edits away.
-        edits = sizes // LEAST_UNITS
-        chosen = (edits[owners] > 0) & (rank <= RUN * edits[owners])
-        ends = np.cumsum(np.bincount(owners[chosen], minlength=len(sizes)))
-        values = (ranked[chosen] & np.uint64((1 << (HASH_BITS + 5)) - 1)).view(np.int64)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
-
-    def rows(part: pa.RecordBatch, texts: list[str], also: bool) -> pa.RecordBatch:
-        sizes, hashes = hashed_units(texts, also)
-        bits, lanes = np.uint64(1) << (hashes >> np.uint64(58)), hashes % np.uint64(LANES)
-        starts = np.cumsum(sizes) - sizes
-        sketch = np.stack([np.bitwise_xor.reduceat(np.where(lanes == lane, bits, 0), starts) for lane in range(LANES)], axis=1)
-        ends = pa.array(np.arange(0, sketch.size + 1, LANES), pa.int32())
-        sketch = pa.ListArray.from_arrays(ends, pa.array(sketch.ravel().view(np.int64)))
-        columns = [*part.columns[:4], pa.array([also] * len(texts)), pa.array(sizes), sketch, keys(sizes, hashes)]
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in long_enough(batch):
-                texts = part.column("line").to_pylist()
-                yield rows(part, texts, False)
-                second = [i for i, text in enumerate(texts) if MANY < len(text) / (text.count(" ") + 1) <= LONG]
-                if second:
-                    yield rows(part.take(pa.array(second)), [texts[i] for i in second], True)
-
-    names = ["id", "place", "h1", "h2", "also", "units", "sketch", "keys"]
-    schema = "id bigint, place decimal(31,0), h1 bigint, h2 bigint, also boolean, units bigint, sketch array<bigint>, keys array<bigint>"
-    return lines.select(F.monotonically_increasing_id().alias("id"), "place", *identity(), "line").mapInArrow(run, schema)
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose edit distance is small enough."""
-    text = lambda side: texts.select(F.col("line_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("words", "pairs")])
-    both = pairs.distinct().join(text("a"), "a").join(text("b"), "b")
-    by_words = F.expr("words_a is not null and words_b is not null")
-    both = both.select("a", "b", *[F.when(by_words, F.col(f"words_{side}")).otherwise(F.col(f"pairs_{side}")).alias(f"text_{side}") for side in "ab"])
-    longer = "greatest(length(text_a), length(text_b))"
-    # Beyond the allowed distance the function gives up and returns -1.
-    allowed = f"cast((100 - {SIMILAR}) * {longer} div 100 as int)"
-    near = f"100 * least(length(text_a), length(text_b)) >= {SIMILAR} * {longer}"
-    return both.filter(f"{near} and levenshtein(text_a, text_b, {allowed}) >= 0").select("a", "b")
+    def ranked(run: Column, at: Column) -> Column:
+        level = F.ascii(F.substring(levels, F.pmod(run, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
+        key = F.shiftleft(level.cast("bigint"), HASH_BITS) + F.shiftrightunsigned(run, 64 - HASH_BITS)
+        return F.shiftleft(key, PLACE_BITS) + F.least(at, F.lit((1 << PLACE_BITS) - 1))
+
+    # A line of n units is similar to none that is more than n // LEAST_UNITS edits away.
+    wanted = RUN * F.floor(F.col("units") / LEAST_UNITS).cast("int") + 1
+    rarest = F.slice(F.sort_array(F.transform(run_hashes(), ranked)), F.lit(1), wanted)
+    runs = lines.select("id", "also", "units", F.explode(rarest).alias("run"))
+    starts = F.col("run").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("starts")
+    return runs.select(F.shiftright("run", PLACE_BITS).alias("key"), starts, "id", "also", "units")
 
 
 def may_be_similar(other: str) -> str:
-    """Condition that similar lines meet: an edit changes at most two bits of the sketch and one unit of the length.
+    """Condition that similar lines with a run in common meet: neither their lengths nor the run's places are far apart.
 
     Two lines that both have words are compared by these only.
     """
-    changed = " + ".join(f"bit_count(sketch[{k}] ^ {other}_sketch[{k}])" for k in range(LANES))
-    longer = f"greatest(units, {other}_units)"
-    return f"not (also and {other}_also) and 100 * least(units, {other}_units) >= {SIMILAR} * {longer} and {changed} <= 2 * ((100 - {SIMILAR}) * {longer} div 100)"
+    longer = f"greatest(units, {other}units)"
+    near = f"abs(starts - {other}starts) <= (100 - {SIMILAR}) * {longer} div 100"
+    return f"id <> {other}id and not (also and {other}also) and 100 * least(units, {other}units) >= {SIMILAR} * {longer} and {near}"
+
+
+def confirmed(pairs: DataFrame, different: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose edit distance is small enough."""
+    text = lambda side: different.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("words", "pairs")])
+    both = pairs.join(text("a"), "a").join(text("b"), "b")
+    by_words = F.expr("words_a is not null and words_b is not null")
+    spelling = lambda side: F.when(by_words, F.col(f"words_{side}")).otherwise(F.col(f"pairs_{side}"))
+    both = both.select("a", "b", *[F.decode(spelling(side), "UTF-16BE").alias(f"text_{side}") for side in "ab"])
+    longer = "greatest(length(text_a), length(text_b))"
+    # Beyond the allowed distance the function gives up and returns -1.
+    allowed = f"cast((100 - {SIMILAR}) * {longer} div 100 as int)"
+    return both.filter(f"levenshtein(text_a, text_b, {allowed}) >= 0").select("a", "b")
 
 
-def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of the different ones among ``lines`` (with their ``run_keys``) that are similar to others.
+def similar_lines(different: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the ``different`` lines that are similar to others.
 
-    The lines that share a key are compared with the one that shares most of its keys, as it has the fewest
-    edits of its own. Then those that are still in different components are compared with each other, so
-    that no link between components is left out.
+    The lines that share a run are compared with those next to them in length. Where more lines share it,
+    they are also compared with the one that shares most of its runs, as it has the fewest edits of its own.
+    Then those that are still in different components are compared with each other, so that no link
+    between components is left out.
     """
-    different = lines.filter(F.size("keys") > 0).groupBy("h1", "h2", "also").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
     holders = Window.partitionBy("key")
-    held = different.select("id", "also", F.explode("keys").alias("key"))
-    held = held.withColumn("holders", F.count("*").over(holders)).withColumn("second", F.min("also").over(holders))
-    held = held.filter("holders > 1 and not second").drop("holders", "second")
-    held = held.join(lines.select("id", "also", "units", "sketch"), ["id", "also"])
-    held = staged(held.withColumn("shared", F.count("*").over(Window.partitionBy("id"))), "line-keys")
-
-    def texts(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wanted = staged(lines.filter("not also").select("id", "place", "h1").join(wanted, "id"), "lines-to-compare")
-        found = normalised(raw_lines(documents).join(wanted, "place")).filter(F.xxhash64("line") == F.col("h1"))
-        found = found.groupBy("id").agg(F.first("line").alias("line"))
-        return staged(found.select(F.col("id").alias("line_id"), *spellings(F.col("line"))), "line-texts")
+    by_length = holders.orderBy("units", "id")
+    held = run_keys(counted_lines(different))
+    held = held.withColumn("shared", F.lag("id").over(by_length).isNotNull() | F.lead("id").over(by_length).isNotNull())
+    held = held.filter("shared").drop("shared")
+    line = F.struct("id", "also", "units", "starts")
+    for k in range(1, NEAREST + 1):
+        held = held.withColumn(f"before{k}", F.lag(line, k).over(by_length))
+    near = F.array(*[F.when(F.expr(may_be_similar(f"before{k}.")), F.col(f"before{k}.id")) for k in range(1, NEAREST + 1)])
+    held = held.select("key", "starts", "id", "also", "units", F.array_compact(near).alias("near"))
+    held = held.withColumn("many", F.count("*").over(holders) > NEAREST + 1)
+    held = staged(held.filter("many or size(near) > 0"), "line-keys")
 
     def other(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "also", "units", "sketch", *columns)])
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "also", "units", "starts", *columns)])
 
     ends = F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")
-    centres = held.groupBy("key").agg(F.max(F.struct("shared", "id", "also", "units", "sketch")).alias("centre")).select("key", "centre.*")
-    pairs = held.join(other(centres), "key").filter(f"id <> other_id and {may_be_similar('other')}")
-    pairs = staged(pairs.select(*ends).distinct(), "line-pairs")
-    links = staged(confirmed(pairs, texts(pairs)), "line-links")
+    many = held.filter("many").drop("near", "many")
+    shared = many.join(many.groupBy("id").agg(F.count("*").alias("shared")), "id")
+    centres = shared.groupBy("key").agg(F.max(F.struct("shared", "id", "also", "units", "starts")).alias("centre")).select("key", "centre.*")
+    pairs = many.join(other(centres), "key").filter(may_be_similar("other_")).select(*ends)
+    pairs = staged(pairs.union(held.select("id", F.explode("near").alias("other_id")).select(*ends)).distinct(), "line-pairs")
+    links = staged(confirmed(pairs, different), "line-links")
     groups = staged(connected_components(links), "line-groups")
 
-    grouped = held.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parted = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    grouped = staged(grouped.join(parted.select("key"), "key"), "line-members")
-    meet = grouped.join(other(grouped, "component"), "key")
-    meet = meet.filter(f"id < other_id and component <> other_component and {may_be_similar('other')}")
-    meet = meet.select(*ends).distinct().join(pairs, ["a", "b"], "left_anti")
-    meet = staged(meet, "line-pairs")
-    further = staged(confirmed(meet, texts(meet)), "line-links")
+    many = many.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parted = many.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    many = staged(many.join(parted.select("key"), "key"), "line-members")
+    meet = many.join(other(many, "component"), "key").filter(f"id < other_id and component <> other_component and {may_be_similar('other_')}")
+    meet = staged(meet.select(*ends).distinct().join(pairs, ["a", "b"], "left_anti"), "line-pairs")
+    further = staged(confirmed(meet, different), "line-links")
     return connected_components(links.union(further)) if further.take(1) else groups
 
 
@@ -247,16 +203,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     a text have no lines here. Texts of any length are read whole.
     """
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
-    levels = run_levels(normalised(raw_lines(documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))))
-    lines = run_keys(normalised(raw_lines(documents)), levels)
-    lines = staged(lines, "lines")
-    each = lines.filter("not also")
-    equal = each.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min("place").alias("earliest"), F.count("*").alias("n"))
-    equal = equal.join(similar_lines(documents, lines), "id", "left").filter("n > 1 or component is not null")
-    equal = staged(equal.select("h1", "h2", "earliest", "component"), "equal-lines")
-    firsts = equal.filter("component is not null").groupBy("component").agg(F.min("earliest").alias("first"))
-    keepers = equal.join(firsts, "component", "left").select("h1", "h2", F.coalesce("first", "earliest").alias("keeper"))
-    found = each.join(keepers, ["h1", "h2"]).filter("place <> keeper")
+    different = different_lines(documents)
+    groups = similar_lines(different)
+    repeated = different.select("id", "h1", "h2", "earliest", "n").join(groups, "id", "left").filter("n > 1 or component is not null")
+    repeated = staged(repeated.select("h1", "h2", "earliest", "component"), "repeated-lines")
+    firsts = repeated.filter("component is not null").groupBy("component").agg(F.min("earliest").alias("first"))
+    keepers = repeated.join(firsts, "component", "left").select("h1", "h2", F.coalesce("first", "earliest").alias("keeper"))
+    found = long_lines(documents).select("place", *identity()).join(keepers, ["h1", "h2"]).filter("place <> keeper")
     doc_id = F.floor(F.col("place") / (1 << 31))
     return found.select(doc_id.cast("bigint").alias("doc_id"), (F.col("place") - doc_id * (1 << 31)).cast("int").alias("line_no"))
 
