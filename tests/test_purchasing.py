@@ -2,6 +2,7 @@
 
 import logging
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,26 @@ def test_one_order_with_very_many_lines(spark):
     assert (first.both_orders, first.orders_a, first.orders_b, first.lift) == (2, 3, 2, 1.0)
 
 
+def test_baskets_of_unknown_kinds_and_of_no_order_count(spark):
+    menu = [("p1", "b"), ("p1", "b"), ("p2", "a"), ("p3", None), ("p4", "B"), (None, "c"), ("p5", "a"), ("p5", "b")]
+    lines = [(1, "p1"), (1, "p2"), (1, "p1"), (2, "p3"), (3, "p3"), (3, "p1"), (None, "p1"), (None, "p4"), (4, None), (5, "p9"), (6, "p5")]
+    tables = {"pizzas": spark.createDataFrame(menu, "pizza_id string, pizza_type_id string"), "order_details": spark.createDataFrame(lines, "order_id int, pizza_id string")}
+    found = {tuple(r)[:5]: r.lift for r in purchasing.basket_pairs(tables).collect()}
+    assert found == {("a", "b", 2, 2, 4): 1.25, ("B", "b", 1, 1, 4): 1.25}
+    assert purchasing.basket_pairs(tables | {"order_details": tables["order_details"].limit(0)}).count() == 0
+
+
+def test_baskets_are_gathered_once(spark):
+    tables = sales.read_sales(spark, tables_dir("sf0.001"))
+    spark.sparkContext.setJobGroup("baskets", "basket pairs before their result is asked for")
+    found = purchasing.basket_pairs(tables)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("baskets")
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"ReusedExchange \[kinds.* hashpartitioning\(kinds", plan)) == 2  # for the orders of each kind and of all
+
+
 def test_list_items_respect_quotes(spark):
     texts = ['Olives, "Cheese, aged" ,, Olives ,  Jalapeño', '"open, to the end', "", None, ' " a " ,b"c,d"e']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")

Count baskets of kinds once, as numbers

Symptom: sales_basket_pairs wrote 134 MB of shuffle data and read 144 MB for 19 MB of tables.
Evidence: The order lines were shuffled twice, as the number of all orders was fetched by a run of its own, and baskets held the kinds' names: two shuffles of 57 MB and two of 10 MB.
Fix: Baskets hold numbers, given to the kinds of the menu in name order, and the number of all orders is a subquery over the same baskets, which Spark makes once for all their uses.
Effect: at 1 GB of input CPU 473 -> 275 s, shuffle 1.27 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1570 -> 685 s, shuffle 7.58 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.69 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 470 -> 315 s, shuffle 1.07 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.plans.sales import read_sales
@@ -16,22 +16,25 @@ def basket_pairs(tables: dict[str, DataFrame]) -> DataFrame:
 
     A basket is the set of kinds in an order, at most the whole menu however many lines it has. Equal
     baskets are counted before their pairs are listed, so the work grows with the different baskets.
+    Kinds are numbered in the order of their names, as numbers take less room in a basket.
     """
     items = tables["pizzas"].select("pizza_id", "pizza_type_id").distinct()
-    kinds = tables["order_details"].select("order_id", "pizza_id").join(items, "pizza_id").select("order_id", "pizza_type_id").distinct()
-    baskets = kinds.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_type_id")).alias("kinds"))
+    number = F.dense_rank().over(Window.orderBy("pizza_type_id"))
+    items = items.withColumn("kind", F.when(F.col("pizza_type_id").isNotNull(), number))
+    sold = tables["order_details"].select("order_id", "pizza_id").join(items.select("pizza_id", "kind"), "pizza_id")
+    baskets = sold.groupBy("order_id").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
     baskets = baskets.groupBy("kinds").agg(F.count("*").alias("orders"))
 
-    # A kind paired with itself has the orders of that kind, and the pair without kinds all orders.
-    after = lambda kind, i: F.transform(F.slice("kinds", i + 1, F.size("kinds")), lambda other: F.struct(kind.alias("type_a"), other.alias("type_b")))
-    nothing = F.array(F.struct(F.lit(None).cast("string").alias("type_a"), F.lit(None).cast("string").alias("type_b")))
-    pairs = F.explode(F.concat(F.flatten(F.transform("kinds", after)), nothing)).alias("pair")
-    counted = baskets.select(pairs, "orders").groupBy("pair").agg(F.sum("orders").alias("orders")).select("pair.*", "orders")
-    both = counted.filter("type_a <> type_b").withColumnRenamed("orders", "both_orders")
-    single = lambda side: counted.filter("type_a = type_b").select(F.col("type_a").alias(f"type_{side}"), F.col("orders").alias(f"orders_{side}"))
-    total = counted.filter("type_a is null").agg(F.max("orders")).first()[0] or 0
-    lift = F.col("both_orders").cast("double") * F.lit(total) / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    found = both.join(single("a"), "type_a").join(single("b"), "type_b")
+    # Outer, as the filter on empty baskets that Spark adds otherwise would have them counted again for the total.
+    firsts = baskets.select(F.explode_outer("kinds").alias("a"), "kinds", "orders")
+    pairs = firsts.select("a", F.explode_outer("kinds").alias("b"), "orders").filter("a < b")
+    both = pairs.groupBy("a", "b").agg(F.sum("orders").alias("both_orders"))
+    each = firsts.groupBy(F.col("a").alias("kind")).agg(F.sum("orders").alias("orders"))
+    each = each.join(items.select("kind", "pizza_type_id").distinct(), "kind")
+    side = lambda name: each.select(F.col("kind").alias(name), F.col("pizza_type_id").alias(f"type_{name}"), F.col("orders").alias(f"orders_{name}"))
+    total = baskets.agg(F.sum("orders")).scalar()
+    lift = F.col("both_orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    found = both.join(side("a"), "a").join(side("b"), "b")
     return found.select("type_a", "type_b", "both_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
