@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,29 @@ def test_partials_merge_to_the_single_pass_result(spark):
         assert merged.exceptAll(single).count() == 0 and single.exceptAll(merged).count() == 0
 
 
+@pytest.mark.parametrize("size, slide, places", [("5 minutes", "1 minute", 5), ("1 minute", None, 1)])
+def test_windows_of_repeated_panes_and_of_rows_without_time_or_flight(spark, size, slide, places):
+    minute = lambda m: None if m is None else datetime.datetime(2024, 3, 1, 10, m)
+    panes = [(10, 1, 2), (10, 1, 1), (12, 1, 1), (17, 1, 3), (18, 1, 1), (30, 1, 1), (12, 2, 1), (10, None, 4), (11, None, 1),
+             (None, 1, 1), (None, 1, 2), (None, 2, 1), (None, None, 5)]
+    rows, keys = Counter(), defaultdict(set)
+    for m, key, n in panes:
+        for start in [None if m is None else minute(m - k) for k in range(places)]:
+            rows[start] += n
+            keys[start] |= {key} - {None}
+    found = spark.createDataFrame([(minute(m), key, n) for m, key, n in panes], "pane_start timestamp, key bigint, rows bigint").repartition(3)
+    merged = flights.merge_flight_windows(found, size, slide).collect()
+    assert {r.window_start: (r.event_count, r.flight_count) for r in merged} == {start: (n, len(keys[start])) for start, n in rows.items()}
+    assert len(merged) == len(rows)
+
+
+def test_panes_are_spread_over_windows_after_their_shuffle(spark):
+    panes = flights.sliding_count_partials(flights.read_events(spark, tables_dir("sf0.001")))
+    plan = flights.merge_flight_windows(panes, "5 minutes", "1 minute")._jdf.queryExecution().executedPlan().toString()
+    by_window, by_flight = plan.index("Exchange hashpartitioning(window_start"), plan.index("Exchange hashpartitioning(key")
+    assert by_window < plan.index("Generate") < by_flight
+
+
 def test_lifecycle_checks_name_each_problem(spark):
     df = events(spark, [
         (1, "10:00:00", "scheduled"), (1, "10:30:00", " Active"), (1, "11:00:00", "LANDED"),

Shuffle panes once by flight, not once per sliding window

Symptom: flights_sliding_count wrote and read 93 MB of shuffle data for 25 MB of events.
Evidence: Every pane was copied into its five windows before the shuffle that finds distinct flights: 1.5 million rows became 7.6 million, 76 MB.
Fix: Panes are shuffled by flight, and a flight counts only in windows that its previous pane isn't in, so the copies are summed per window where they are made. Windows that don't overlap are merged as before.
Effect: at 1 GB of input CPU 441 -> 314 s, shuffle 1.08 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2090 -> 860 s, shuffle 5.51 -> 2.12 GB, spill 2.72 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 76 -> 15 s, peak JVM execution memory of a task 2617 -> 604 MB; with hot keys, at 1 GB of input CPU 406 -> 258 s, shuffle 0.90 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 605 -> 135 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -51,8 +51,9 @@ def pane_key_partials(events: DataFrame, time: str, key: str, pane: str) -> Data
 
 
 def _windows_of_panes(partials: DataFrame, size: str, slide: str, columns: list[str]) -> DataFrame:
-    """Each pane partial once per window that contains the pane."""
-    return partials.select(F.explode(event_window_starts(F.col("pane_start"), size, slide)).alias("window_start"), *columns)
+    """Each pane partial once per window that contains the pane; ``place`` numbers these from 0."""
+    starts = event_window_starts(F.col("pane_start"), size, slide)
+    return partials.select(F.posexplode(starts).alias("place", "window_start"), *columns)
 
 
 def _with_end(df: DataFrame, size: str, names: list[str]) -> DataFrame:
@@ -64,14 +65,23 @@ def _with_end(df: DataFrame, size: str, names: list[str]) -> DataFrame:
 def merge_pane_keys(partials: DataFrame, size: str, slide: str | None, distinct_name: str) -> DataFrame:
     """Final windows from ``pane_key_partials``: all rows and distinct non-null keys per window.
 
-    Partials are spread over the windows containing their pane, summed per (window, key) and
-    counted per window; both aggregations are partial before their shuffle, so a busy window
-    never gathers its keys in one task.
+    In overlapping windows a key counts where it is new: in the windows of a pane that its previous pane
+    isn't in. So partials meet those of their key once, not once per window, and a key has few of them
+    however busy it is. The last aggregation is partial before its shuffle, so a busy window never
+    gathers its keys in one task.
     """
-    spread = _windows_of_panes(partials, size, slide or size, ["key", "rows"])
-    per_key = spread.groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
-    per_window = per_key.groupBy("window_start").agg(
-        F.sum("rows").cast("bigint").alias("event_count"), F.count("key").cast("bigint").alias(distinct_name)
+    if slide in (None, size):
+        keys = _windows_of_panes(partials, size, size, ["key", "rows"]).groupBy("window_start", "key").agg(F.sum("rows").alias("rows"))
+        new = F.lit(True)
+    else:
+        of_key = Window.partitionBy("key").orderBy("pane_start")
+        previous = partials.select("*", F.lag("pane_start").over(of_key).alias("previous"), F.row_number().over(of_key).alias("nth"))
+        keys = _windows_of_panes(previous, size, slide, ["key", "rows", "previous", "nth"])
+        # Rows without a time are in one window without a start, as often as others are in different ones.
+        new = F.when(F.col("window_start").isNull(), (F.col("nth") == 1) & (F.col("place") == 0))
+        new = new.otherwise(F.col("previous").isNull() | (F.col("previous") < F.col("window_start")))
+    per_window = keys.groupBy("window_start").agg(
+        F.sum("rows").cast("bigint").alias("event_count"), F.count_if(F.col("key").isNotNull() & new).alias(distinct_name)
     )
     return _with_end(per_window, size, ["event_count", distinct_name])
 
